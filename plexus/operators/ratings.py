@@ -136,3 +136,45 @@ def split_ratings(current: DataFrame, weights: tuple[int, int] = (6, 4), seed: i
     total = weights[0] + weights[1]
     bucket = split_bucket(seed, total, "user_id", "movie_id")
     return current.withColumn("split", F.when(bucket < weights[0], "train").otherwise("test"))
+
+
+def merge_rating_events(events: DataFrame, table_root: str) -> DataFrame:
+    """Upsert rating events into the current-ratings table stored at ``table_root``.
+
+    The table keeps one row per (user, movie): the latest valid rating. Each
+    merge reduces the stored table together with the batch's valid events and
+    writes the result as a new version, then appends the version number to
+    ``table_root/_commits``; readers take the highest committed version. The
+    reduction is associative, commutative and idempotent, so the table after
+    all batches is the same for any batching or order, and re-running a batch
+    changes nothing. Every merge rewrites the table once.
+    """
+    spark = events.sparkSession
+    latest = latest_ratings_version(spark, table_root)
+    batch = events.select("user_id", "movie_id", "rating", "ts")
+    if latest is not None:
+        batch = spark.read.parquet(f"{table_root}/version={latest}").unionByName(batch)
+    version = 0 if latest is None else latest + 1
+    current_ratings(batch).write.mode("overwrite").parquet(f"{table_root}/version={version}")
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table_root}/_commits")
+    return spark.read.parquet(f"{table_root}/version={version}")
+
+
+def latest_ratings_version(spark, table_root: str) -> int | None:
+    """Highest committed version of a table written by ``merge_rating_events``."""
+    try:
+        commits = spark.read.parquet(f"{table_root}/_commits")
+    except Exception as err:  # the first merge finds no commit log yet
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    row = commits.agg(F.max("version").alias("v")).first()
+    return None if row is None or row.v is None else int(row.v)
+
+
+def read_current_ratings(spark, table_root: str) -> DataFrame:
+    """The latest committed current-ratings table."""
+    version = latest_ratings_version(spark, table_root)
+    if version is None:
+        raise FileNotFoundError(f"no committed ratings table at {table_root}")
+    return spark.read.parquet(f"{table_root}/version={version}")

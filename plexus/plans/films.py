@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import ratings as rt
 from plexus.session import work_dir
-from plexus.sources import read_table, write_table
+from plexus.sources import read_movies, read_ratings, read_table, read_tags, write_table
 
 DEFAULT_TAG = "action"
 DEFAULT_GENRE = "Thriller"
@@ -180,3 +180,62 @@ SELECT user_id, movie_id, rating, ts,
             THEN 'train' ELSE 'test' END AS split
 FROM cur
 """
+
+
+def load_films(spark: SparkSession, path: str, out_dir: str, fmt: str = "csv") -> DataFrame:
+    """Read the catalogue (header CSV with quoted titles), validate ids, write it.
+
+    A missing or repeated ``movie_id`` fails the job before anything is written.
+    """
+    catalogue = read_movies(spark, path, fmt)
+    check = catalogue.agg(
+        F.count("*").alias("rows"),
+        F.count("movie_id").alias("with_id"),
+        F.count_distinct("movie_id").alias("distinct_ids"),
+    ).first()
+    if check.with_id != check.rows:
+        raise ValueError(f"films: {check.rows - check.with_id} rows without a valid movie_id")
+    if check.distinct_ids != check.with_id:
+        raise ValueError(f"films: {check.with_id - check.distinct_ids} repeated movie_id values")
+    write_table(catalogue, out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
+def load_film_ratings(spark: SparkSession, path: str, out_dir: str, quarantine_dir: str, fmt: str = "csv") -> DataFrame:
+    """Read rating events, drop repeated lines, quarantine invalid ratings, write the rest.
+
+    Re-ratings at another ``ts`` are separate events and stay.
+    """
+    events = read_ratings(spark, path, fmt).distinct()
+    reason = (
+        F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit("missing id"))
+        .when(F.col("rating").isNull(), F.lit("missing rating"))
+        .when(~rt.is_valid_rating(F.col("rating")), F.lit("rating out of range"))
+    )
+    checked = events.withColumn("reason", reason)
+    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="overwrite")
+    write_table(checked.where(F.col("reason").isNull()).drop("reason"), out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
+def load_film_tags(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Read tag events, drop repeated lines and null tags, keep tag text exactly."""
+    tags = read_tags(spark, path).where(F.col("tag").isNotNull()).distinct()
+    write_table(tags, out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
+LOAD_FILMS_SQL = "SELECT movie_id, title, genres FROM films"
+
+LOAD_FILM_RATINGS_SQL = """
+SELECT DISTINCT user_id, movie_id, rating, ts FROM film_ratings
+WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+"""
+
+LOAD_FILM_TAGS_SQL = "SELECT DISTINCT user_id, movie_id, tag, ts FROM film_tags WHERE tag IS NOT NULL"
+
+MERGE_LATEST_RATINGS_SQL = """
+SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
+FROM film_ratings WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+GROUP BY user_id, movie_id
+"""

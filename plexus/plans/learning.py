@@ -131,3 +131,8 @@ BASELINE_PREDICTION_MSE_SQL = f"""
 SELECT avg((prediction - rating) * (prediction - rating)) AS mse, count(*)::BIGINT AS n
 FROM ({BASELINE_PREDICTIONS_SQL})
 """
+
+LOAD_FILM_VECTORS_SQL = """
+SELECT movie_id, features FROM film_vectors
+WHERE features IS NOT NULL AND len(features) = 40 AND list_count(features) = 40
+"""

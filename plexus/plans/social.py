@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from plexus.operators import graph
 from plexus.session import work_dir
-from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_text
+from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_table, write_text
 
 # Pairs asked for by default in the pair report: the specification's examples,
 # including a reversed repeat and a member paired with itself.
@@ -236,3 +236,32 @@ LEFT JOIN prof pb ON pb.user_id = t.user_b
 """
 
 TOP_FRIEND_PAIRS_REPORT_SQL = TOP_FRIEND_PAIRS_LEFT_PROFILES_SQL.replace("LEFT JOIN prof", "JOIN prof")
+
+
+def load_friend_lists(spark: SparkSession, adjacency_path: str, out_dir: str) -> DataFrame:
+    """Parse adjacency lines into one clean row per member and write the table.
+
+    Friends are the distinct non-null ids other than the member's own, over
+    all of the member's lines, ascending; one-sided entries stay.
+    """
+    write_table(graph.clean_adjacency(read_adjacency(spark, adjacency_path)), out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
+def load_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> DataFrame:
+    """Read ten-field profile lines, drop repeated lines and write the table."""
+    write_table(read_profiles(spark, profiles_path).distinct(), out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
+LOAD_FRIEND_LISTS_SQL = """
+WITH entries AS (
+    SELECT DISTINCT user_id, f FROM (SELECT user_id, unnest(friends) AS f FROM friend_lists)
+    WHERE f IS NOT NULL AND f <> user_id
+),
+members AS (SELECT DISTINCT user_id FROM friend_lists)
+SELECT m.user_id, coalesce(list_sort(list(e.f) FILTER (WHERE e.f IS NOT NULL)), []::BIGINT[]) AS friends
+FROM members m LEFT JOIN entries e USING (user_id) GROUP BY m.user_id
+"""
+
+LOAD_PROFILES_SQL = "SELECT DISTINCT * FROM profiles"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -30,6 +31,8 @@ def duck_rows(tables_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]
 
 
 def _norm(value, digits: int):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
