@@ -50,10 +50,12 @@ def member_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.member_triangle_counts(graph.friendships(_friend_lists(spark, tables_dir)))
 
 
-def approx_friend_triangle_count(spark: SparkSession, tables_dir: str, colors: int = 2, seed: int = 0) -> DataFrame:
-    """Colourful-sampling estimate of the triangle count."""
+def approx_friend_triangle_count(
+    spark: SparkSession, tables_dir: str, keep_fraction: float | None = None, seed: int = 0
+) -> DataFrame:
+    """Sampled-edge estimate of the triangle count."""
     edges = graph.friendships(_friend_lists(spark, tables_dir))
-    return graph.approx_triangle_count(edges, colors=colors, seed=seed)
+    return graph.approx_triangle_count(edges, keep_fraction=keep_fraction, seed=seed)
 
 
 def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,22 +114,23 @@ def test_random_graphs_match_brute_force(spark):
         assert again == want
 
 
-def test_approx_triangles_exact_with_one_colour(spark, hand_adj):
+def test_approx_triangles_exact_when_keeping_all(spark, hand_adj):
     edges = graph.friendships(hand_adj)
-    assert graph.approx_triangle_count(edges, colors=1).first().n_triangles_est == 3.0
+    assert graph.approx_triangle_count(edges, keep_fraction=1.0).first().n_triangles_est == 3.0
+    assert graph.approx_triangle_count(edges).first().n_triangles_est == 3.0
 
 
-def test_approx_triangles_unbiased_on_dense_graph(spark):
-    n = 60
-    pairs = [(u, v) for u, v in itertools.combinations(range(n), 2) if (u * 7 + v * 13) % 3 != 0]
+def test_approx_triangles_close_on_random_graph(spark):
+    rng = random.Random(11)
+    pairs = [(u, v) for u, v in itertools.combinations(range(400), 2) if rng.random() < 0.1]
     lines = [(u, [v]) for u, v in pairs] + [(v, [u]) for u, v in pairs]
     adj = spark.createDataFrame(lines, "user_id bigint, friends array<bigint>")
     edges = graph.friendships(adj).cache()
     exact = graph.triangle_count(edges).first().n_triangles
-    estimates = [graph.approx_triangle_count(edges, colors=2, seed=s).first().n_triangles_est for s in range(6)]
-    mean = sum(estimates) / len(estimates)
+    estimates = [graph.approx_triangle_count(edges, keep_fraction=0.5, seed=s).first().n_triangles_est for s in range(6)]
     assert all(e >= 0 for e in estimates)
-    assert abs(mean - exact) / exact < 0.1
+    assert all(abs(e - exact) / exact <= 0.08 for e in estimates)
+    assert abs(sum(estimates) / len(estimates) - exact) / exact < 0.04
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
