@@ -1,68 +1,67 @@
 """Per-movie mean of current ratings, kept up to date as rating events stream in.
 
-Two levels, neither of which gathers a movie's ratings in one place:
-
-1. A stateful operator keyed by (user, movie) keeps the pair's current rating
-   (largest ``ts``, then larger rating) in the state store. When an event
-   supersedes it, the operator emits a *delta* for the movie: the change in
-   the rating sum and in the rating count (1 for a new pair, else 0). Late and
-   repeated events that do not supersede emit nothing.
-2. Each micro-batch sums its deltas per movie (map-side combined, so a popular
-   movie costs one row per task) and writes them under ``deltas/batch=<id>``,
-   replacing any earlier attempt of that batch; it also writes the movies'
-   refreshed totals under ``updates/batch=<id>``.
+Two levels, neither of which gathers a movie's ratings in one place, and
+neither of which runs Python per row or per key:
+
+1. A streaming aggregation keyed by (user, movie) keeps, in the state store,
+   the pair's distinct valid events, each stamped with the timestamp of the
+   micro-batch that brought it (``current_timestamp()`` is fixed per batch and
+   recorded in the offset log, so a replayed batch sees the same stamp). In
+   update mode each batch emits only the pairs it touched.
+2. For every touched pair the batch compares the current rating (largest
+   ``ts``, then larger rating) with the one before this batch and, when it
+   changed, emits a *delta* for the movie: the change in the rating sum and in
+   the rating count (1 for a new pair, else 0). Late and repeated events that
+   do not supersede emit nothing. Deltas are summed per movie (map-side, so a
+   popular movie costs one row per task) and written under
+   ``deltas/batch=<id>``, replacing any earlier attempt of that batch; the
+   movies' refreshed totals go under ``updates/batch=<id>``.
 
 A movie's mean is the sum of all its deltas' rating changes over the sum of
 their count changes, so the final table is independent of batching and order.
 State and progress live in the checkpoint folder; after a restart the stream
-continues from its last committed batch.
+continues from its last committed batch. A pair's state grows only with its
+distinct events (re-ratings, and a redelivered event once per batch).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plexus.operators.ratings import valid_ratings
 from plexus.sources import schemas
 
-DELTA_SCHEMA = "movie_id bigint, d_sum double, d_n bigint"
-PAIR_STATE_SCHEMA = "ts bigint, rating double"
-
-
-def _pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one (user, movie) pair's new events into its state; emit a delta if it changed."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["ts", "rating"], ascending=False).iloc[0]
-        cand = (int(top["ts"]), float(top["rating"]))
-        if best is None or cand > best:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), float(old[1])) >= best:
-        return
-    state.update(best)
-    d_sum = best[1] - (float(old[1]) if old is not None else 0.0)
-    d_n = 0 if old is not None else 1
-    yield pd.DataFrame({"movie_id": [int(key[1])], "d_sum": [d_sum], "d_n": [d_n]})
-
-
-def rating_deltas(events: DataFrame) -> DataFrame:
-    """Streaming ``movie_id, d_sum, d_n`` from streaming rating events."""
+
+def pair_histories(events: DataFrame) -> DataFrame:
+    """Streaming ``user_id, movie_id, seen``: each touched pair's stamped events."""
+    stamped = F.struct(F.col("ts"), F.col("rating"), F.current_timestamp().alias("arrived"))
     return (
         valid_ratings(events.select("user_id", "movie_id", "rating", "ts"))
+        .select("user_id", "movie_id", stamped.alias("event"))
         .groupBy("user_id", "movie_id")
-        .applyInPandasWithState(
-            _pair_deltas, DELTA_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        .agg(F.collect_set("event").alias("seen"))
+    )
+
+
+def pair_deltas(histories: DataFrame) -> DataFrame:
+    """``movie_id, d_sum, d_n`` for the pairs of one batch whose current rating changed."""
+    now = F.array_max(F.transform("seen", lambda e: e["arrived"]))
+
+    def value(e):
+        return F.struct(e["ts"].alias("ts"), e["rating"].alias("rating"))
+
+    new = F.array_max(F.transform("seen", value))
+    before = F.filter("seen", lambda e: e["arrived"] < now)
+    old = F.array_max(F.transform(before, value))
+    return (
+        histories.select("movie_id", new.alias("new"), old.alias("old"))
+        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        .select(
+            "movie_id",
+            (F.col("new.rating") - F.coalesce(F.col("old.rating"), F.lit(0.0))).alias("d_sum"),
+            F.when(F.col("old").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("d_n"),
         )
     )
 
@@ -92,14 +91,16 @@ def movie_avg_ratings_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summed = batch.groupBy("movie_id").agg(F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n"))
+        summed = pair_deltas(batch).groupBy("movie_id").agg(
+            F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")
+        )
         summed.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
         changed = spark.read.parquet(f"{deltas_dir}/batch={batch_id}").select("movie_id")
         history = spark.read.parquet(deltas_dir).where(F.col("batch") <= batch_id)
         refreshed = movie_means_from_deltas(history.join(changed, "movie_id", "left_semi"))
         refreshed.write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
 
-    writer = rating_deltas(events).writeStream.outputMode("append").foreachBatch(write_batch)
+    writer = pair_histories(events).writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
