@@ -54,12 +54,36 @@ def _nearest(point: Column, centres: list[tuple[int, list[float]]]) -> Column:
     return candidates[0]["label"] if len(candidates) == 1 else F.least(*candidates)["label"]
 
 
-def _means(assigned: DataFrame, dim: int) -> list[tuple[int, list[float]]]:
-    sums = assigned.groupBy("cluster").agg(
+def _means_of(assigned: DataFrame, label: str, dim: int) -> list[tuple[int, list[float]]]:
+    sums = assigned.groupBy(label).agg(
+        F.count("*").alias("n"), *[F.sum(F.col("point")[i]).alias(f"s{i}") for i in range(dim)]
+    ).collect()
+    return sorted((int(r[label]), [r[f"s{i}"] / r.n for i in range(dim)]) for r in sums)
+
+
+def _step(points: DataFrame, centres, previous, dim: int):
+    """One Lloyd step in one job: means of the assignment to ``centres``, and
+    how many points that assignment moved away from ``previous``'s."""
+    point = F.col("point")
+    assigned = points.withColumn("cluster", _nearest(point, centres))
+    moved = (_nearest(point, previous) != F.col("cluster")).cast("int") if previous else F.lit(0)
+    sums = assigned.withColumn("moved", moved).groupBy("cluster").agg(
         F.count("*").alias("n"),
+        F.sum("moved").alias("moved"),
         *[F.sum(F.col("point")[i]).alias(f"s{i}") for i in range(dim)],
-    )
-    return sorted((int(r.cluster), [r[f"s{i}"] / r.n for i in range(dim)]) for r in sums.collect())
+    ).collect()
+    means = sorted((int(r.cluster), [r[f"s{i}"] / r.n for i in range(dim)]) for r in sums)
+    return means, sum(int(r.moved) for r in sums)
+
+
+def _same_centres(means, centres, rel: float = 1e-9) -> bool:
+    by_label = dict(centres)
+    for label, mean in means:
+        centre = by_label[label]
+        scale = max(1.0, max(abs(x) for x in centre))
+        if any(abs(a - b) > rel * scale for a, b in zip(mean, centre)):
+            return False
+    return True
 
 
 def cluster_items(
@@ -67,31 +91,35 @@ def cluster_items(
     k: int = 10,
     seed: int = 1,
     id_as_feature: bool = False,
-    max_iter: int = 20,
+    max_iter: int = 300,
     max_refine: int = 100,
 ) -> DataFrame:
     """``movie_id, cluster``: k-means labels of valid item vectors.
 
     ``vectors`` must already be valid (see ``valid_vectors``). With
-    ``id_as_feature`` the id is kept as the first coordinate.
+    ``id_as_feature`` the id is kept as the first coordinate. MLlib runs until
+    its centres stop moving (tolerance 0) or ``max_iter``. One pass then checks
+    that each centre is the mean of its points; if so the model's own
+    assignment is final, otherwise Lloyd steps continue until no point moves.
     """
-    points = _points(vectors, id_as_feature).persist()
+    points = _points(vectors, id_as_feature).withColumn("vec", array_to_vector("point")).persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="vec", predictionCol="cluster").fit(
-            points.select("movie_id", array_to_vector("point").alias("vec"))
-        )
+        model = KMeans(
+            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="cluster"
+        ).fit(points.select("vec"))
         centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
         dim = len(centres[0][1]) if centres else 0
-        point = F.col("point")
+        if _same_centres(_means_of(model.transform(points), "cluster", dim), centres):
+            return model.transform(points).select("movie_id", F.col("cluster").cast("int").alias("cluster"))
+        previous = None
         for _ in range(max_refine):
             # Each step starts again from the cached points, so the plan does
             # not grow with the number of steps.
-            means = _means(points.withColumn("cluster", _nearest(point, centres)), dim)
-            changed = points.where(_nearest(point, centres) != _nearest(point, means)).limit(1).count()
-            centres = means
-            if changed == 0:
+            means, moved = _step(points, centres, previous, dim)
+            if previous is not None and moved == 0:
                 break
-        return points.select("movie_id", _nearest(point, centres).cast("int").alias("cluster"))
+            previous, centres = centres, means
+        return points.select("movie_id", _nearest(F.col("point"), centres).cast("int").alias("cluster"))
     finally:
         points.unpersist()
 

@@ -136,8 +136,10 @@ SELECT post_id, encode(text) AS value FROM p
 
 INGEST_POST_STREAM_SQL = "SELECT DISTINCT post_id, lang, text, ts FROM feed_posts"
 
-POST_SENTIMENT_STREAM_SQL = f"""
+TRACKED_SENTENCE_SENTIMENT_SQL = f"""
 WITH {_TRACKED_POSTS},
 {_SENTENCES_CTE}
 SELECT post_id, sentence_no, sentence, polarity, label FROM scored
 """
+
+POST_SENTIMENT_STREAM_SQL = TRACKED_SENTENCE_SENTIMENT_SQL

@@ -107,3 +107,10 @@ def test_baseline_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = str(data_root / folder)
     names, rows = duck_rows(tables, sql)
     assert_same_rows(job(spark, tables), names, rows)
+
+
+def test_refinement_reaches_local_optimum_when_fit_stops_early(spark, data_root):
+    vectors = cl.valid_vectors(spark.read.parquet(f"{data_root / 'sf0.01'}/film_vectors.parquet"), 40)
+    labels = {r.movie_id: r.cluster for r in cl.cluster_items(vectors, k=10, seed=1, max_iter=1).collect()}
+    points = {r.movie_id: list(r.features) for r in vectors.collect()}
+    _assert_local_optimum(points, labels)
