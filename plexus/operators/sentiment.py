@@ -56,12 +56,14 @@ def sentence_rows(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ).withColumn("sentence_no", F.col("sentence_no").cast("int"))
 
 
-def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> Column | None:
+def lexicon_map(lexicon: DataFrame, max_words: int | None = None) -> Column | None:
     """The lexicon as a literal ``map<string,int>``, or None when it is too large.
 
-    The size is counted first; only a lexicon within ``max_words`` is fetched.
+    The size is counted first; only a lexicon within ``max_words`` (default
+    ``MAX_INLINE_LEXICON``) is fetched.
     """
-    if lexicon.count() > max_words:
+    limit = MAX_INLINE_LEXICON if max_words is None else max_words
+    if lexicon.count() > limit:
         return None
     rows = lexicon.select("word", "score").collect()
     if not rows:
@@ -135,11 +137,56 @@ def tracked_sentence_sentiment(
     return sentence_sentiment(track_posts(posts, tags, languages), lexicon, lex)
 
 
+def sentence_scores(text: Column, lex: Column) -> Column:
+    """``array<struct<polarity, label>>`` for the sentences of ``text``, computed
+    inside the row with the inline lexicon (no explode, no shuffle)."""
+    sents = F.transform(tx.sentences(text), lambda s: F.struct(tx.tokens(s).alias("toks")))
+    looked_up = F.transform(
+        sents,
+        lambda x: F.struct(
+            F.transform(x["toks"], lambda t: F.try_element_at(lex, t)).alias("scores"),
+            tx.negated_flags(x["toks"]).alias("neg"),
+        ),
+    )
+    sums = F.transform(
+        looked_up,
+        lambda x: F.struct(
+            tx.doubled_score_sum(x["scores"], x["neg"]).alias("s2"), tx.found_count(x["scores"]).alias("n")
+        ),
+    )
+    return F.transform(
+        sums,
+        lambda x: F.struct(
+            tx.polarity_from_sums(x["s2"], x["n"]).alias("polarity"), tx.label_from_sums(x["s2"], x["n"]).alias("label")
+        ),
+    )
+
+
 def sentiment_label_counts(sentences: DataFrame) -> DataFrame:
-    """``label, n_sentences``."""
+    """``label, n_sentences`` over sentence rows."""
     return sentences.groupBy("label").agg(F.count("*").alias("n_sentences"))
 
 
+def tracked_label_counts(
+    posts: DataFrame,
+    lexicon: DataFrame,
+    tags: Sequence[str] = TRACKED_TAGS,
+    languages: Sequence[str] | None = TRACKED_LANGUAGES,
+) -> DataFrame:
+    """``label, n_sentences`` for the sentences of tracked posts.
+
+    With an inline lexicon each post is scored where it is read and only
+    ``post_id`` and its short list of labels cross the network to drop
+    re-delivered copies; the text itself is never shuffled.
+    """
+    tracked = track_posts(posts, tags, languages)
+    lex = lexicon_map(lexicon)
+    if lex is None:
+        return sentiment_label_counts(sentence_sentiment(tracked, lexicon))
+    per_post = tracked.select("post_id", sentence_scores(F.col("text"), lex)["label"].alias("labels"))
+    return sentiment_label_counts(distinct_posts(per_post).select(F.explode("labels").alias("label")))
+
+
 def sentiment_by_hashtag(
     posts: DataFrame,
     lexicon: DataFrame,
@@ -147,15 +194,26 @@ def sentiment_by_hashtag(
     languages: Sequence[str] | None = TRACKED_LANGUAGES,
 ) -> DataFrame:
     """``hashtag, label, n_sentences, avg_polarity``: each sentence counts under
-    every tracked tag of its post (each tag once per post)."""
+    every tracked tag of its post (each tag once per post).
+
+    With an inline lexicon, posts are scored where they are read and only
+    their ids, tags and sentence scores are shuffled to drop copies.
+    """
     wanted = [t.lower() for t in tags]
-    once = distinct_posts(track_posts(posts, tags, languages))
-    with_tags = once.withColumn(
-        "tags", F.array_distinct(F.filter(tx.hashtags(F.col("text")), lambda h: h.isin(*wanted)))
-    )
-    scored = score_sentences(sentence_rows(with_tags, keep=["tags"]), lexicon)
-    return (
-        scored.select(F.explode("tags").alias("hashtag"), "label", "polarity")
-        .groupBy("hashtag", "label")
-        .agg(F.count("*").alias("n_sentences"), F.avg("polarity").alias("avg_polarity"))
+    tracked = track_posts(posts, tags, languages)
+    post_tags = F.array_distinct(F.filter(tx.hashtags(F.col("text")), lambda h: h.isin(*wanted)))
+    lex = lexicon_map(lexicon)
+    if lex is not None:
+        per_post = distinct_posts(
+            tracked.select("post_id", post_tags.alias("tags"), sentence_scores(F.col("text"), lex).alias("scores"))
+        )
+        rows = per_post.select(F.explode("tags").alias("hashtag"), F.explode("scores").alias("s")).select(
+            "hashtag", "s.label", "s.polarity"
+        )
+    else:
+        once = distinct_posts(tracked).withColumn("tags", post_tags)
+        scored = score_sentences(sentence_rows(once, keep=["tags"]), lexicon)
+        rows = scored.select(F.explode("tags").alias("hashtag"), "label", "polarity")
+    return rows.groupBy("hashtag", "label").agg(
+        F.count("*").alias("n_sentences"), F.avg("polarity").alias("avg_polarity")
     )

@@ -33,7 +33,7 @@ def tracked_sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sentiment_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences of tracked English posts per label."""
-    return st.sentiment_label_counts(tracked_sentence_sentiment(spark, tables_dir))
+    return st.tracked_label_counts(_posts(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def sentiment_by_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,18 @@ def test_hashtag_counts(frames):
     assert got == {("#alpha", "positive"): 1, ("#alpha", "negative"): 1, ("#alpha", "neutral"): 2, ("#beta", "neutral"): 2}
 
 
+def test_label_counts_both_paths(frames, monkeypatch):
+    p, lex = frames
+    tags = ["#alpha", "#beta"]
+    inline = {(r.label, r.n_sentences) for r in st.tracked_label_counts(p, lex, tags).collect()}
+    assert inline == {("positive", 1), ("negative", 1), ("neutral", 4)}
+    monkeypatch.setattr(st, "MAX_INLINE_LEXICON", 2)
+    joined = {(r.label, r.n_sentences) for r in st.tracked_label_counts(p, lex, tags).collect()}
+    by_tag = {(r.hashtag, r.label): r.n_sentences for r in st.sentiment_by_hashtag(p, lex, tags).collect()}
+    assert joined == inline
+    assert by_tag == {("#alpha", "positive"): 1, ("#alpha", "negative"): 1, ("#alpha", "neutral"): 2, ("#beta", "neutral"): 2}
+
+
 def test_large_lexicon_takes_join_path(frames, monkeypatch):
     p, lex = frames
     monkeypatch.setattr(st, "MAX_INLINE_LEXICON", 2)
