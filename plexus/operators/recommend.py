@@ -37,10 +37,14 @@ def als_predictions(
     every ten iterations when the session has a checkpoint folder, which keeps
     lineage short and lets lost executors be recovered cheaply.
     """
+    # One factor block per task slot (at least MLlib's default of 10), so a
+    # large cluster solves all blocks at once instead of ten at a time.
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
         userCol="user_id", itemCol="movie_id", ratingCol="rating",
         coldStartStrategy="drop", implicitPrefs=False, nonnegative=False,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
     model = als.fit(train)
     scored = model.transform(test).withColumn("prediction", F.col("prediction").cast("double"))
