@@ -75,12 +75,15 @@ def polarity_from_sums(doubled_sum: Column, n_found: Column) -> Column:
     return F.when(n_found > 0, doubled_sum / (F.lit(200.0) * n_found)).otherwise(F.lit(0.0))
 
 
-def label_from_sums(doubled_sum: Column, n_found: Column) -> Column:
-    """positive above +0.35, negative below -0.35, else neutral, in integers.
+def label_from_sums(doubled_sum: Column, n_found: Column, threshold: float = LABEL_THRESHOLD) -> Column:
+    """positive above +threshold, negative below -threshold, else neutral.
 
-    polarity > 0.35 is doubled_sum / (200 n) > 0.35, i.e. doubled_sum > 70 n.
+    polarity > t is doubled_sum / (200 n) > t, i.e. doubled_sum > 200 t n; when
+    200 t is whole (0.35 gives 70) the test is exact integer arithmetic.
     """
-    bound = int(round(LABEL_THRESHOLD * 200)) * n_found
+    scaled = threshold * 200
+    factor = F.lit(int(round(scaled))) if abs(scaled - round(scaled)) < 1e-12 else F.lit(scaled)
+    bound = factor * n_found
     return (
         F.when((n_found > 0) & (doubled_sum > bound), F.lit("positive"))
         .when((n_found > 0) & (doubled_sum < -bound), F.lit("negative"))

@@ -73,7 +73,7 @@ def lexicon_map(lexicon: DataFrame, max_words: int | None = None) -> Column | No
     return F.map_from_arrays(F.lit(words), F.lit(scores).cast("array<int>"))
 
 
-def _scored_inline(rows: DataFrame, lex: Column) -> DataFrame:
+def _scored_inline(rows: DataFrame, lex: Column, threshold: float = tx.LABEL_THRESHOLD) -> DataFrame:
     toks = tx.tokens(F.col("sentence"))
     scores = F.transform(toks, lambda t: F.try_element_at(lex, t))
     with_parts = rows.withColumn("_scores", scores).withColumn("_neg", tx.negated_flags(toks))
@@ -82,12 +82,12 @@ def _scored_inline(rows: DataFrame, lex: Column) -> DataFrame:
     return (
         with_parts.withColumn("_s2", s2).withColumn("_n", n)
         .withColumn("polarity", tx.polarity_from_sums(F.col("_s2"), F.col("_n")))
-        .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n")))
+        .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n"), threshold))
         .drop("_scores", "_neg", "_s2", "_n")
     )
 
 
-def _scored_joined(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _scored_joined(rows: DataFrame, lexicon: DataFrame, threshold: float = tx.LABEL_THRESHOLD) -> DataFrame:
     key = ["post_id", "sentence_no"]
     toks = tx.tokens(F.col("sentence"))
     exploded = rows.select(
@@ -102,28 +102,35 @@ def _scored_joined(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
         .withColumn("_s2", F.coalesce("_s2", F.lit(0).cast("bigint")))
         .withColumn("_n", F.coalesce("_n", F.lit(0).cast("bigint")))
         .withColumn("polarity", tx.polarity_from_sums(F.col("_s2"), F.col("_n")))
-        .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n")))
+        .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n"), threshold))
         .drop("_s2", "_n")
     )
 
 
-def score_sentences(rows: DataFrame, lexicon: DataFrame, lex: Column | None = None) -> DataFrame:
+def score_sentences(
+    rows: DataFrame, lexicon: DataFrame, lex: Column | None = None, threshold: float = tx.LABEL_THRESHOLD
+) -> DataFrame:
     """Add ``polarity`` and ``label`` to sentence rows.
 
-    ``lex`` may be passed in (from ``lexicon_map``) to reuse one lookup map.
+    ``lex`` may be passed in (from ``lexicon_map``) to reuse one lookup map;
+    ``threshold`` is the polarity a sentence must pass to be labelled.
     """
     if lex is None:
         lex = lexicon_map(lexicon)
-    return _scored_inline(rows, lex) if lex is not None else _scored_joined(rows, lexicon)
+    if lex is not None:
+        return _scored_inline(rows, lex, threshold)
+    return _scored_joined(rows, lexicon, threshold)
 
 
 OUTPUT_COLUMNS = ["post_id", "sentence_no", "sentence", "polarity", "label"]
 
 
-def sentence_sentiment(posts: DataFrame, lexicon: DataFrame, lex: Column | None = None) -> DataFrame:
+def sentence_sentiment(
+    posts: DataFrame, lexicon: DataFrame, lex: Column | None = None, threshold: float = tx.LABEL_THRESHOLD
+) -> DataFrame:
     """``post_id, sentence_no, sentence, polarity, label`` for every post with text."""
     once = distinct_posts(posts).where(F.col("text").isNotNull())
-    return score_sentences(sentence_rows(once), lexicon, lex).select(*OUTPUT_COLUMNS)
+    return score_sentences(sentence_rows(once), lexicon, lex, threshold).select(*OUTPUT_COLUMNS)
 
 
 def tracked_sentence_sentiment(
@@ -132,12 +139,13 @@ def tracked_sentence_sentiment(
     tags: Sequence[str] = TRACKED_TAGS,
     languages: Sequence[str] | None = TRACKED_LANGUAGES,
     lex: Column | None = None,
+    threshold: float = tx.LABEL_THRESHOLD,
 ) -> DataFrame:
     """Sentence sentiment of tracked posts only (the filter runs before splitting)."""
-    return sentence_sentiment(track_posts(posts, tags, languages), lexicon, lex)
+    return sentence_sentiment(track_posts(posts, tags, languages), lexicon, lex, threshold)
 
 
-def sentence_scores(text: Column, lex: Column) -> Column:
+def sentence_scores(text: Column, lex: Column, threshold: float = tx.LABEL_THRESHOLD) -> Column:
     """``array<struct<polarity, label>>`` for the sentences of ``text``, computed
     inside the row with the inline lexicon (no explode, no shuffle)."""
     sents = F.transform(tx.sentences(text), lambda s: F.struct(tx.tokens(s).alias("toks")))
@@ -157,7 +165,7 @@ def sentence_scores(text: Column, lex: Column) -> Column:
     return F.transform(
         sums,
         lambda x: F.struct(
-            tx.polarity_from_sums(x["s2"], x["n"]).alias("polarity"), tx.label_from_sums(x["s2"], x["n"]).alias("label")
+            tx.polarity_from_sums(x["s2"], x["n"]).alias("polarity"), tx.label_from_sums(x["s2"], x["n"], threshold).alias("label")
         ),
     )
 

@@ -1,6 +1,6 @@
 """Readers for raw line formats and parquet tables, and writers."""
 
-from plexus.sources.sinks import write_csv, write_table, write_text
+from plexus.sources.sinks import preview, write_csv, write_table, write_text
 from plexus.sources.tables import read_table, table_path
 from plexus.sources.text_formats import (
     read_adjacency,
@@ -16,5 +16,5 @@ from plexus.sources.text_formats import (
 __all__ = [
     "read_adjacency", "read_businesses", "read_item_matrix", "read_movies",
     "read_profiles", "read_ratings", "read_reviews", "read_tags",
-    "read_table", "table_path", "write_csv", "write_table", "write_text",
+    "preview", "read_table", "table_path", "write_csv", "write_table", "write_text",
 ]

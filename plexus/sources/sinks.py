@@ -64,3 +64,10 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", single_fi
     if single_file:
         df = df.repartition(1)
     df.write.mode(mode).parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, schema: bool = True) -> None:
+    """Print the schema and the first ``n`` rows to the console."""
+    if schema:
+        df.printSchema()
+    df.show(n, truncate=False)

@@ -50,6 +50,10 @@ def test_counts_and_triangles_hand_graph(hand_adj):
     assert per_member == {1: 3, 2: 2, 3: 1, 9: 2, 10: 1}
     top = [tuple(r) for r in graph.top_friend_pairs(hand_adj, 3).collect()]
     assert top == [(1, 2, 2), (1, 9, 2), (1, 3, 1)]
+    by_pair = [tuple(r) for r in graph.mutual_friend_counts(hand_adj, order="pair").collect()]
+    assert [p[:2] for p in by_pair] == [(9, 10), (2, 3), (2, 9), (1, 2), (1, 3), (1, 9), (1, 10)]
+    with_empty = {(r.user_a, r.user_b): r.n_mutual for r in graph.mutual_friend_counts(hand_adj, keep_empty=True).collect()}
+    assert with_empty[(10, 11)] == 0 and len(with_empty) == 8
 
 
 def test_one_sided_and_clean_adjacency(hand_adj):

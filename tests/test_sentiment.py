@@ -113,3 +113,9 @@ def test_publish_payloads(spark, data_root, tmp_path):
     got = posts.publish_tracked_posts(spark, tables, str(tmp_path / "topic"))
     names, rows = duck_rows(tables, posts.PUBLISH_TRACKED_POSTS_SQL)
     assert_same_rows(got, names, rows)
+
+
+def test_threshold_parameter(frames):
+    p, lex = frames
+    strict = {(r.post_id, r.sentence_no): r.label for r in st.sentence_sentiment(p, lex, threshold=0.3).collect()}
+    assert strict[("2", 0)] == "positive" and strict[("2", 1)] == "negative"
