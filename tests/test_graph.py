@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_rows
-from plexus.operators import graph
+from plexus.operators import graph, skew
 from plexus.plans import social
 
 # User 0's entries are one-sided, user 12 lists nobody, user 3 repeats a friend
@@ -118,6 +118,34 @@ def test_random_graphs_match_brute_force(spark):
         assert again == want
 
 
+def test_popular_members_take_the_broadcast_path(spark, monkeypatch):
+    # A hub befriended by everyone, so every member above the floor is "hot".
+    rng = random.Random(5)
+    lines = [(0, list(range(1, 60)))] + [(u, [0] + [rng.randrange(1, 60) for _ in range(6)]) for u in range(1, 60)]
+    lines += [(v, [u]) for u, fs in lines[1:] for v in fs if v != 0]
+    adj = spark.createDataFrame(lines, "user_id bigint, friends array<bigint>")
+    want = _brute_force(lines)
+    plain = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends(adj).collect()}
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
+    monkeypatch.setattr(graph, "HOT_MEMBERS", 7)
+    hot = graph.popular_members(graph.friendships(adj))
+    assert hot is not None and 0 in {r.user_id for r in hot.collect()}
+    split = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends(adj).collect()}
+    assert plain == split == want
+    tri = sum(len(m) for m in want.values()) // 3
+    assert graph.triangle_count(graph.friendships(adj)).first().n_triangles == tri
+
+
+def test_split_join_matches_plain_join(spark):
+    big = spark.createDataFrame([(k % 3 if k < 30 else k, k) for k in range(60)], "key bigint, v bigint")
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 70, 2)], "key bigint, w bigint")
+    hot = spark.createDataFrame([(0,), (1,)], "key bigint")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(map(tuple, big.join(small, "key", how).collect()), key=repr)
+        got = sorted(map(tuple, skew.split_join(big, small, "key", hot, how).collect()), key=repr)
+        assert got == want, how
+
+
 def test_approx_triangles_exact_when_keeping_all(spark, hand_adj):
     edges = graph.friendships(hand_adj)
     assert graph.approx_triangle_count(edges, keep_fraction=1.0).first().n_triangles_est == 3.0
