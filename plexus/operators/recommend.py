@@ -10,6 +10,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.operators import skew
+
 PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "prediction"]
 
 
@@ -52,14 +54,20 @@ def als_predictions(
     return scored.where(finite).select(*PREDICTION_COLUMNS)
 
 
+# Most movies whose test rows bypass the shuffle join with the movie means.
+HOT_MOVIES = 10_000
+
+
 def mean_baseline_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict each test rating by its movie's mean training rating.
 
     Movie means are one row per movie, combined map-side; test pairs whose
-    movie has no training rating give no row.
+    movie has no training rating give no row. Movies with very many ratings
+    meet their test rows through a broadcast (``skew.split_join``).
     """
-    means = train.groupBy("movie_id").agg(F.avg("rating").alias("prediction"))
-    return test.join(means, "movie_id").select(*PREDICTION_COLUMNS)
+    means = train.groupBy("movie_id").agg(F.avg("rating").alias("prediction"), F.count("*").alias("n"))
+    hot = skew.hot_keys(means, "movie_id", "n", HOT_MOVIES)
+    return skew.split_join(test, means.drop("n"), "movie_id", hot).select(*PREDICTION_COLUMNS)
 
 
 def prediction_mse(predictions: DataFrame) -> DataFrame:

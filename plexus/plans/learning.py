@@ -80,7 +80,7 @@ def als_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ratings predicted by each movie's mean training rating."""
-    train, test = rc.train_test(_split(spark, tables_dir))
+    train, test = _staged_split(spark, tables_dir, "baseline-split")
     return rc.mean_baseline_predictions(train, test)
 
 
