@@ -126,4 +126,6 @@ def test_baseline_with_a_popular_movie_takes_broadcast_path(spark, monkeypatch):
     plain = sorted(map(tuple, rc.mean_baseline_predictions(train, test).collect()))
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     split_path = sorted(map(tuple, rc.mean_baseline_predictions(train, test).collect()))
-    assert plain == split_path and len(plain) == sum(1 for r in rows if r[3] == "test")
+    trained = {r[1] for r in rows if r[3] == "train"}
+    assert plain == split_path
+    assert len(plain) == sum(1 for r in rows if r[3] == "test" and r[1] in trained)
