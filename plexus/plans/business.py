@@ -117,7 +117,7 @@ def load_business_reviews(spark: SparkSession, raw_path: str, out_dir: str, quar
     return spark.read.parquet(out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names.
 
 BUSINESS_REVIEWER_COUNTS_SQL = """

@@ -156,7 +156,7 @@ def load_film_tags(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names.
 
 _CURRENT_CTE = """

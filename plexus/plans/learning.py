@@ -109,7 +109,7 @@ def load_film_vectors(spark: SparkSession, matrix_path: str, out_dir: str, quara
     return spark.read.parquet(out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names.
 
 BASELINE_PREDICTIONS_SQL = """

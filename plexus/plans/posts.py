@@ -60,7 +60,7 @@ def publish_tracked_posts(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(out_dir).select("post_id", "value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names. Polarity is
 # computed here as a plain mean of weighted scores, independently of the
 # integer arithmetic used by the Spark job.

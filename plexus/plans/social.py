@@ -168,7 +168,7 @@ def load_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> Data
     return spark.read.parquet(out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names; the tests run
 # them beside the Spark jobs and compare results.
 

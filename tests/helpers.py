@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and result comparison."""
+"""Shared test helpers: DuckDB runs and result comparison."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def normalised(rows, digits: int = 9) -> list[tuple]:
 
 
 def assert_same_rows(df: DataFrame, expected_names: list[str], expected_rows: list[tuple], digits: int = 9) -> None:
-    """Compare a Spark result with reference rows as multisets, floats rounded."""
+    """Compare a Spark result with expected rows as multisets, floats rounded."""
     assert df.columns == expected_names, (df.columns, expected_names)
     got = normalised([tuple(r) for r in df.collect()], digits)
     want = normalised(expected_rows, digits)

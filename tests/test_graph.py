@@ -177,7 +177,7 @@ def test_approx_triangles_close_on_random_graph(spark):
         (social.top_friend_pairs_left_profiles, social.TOP_FRIEND_PAIRS_LEFT_PROFILES_SQL),
     ],
 )
-def test_graph_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_graph_jobs_match_duckdb_statements(spark, data_root, folder, job, sql):
     tables = str(data_root / folder)
     names, rows = duck_rows(tables, sql)
     assert_same_rows(job(spark, tables), names, rows)

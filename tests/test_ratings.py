@@ -86,7 +86,7 @@ def test_split_is_independent_of_partitioning(frames):
         (films.split_ratings, films.SPLIT_RATINGS_SQL),
     ],
 )
-def test_film_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_film_jobs_match_duckdb_statements(spark, data_root, folder, job, sql):
     tables = str(data_root / folder)
     names, rows = duck_rows(tables, sql)
     assert_same_rows(job(spark, tables), names, rows)

@@ -77,7 +77,7 @@ def test_heavy_hitters_bound(spark):
         (business.top_businesses, business.TOP_BUSINESSES_SQL),
     ],
 )
-def test_business_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_business_jobs_match_duckdb_statements(spark, data_root, folder, job, sql):
     tables = str(data_root / folder)
     names, rows = duck_rows(tables, sql)
     assert_same_rows(job(spark, tables), names, rows)

@@ -102,7 +102,7 @@ def test_large_lexicon_takes_join_path(frames, monkeypatch):
         (posts.sentiment_by_hashtag, posts.SENTIMENT_BY_HASHTAG_SQL),
     ],
 )
-def test_post_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_post_jobs_match_duckdb_statements(spark, data_root, folder, job, sql):
     tables = str(data_root / folder)
     names, rows = duck_rows(tables, sql)
     assert_same_rows(job(spark, tables), names, rows)
