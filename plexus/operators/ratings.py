@@ -11,7 +11,10 @@ map-side before their own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_RATING = 0.5
@@ -142,39 +145,43 @@ def merge_rating_events(events: DataFrame, table_root: str) -> DataFrame:
     """Upsert rating events into the current-ratings table stored at ``table_root``.
 
     The table keeps one row per (user, movie): the latest valid rating. Each
-    merge reduces the stored table together with the batch's valid events and
-    writes the result as a new version, then appends the version number to
-    ``table_root/_commits``; readers take the highest committed version. The
-    reduction is associative, commutative and idempotent, so the table after
-    all batches is the same for any batching or order, and re-running a batch
-    changes nothing. Every merge rewrites the table once.
+    merge reduces the latest committed version together with the batch's
+    valid events, writes the result to a new, uniquely named folder, and then
+    appends that folder to ``table_root/_commits``; readers take the highest
+    committed version, so a merge that dies before its commit is invisible and
+    nothing is ever overwritten. The reduction is associative, commutative and
+    idempotent: the table after all batches is the same for any batching or
+    order, and re-running a batch changes nothing. Every merge rewrites the
+    table once.
     """
     spark = events.sparkSession
     latest = latest_ratings_version(spark, table_root)
     batch = events.select("user_id", "movie_id", "rating", "ts")
     if latest is not None:
-        batch = spark.read.parquet(f"{table_root}/version={latest}").unionByName(batch)
-    version = 0 if latest is None else latest + 1
-    current_ratings(batch).write.mode("overwrite").parquet(f"{table_root}/version={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table_root}/_commits")
-    return spark.read.parquet(f"{table_root}/version={version}")
+        batch = spark.read.parquet(f"{table_root}/{latest[1]}").unionByName(batch)
+    version = 0 if latest is None else latest[0] + 1
+    folder = f"version={version:06d}-{uuid.uuid4().hex[:12]}"
+    current_ratings(batch).write.mode("errorifexists").parquet(f"{table_root}/{folder}")
+    commit = spark.createDataFrame([(version, folder)], "version int, folder string")
+    commit.write.mode("append").parquet(f"{table_root}/_commits")
+    return spark.read.parquet(f"{table_root}/{folder}")
 
 
-def latest_ratings_version(spark, table_root: str) -> int | None:
-    """Highest committed version of a table written by ``merge_rating_events``."""
+def latest_ratings_version(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
+    """(version, folder) of the highest committed version, or None before the first merge."""
     try:
         commits = spark.read.parquet(f"{table_root}/_commits")
-    except Exception as err:  # the first merge finds no commit log yet
+    except AnalysisException as err:  # the first merge finds no commit log yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+    row = commits.orderBy(F.desc("version")).select("version", "folder").first()
+    return None if row is None else (int(row.version), row.folder)
 
 
-def read_current_ratings(spark, table_root: str) -> DataFrame:
+def read_current_ratings(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest committed current-ratings table."""
-    version = latest_ratings_version(spark, table_root)
-    if version is None:
+    latest = latest_ratings_version(spark, table_root)
+    if latest is None:
         raise FileNotFoundError(f"no committed ratings table at {table_root}")
-    return spark.read.parquet(f"{table_root}/version={version}")
+    return spark.read.parquet(f"{table_root}/{latest[1]}")

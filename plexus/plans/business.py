@@ -68,7 +68,7 @@ def area_user_stars_report(
     """Each reviewer's mean stars in ``area``, written as one headerless CSV file."""
     out_dir = out_dir or work_dir(spark, "area-user-stars")
     result = rv.user_avg_stars_in_area(_reviews(spark, tables_dir), _businesses(spark, tables_dir), area)
-    write_csv(result, out_dir, mode="overwrite", single_file=True, order_by=["user_id"])
+    write_csv(result, out_dir, mode="errorifexists", single_file=True, order_by=["user_id"])
     return spark.read.csv(out_dir, schema=AREA_STARS_SCHEMA)
 
 
@@ -87,14 +87,14 @@ def top_businesses_report(
     reviews = read_reviews(spark, reviews_path)
     businesses = read_businesses(spark, businesses_path)
     top = rv.top_businesses(reviews, businesses, k)
-    write_csv(top, out_dir, mode="overwrite", single_file=True, order_by=[F.desc("n_reviewers"), "business_id"])
+    write_csv(top, out_dir, mode="errorifexists", single_file=True, order_by=[F.desc("n_reviewers"), "business_id"])
     return spark.read.csv(out_dir, schema=TOP_BUSINESSES_SCHEMA)
 
 
 def load_businesses(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Read the '::' directory, drop repeated lines and write one row per business."""
     directory = read_businesses(spark, raw_path).distinct()
-    write_table(directory, out_dir, mode="overwrite")
+    write_table(directory, out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
@@ -111,9 +111,9 @@ def load_business_reviews(spark: SparkSession, raw_path: str, out_dir: str, quar
         .when((F.col("stars") < 1.0) | (F.col("stars") > 5.0), F.lit("stars out of range"))
     )
     checked = raw.withColumn("reason", reason)
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="overwrite")
+    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="errorifexists")
     valid = checked.where(F.col("reason").isNull()).select("review_id", "user_id", "business_id", "stars")
-    write_table(valid, out_dir, mode="overwrite")
+    write_table(valid, out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 

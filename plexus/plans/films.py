@@ -85,7 +85,7 @@ def movie_ratings_report(
     Returns the four results as one table with a ``section`` column.
     """
     out_dir = out_dir or work_dir(spark, "movie-ratings")
-    write_table(current_ratings(spark, tables_dir), f"{out_dir}/current", mode="overwrite")
+    write_table(current_ratings(spark, tables_dir), f"{out_dir}/current", mode="errorifexists")
     current = spark.read.parquet(f"{out_dir}/current")
     films, tags = _films(spark, tables_dir), _tags(spark, tables_dir)
     sections = {
@@ -95,7 +95,7 @@ def movie_ratings_report(
         "by_tag_genre": rt.avg_rating_by_tag_and_genre(current, tags, films, tag, genre),
     }
     for name, df in sections.items():
-        write_table(df, f"{out_dir}/{name}", mode="overwrite")
+        write_table(df, f"{out_dir}/{name}", mode="errorifexists")
     columns = {
         "movie_id": "bigint", "title": "string", "avg_rating": "double",
         "n_ratings": "bigint", "tag": "string", "genres": "string",
@@ -128,7 +128,7 @@ def load_films(spark: SparkSession, path: str, out_dir: str, fmt: str = "csv") -
         raise ValueError(f"films: {check.rows - check.with_id} rows without a valid movie_id")
     if check.distinct_ids != check.with_id:
         raise ValueError(f"films: {check.with_id - check.distinct_ids} repeated movie_id values")
-    write_table(catalogue, out_dir, mode="overwrite")
+    write_table(catalogue, out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
@@ -144,15 +144,15 @@ def load_film_ratings(spark: SparkSession, path: str, out_dir: str, quarantine_d
         .when(~rt.is_valid_rating(F.col("rating")), F.lit("rating out of range"))
     )
     checked = events.withColumn("reason", reason)
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="overwrite")
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), out_dir, mode="overwrite")
+    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="errorifexists")
+    write_table(checked.where(F.col("reason").isNull()).drop("reason"), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
 def load_film_tags(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Read tag events, drop repeated lines and null tags, keep tag text exactly."""
     tags = read_tags(spark, path).where(F.col("tag").isNotNull()).distinct()
-    write_table(tags, out_dir, mode="overwrite")
+    write_table(tags, out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 

@@ -42,7 +42,7 @@ def item_cluster_report(
     vectors = cl.valid_vectors(read_item_matrix(spark, matrix_path), VECTOR_WIDTH)
     assignments = cl.cluster_items(vectors, k=k, seed=seed)
     examples = cl.cluster_examples(assignments, films, n)
-    write_text(examples, out_dir, sep="\t", mode="overwrite", single_file=True, order_by=["cluster", "movie_id"])
+    write_text(examples, out_dir, sep="\t", mode="errorifexists", single_file=True, order_by=["cluster", "movie_id"])
     parts = F.split("value", "\t")
     return spark.read.text(out_dir).select(
         F.get(parts, 0).cast("int").alias("cluster"),
@@ -63,7 +63,7 @@ def _staged_split(spark: SparkSession, tables_dir: str, name: str) -> tuple[Data
     de-duplicating shuffle, so the written table cuts that lineage.
     """
     path = work_dir(spark, name)
-    write_table(_split(spark, tables_dir), path, mode="overwrite")
+    write_table(_split(spark, tables_dir), path, mode="errorifexists")
     return rc.train_test(spark.read.parquet(path))
 
 
@@ -104,8 +104,8 @@ def load_film_vectors(spark: SparkSession, matrix_path: str, out_dir: str, quara
     parsed = read_item_matrix(spark, matrix_path)
     width = cl.common_width(parsed)
     ok = cl.is_full_width(F.col("features"), width) if width is not None else F.lit(False)
-    write_table(parsed.where(~ok).withColumn("reason", _vector_reason()), quarantine_dir, mode="overwrite")
-    write_table(parsed.where(ok), out_dir, mode="overwrite")
+    write_table(parsed.where(~ok).withColumn("reason", _vector_reason()), quarantine_dir, mode="errorifexists")
+    write_table(parsed.where(ok), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 

@@ -74,7 +74,9 @@ def mutual_friend_counts_report(spark: SparkSession, tables_dir: str, out_dir: s
     """Write mutual-friend counts as headerless CSV, most mutual friends first.
 
     The global sort range-partitions the rows, so part files are written in
-    order by many tasks at once; any earlier output at ``out_dir`` is replaced.
+    order by many tasks at once. Replacing any earlier output at ``out_dir`` is
+    part of this report's definition; every other job refuses to write into an
+    existing folder.
     """
     out_dir = out_dir or work_dir(spark, "mutual-friend-counts")
     counts = graph.mutual_friend_counts(_friend_lists(spark, tables_dir))
@@ -104,7 +106,7 @@ def mutual_friends_for_pairs_report(
     pair_rows = pairs if pairs is not None else DEFAULT_PAIRS
     wanted = spark.createDataFrame(pair_rows, "x bigint, y bigint")
     result = graph.mutual_friends_for_pairs(read_adjacency(spark, adjacency_path), wanted)
-    write_text(result, out_dir, sep="\t", mode="overwrite")
+    write_text(result, out_dir, sep="\t", mode="errorifexists")
     lines = spark.read.text(out_dir)
     parts = F.split("value", "\t")
     return lines.select(
@@ -129,7 +131,7 @@ def top_friend_pairs_report(
     top = graph.top_friend_pairs(read_adjacency(spark, adjacency_path), k)
     report = graph.attach_profiles(top, read_profiles(spark, profiles_path), how="inner")
     write_text(
-        report, out_dir, sep="\t", mode="overwrite", single_file=True,
+        report, out_dir, sep="\t", mode="errorifexists", single_file=True,
         order_by=[F.desc("n_mutual"), "user_a", "user_b"],
     )
     return read_pair_profile_lines(spark, out_dir)
@@ -158,13 +160,13 @@ def load_friend_lists(spark: SparkSession, adjacency_path: str, out_dir: str) ->
     Friends are the distinct non-null ids other than the member's own, over
     all of the member's lines, ascending; one-sided entries stay.
     """
-    write_table(graph.clean_adjacency(read_adjacency(spark, adjacency_path)), out_dir, mode="overwrite")
+    write_table(graph.clean_adjacency(read_adjacency(spark, adjacency_path)), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
 def load_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> DataFrame:
     """Read ten-field profile lines, drop repeated lines and write the table."""
-    write_table(read_profiles(spark, profiles_path).distinct(), out_dir, mode="overwrite")
+    write_table(read_profiles(spark, profiles_path).distinct(), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here expects: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions (one
@@ -59,3 +59,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/plexus-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a completed write left its ``_SUCCESS`` marker in ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_parquet_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already completed it.
+
+    Streaming micro-batches are replayed after a failure with the same input;
+    a batch whose output is complete is skipped rather than rewritten, and an
+    attempt that died before committing left nothing visible behind. Nothing
+    is deleted.
+    """
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plexus.operators import sentiment as st
+from plexus.session import write_parquet_once
 from plexus.sources import schemas
 
 
@@ -67,8 +68,8 @@ def ingest_posts(messages: DataFrame, table_path: str, quarantine_path: str, che
     Decodable posts (null and empty text included) are appended to
     ``table_path`` once per ``post_id``; payloads that are not valid UTF-8 go
     to ``quarantine_path``. Both go through one ``foreachBatch`` writer that
-    names its files by batch id, so a replayed batch overwrites its own
-    output. Without ``dedupe_watermark`` every seen post id stays in the
+    names its folders by batch id and skips a replayed batch whose output is
+    already complete. Without ``dedupe_watermark`` every seen post id stays in the
     de-duplication state; with it, state older than the watermark is dropped.
     """
     decoded = _dedupe(decode_messages(messages), dedupe_watermark)
@@ -80,8 +81,8 @@ def ingest_posts(messages: DataFrame, table_path: str, quarantine_path: str, che
             bad = batch.where(F.col("bad_payload")).select(
                 "post_id", "lang", "ts", "value", F.lit("payload is not valid UTF-8").alias("reason")
             )
-            good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            write_parquet_once(good, f"{table_path}/batch={batch_id}")
+            write_parquet_once(bad, f"{quarantine_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -105,7 +106,7 @@ def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = st.sentence_sentiment(batch, lexicon, lex)
-        scored.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        write_parquet_once(scored, f"{sink_path}/batch={batch_id}")
 
     writer = tracked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -14,8 +14,8 @@ neither of which runs Python per row or per key:
    the rating count (1 for a new pair, else 0). Late and repeated events that
    do not supersede emit nothing. Deltas are summed per movie (map-side, so a
    popular movie costs one row per task) and written under
-   ``deltas/batch=<id>``, replacing any earlier attempt of that batch; the
-   movies' refreshed totals go under ``updates/batch=<id>``.
+   ``deltas/batch=<id>`` (a replayed batch whose output is complete is not
+   written again); the movies' refreshed totals go under ``updates/batch=<id>``.
 
 A movie's mean is the sum of all its deltas' rating changes over the sum of
 their count changes, so the final table is independent of batching and order.
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plexus.operators.ratings import valid_ratings
+from plexus.session import write_parquet_once
 from plexus.sources import schemas
 
 
@@ -94,11 +95,11 @@ def movie_avg_ratings_stream(
         summed = pair_deltas(batch).groupBy("movie_id").agg(
             F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")
         )
-        summed.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        write_parquet_once(summed, f"{deltas_dir}/batch={batch_id}")
         changed = spark.read.parquet(f"{deltas_dir}/batch={batch_id}").select("movie_id")
         history = spark.read.parquet(deltas_dir).where(F.col("batch") <= batch_id)
         refreshed = movie_means_from_deltas(history.join(changed, "movie_id", "left_semi"))
-        refreshed.write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
+        write_parquet_once(refreshed, f"{updates_dir}/batch={batch_id}")
 
     writer = pair_histories(events).writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
