@@ -23,6 +23,26 @@ def train_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def _fits_int(df: DataFrame, cols: list[str]) -> bool:
+    """Whether every id in ``cols`` fits a 32-bit integer (one aggregate row)."""
+    bounds = df.agg(*[x for c in cols for x in (F.min(c), F.max(c))]).first()
+    return all(v is None or INT_MIN <= v <= INT_MAX for v in bounds)
+
+
+def dense_ids(ids: DataFrame, col: str) -> DataFrame:
+    """``<col>, <col>_idx``: the distinct ids of ``col`` numbered 0..n-1.
+
+    Numbering uses ``zipWithIndex``, which counts each partition's rows and
+    then numbers them in parallel, so no task sees more than its own share.
+    """
+    distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
+    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
+    return numbered.toDF([col, f"{col}_idx"])
+
+
 def als_predictions(
     train: DataFrame,
     test: DataFrame,
@@ -35,7 +55,8 @@ def als_predictions(
 
     Explicit-feedback ALS; pairs whose user or movie is absent from training
     are dropped (``coldStartStrategy="drop"``), as is any non-finite
-    prediction. Ids must fit in 32-bit integers. ALS checkpoints its factors
+    prediction. Ids beyond 32 bits are renumbered densely for the fit and
+    mapped back (``dense_ids``). ALS checkpoints its factors
     every ten iterations when the session has a checkpoint folder, which keeps
     lineage short and lets lost executors be recovered cheaply.
     """
@@ -48,8 +69,31 @@ def als_predictions(
         coldStartStrategy="drop", implicitPrefs=False, nonnegative=False,
         numUserBlocks=blocks, numItemBlocks=blocks,
     )
-    model = als.fit(train)
-    scored = model.transform(test).withColumn("prediction", F.col("prediction").cast("double"))
+    if _fits_int(train.unionByName(test), ["user_id", "movie_id"]):
+        model = als.fit(train)
+        scored = model.transform(test)
+    else:
+        # ALS needs 32-bit ids: renumber both kinds densely, fit, and map back.
+        users, movies = dense_ids(train, "user_id"), dense_ids(train, "movie_id")
+
+        def renumbered(df: DataFrame) -> DataFrame:
+            return (
+                df.join(users, "user_id").join(movies, "movie_id")
+                .select(
+                    F.col("user_id").alias("orig_user"), F.col("movie_id").alias("orig_movie"),
+                    F.col("user_id_idx").cast("int").alias("user_id"),
+                    F.col("movie_id_idx").cast("int").alias("movie_id"), "rating",
+                )
+            )
+
+        model = als.fit(renumbered(train))
+        scored = (
+            model.transform(renumbered(test))
+            .drop("user_id", "movie_id")
+            .withColumnRenamed("orig_user", "user_id")
+            .withColumnRenamed("orig_movie", "movie_id")
+        )
+    scored = scored.withColumn("prediction", F.col("prediction").cast("double"))
     finite = ~F.isnan("prediction") & ~F.col("prediction").isin(float("inf"), float("-inf"))
     return scored.where(finite).select(*PREDICTION_COLUMNS)
 

@@ -129,3 +129,21 @@ def test_baseline_with_a_popular_movie_takes_broadcast_path(spark, monkeypatch):
     trained = {r[1] for r in rows if r[3] == "train"}
     assert plain == split_path
     assert len(plain) == sum(1 for r in rows if r[3] == "test" and r[1] in trained)
+
+
+def test_als_renumbers_ids_beyond_32_bits(spark):
+    rng = random.Random(9)
+    big = 10**12
+    rows = []
+    for u in range(40):
+        for i in range(15):
+            if rng.random() < 0.8:
+                rows.append((big + u, big * 3 + i, float(1 + (u + i) % 5), "train" if rng.random() < 0.75 else "test"))
+    split = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, split string")
+    train, test = rc.train_test(split)
+    preds = rc.als_predictions(train, test, rank=3, max_iter=5, reg=0.1)
+    got = preds.collect()
+    assert got and all(r.user_id >= big and r.movie_id >= 3 * big for r in got)
+    test_pairs = {(r[0], r[1]) for r in rows if r[3] == "test"}
+    assert {(r.user_id, r.movie_id) for r in got} <= test_pairs
+    assert rc.dense_ids(train, "user_id").agg({"user_id_idx": "max"}).first()[0] == train.select("user_id").distinct().count() - 1
