@@ -69,13 +69,29 @@ def rated_movies_ranked(current: DataFrame, films: DataFrame, k: int = 10, lowes
     return top.join(F.broadcast(titles), "movie_id", "left").select("movie_id", "title", "avg_rating")
 
 
+def lowest_rated_movies(current: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """``movie_id, title, avg_rating`` of the k lowest mean ratings."""
+    return rated_movies_ranked(current, films, k, lowest=True)
+
+
+def highest_rated_movies(current: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """``movie_id, title, avg_rating`` of the k highest mean ratings."""
+    return rated_movies_ranked(current, films, k, lowest=False)
+
+
 def tagged_movies(tags: DataFrame, tag: str) -> DataFrame:
     """Ids of movies someone tagged exactly ``tag`` (case-sensitive, untrimmed)."""
     return tags.where(F.col("tag") == F.lit(tag)).select("movie_id").distinct()
 
 
-def avg_rating_by_tag(current: DataFrame, tags: DataFrame, tag: str = "action") -> DataFrame:
-    """``movie_id, avg_rating, tag``: mean over all current ratings of tagged movies."""
+def avg_rating_by_tag(current: DataFrame, tags: DataFrame, tag: str = "action", per_tagging: bool = False) -> DataFrame:
+    """``movie_id, avg_rating, tag``: mean over all current ratings of tagged movies.
+
+    With ``per_tagging`` one row per distinct tagging event instead
+    (``avg_rating_by_tag_per_tagging``).
+    """
+    if per_tagging:
+        return avg_rating_by_tag_per_tagging(current, tags, tag)
     wanted = current.join(tagged_movies(tags, tag), "movie_id", "left_semi")
     return movie_avg_ratings(wanted).select("movie_id", "avg_rating", F.lit(tag).alias("tag"))
 
