@@ -77,6 +77,7 @@ def test_profiles_inner_and_left(spark, hand_adj):
     top = graph.top_friend_pairs(hand_adj, 2)
     inner = graph.attach_profiles(top, profiles, "inner").collect()
     assert [(r.user_a, r.user_b) for r in inner] == [(1, 2)]
+    assert graph.top_friend_pair_profiles(hand_adj, profiles, 2).count() == 1
     left = sorted(graph.attach_profiles(top, profiles, "left").collect(), key=lambda r: (r.user_a, r.user_b))
     assert [(r.user_a, r.user_b, r.first_name_b) for r in left] == [(1, 2, "Ben"), (1, 9, None)]
 

@@ -52,12 +52,14 @@ def test_lowest_and_highest(frames):
     assert low == [(99, None), (2, "Long Night, The (1996)")]
     high = [x.movie_id for x in rt.rated_movies_ranked(cur, f, 1, lowest=False).collect()]
     assert high == [1]
+    assert [x.movie_id for x in rt.highest_rated_movies(cur, f, 1).collect()] == [1]
+    assert sorted(x.movie_id for x in rt.lowest_rated_movies(cur, f, 2).collect()) == [2, 99]
 
 
 def test_tags_and_genres(frames):
     cur, t, f = frames
     assert sorted(x.movie_id for x in rt.avg_rating_by_tag(cur, t).collect()) == [1, 2]
-    per = sorted((x.user_id, x.movie_id) for x in rt.avg_rating_by_tag_per_tagging(cur, t).collect())
+    per = sorted((x.user_id, x.movie_id) for x in rt.avg_rating_by_tag(cur, t, per_tagging=True).collect())
     assert per == [(1, 1), (1, 2), (2, 1)]
     assert sorted(x.movie_id for x in rt.avg_rating_by_tag_and_genre(cur, t, f).collect()) == [1, 2]
     assert [x.movie_id for x in rt.avg_rating_by_tag_and_genre(cur, t, f, genre="Action").collect()] == [1]
