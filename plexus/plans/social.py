@@ -40,6 +40,11 @@ def top_friend_pairs_left_profiles(spark: SparkSession, tables_dir: str, k: int
     return graph.attach_profiles(top, profiles, how="left")
 
 
+def mutual_friend_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of friend pairs per mutual-friend count (0 included)."""
+    return graph.mutual_friend_histogram(_friend_lists(spark, tables_dir))
+
+
 def friend_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of friendship triangles."""
     return graph.triangle_count(graph.friendships(_friend_lists(spark, tables_dir)))
@@ -214,6 +219,16 @@ TOP_FRIEND_PAIRS_SQL = f"""
 ORDER BY n_mutual DESC, user_a, user_b LIMIT 10
 """
 
+MUTUAL_FRIEND_HISTOGRAM_SQL = f"""
+WITH {_FRIENDSHIPS_CTE},
+per_pair AS (
+    SELECT e.user_a, e.user_b, count(c.m)::BIGINT AS n_mutual
+    FROM edges e LEFT JOIN common c USING (user_a, user_b)
+    GROUP BY e.user_a, e.user_b
+)
+SELECT n_mutual, count(*)::BIGINT AS n_pairs FROM per_pair GROUP BY n_mutual
+"""
+
 FRIEND_TRIANGLE_COUNT_SQL = f"""
 WITH {_FRIENDSHIPS_CTE}
 SELECT (count(*) // 3)::BIGINT AS n_triangles FROM common

@@ -175,6 +175,7 @@ def test_approx_triangles_close_on_random_graph(spark):
         (social.friend_triangle_count, social.FRIEND_TRIANGLE_COUNT_SQL),
         (social.member_triangle_counts, social.MEMBER_TRIANGLE_COUNTS_SQL),
         (social.one_sided_friendships, social.ONE_SIDED_FRIENDSHIPS_SQL),
+        (social.mutual_friend_histogram, social.MUTUAL_FRIEND_HISTOGRAM_SQL),
         (social.top_friend_pairs_left_profiles, social.TOP_FRIEND_PAIRS_LEFT_PROFILES_SQL),
     ],
 )
