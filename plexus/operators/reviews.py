@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.operators import skew
 from plexus.operators.sketches import heavy_hitters
 
+# Most businesses whose reviews bypass shuffle joins with the directory.
+HOT_BUSINESSES = 10_000
+
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review id (copies of a review are identical)."""
@@ -99,17 +103,25 @@ def businesses_in_area(businesses: DataFrame, area: str) -> DataFrame:
     return businesses.where(F.col("address").contains(area)).select("business_id").distinct()
 
 
+def popular_businesses(reviews: DataFrame) -> DataFrame | None:
+    """Businesses with at least ``skew.MIN_HOT_ROWS`` review lines (at most
+    ``HOT_BUSINESSES`` of them), or None; counted with map-side combining."""
+    counts = reviews.groupBy("business_id").agg(F.count("*").alias("n"))
+    return skew.hot_keys(counts, "business_id", "n", HOT_BUSINESSES)
+
+
 def user_avg_stars_in_area(reviews: DataFrame, businesses: DataFrame, area: str = "Palo Alto") -> DataFrame:
     """``user_id, avg_stars``: each reviewer's mean stars over businesses in ``area``.
 
     The area filter reaches the directory scan; the semi join keeps each review
-    once however often its business is listed, and repeated review lines are
-    dropped after that filter, when far fewer rows remain.
+    once however often its business is listed (reviews of popular businesses
+    take a broadcast path), and repeated review lines are dropped after that
+    filter, when far fewer rows remain.
     """
     in_area = businesses_in_area(businesses, area)
+    rows = reviews.select("review_id", "user_id", "business_id", "stars")
     return (
-        reviews.select("review_id", "user_id", "business_id", "stars")
-        .join(in_area, "business_id", "left_semi")
+        skew.split_join(rows, in_area, "business_id", popular_businesses(reviews), "left_semi")
         .dropDuplicates(["review_id"])
         .where(F.col("stars").isNotNull())
         .groupBy("user_id")
@@ -120,9 +132,9 @@ def user_avg_stars_in_area(reviews: DataFrame, businesses: DataFrame, area: str
 def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``review_id, business_id`` of reviews whose business is not in the directory."""
     known = businesses.select("business_id").distinct()
+    rows = reviews.select("review_id", "business_id")
     return (
-        reviews.select("review_id", "business_id")
-        .join(known, "business_id", "left_anti")
+        skew.split_join(rows, known, "business_id", popular_businesses(reviews), "left_anti")
         .dropDuplicates(["review_id"])
         .select("review_id", "business_id")
     )

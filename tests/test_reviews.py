@@ -118,3 +118,15 @@ def test_approx_top_businesses_within_error(spark, data_root):
             assert b in got
     for b, e in got.items():
         assert abs(e - exact[b]) <= 0.01 * total
+
+
+def test_popular_business_path_gives_same_results(tables, monkeypatch):
+    from plexus.operators import skew
+
+    r, d = tables
+    plain_area = sorted(map(tuple, rv.user_avg_stars_in_area(r, d).collect()))
+    plain_unknown = sorted(map(tuple, rv.reviews_of_unknown_businesses(r, d).collect()))
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
+    assert {x.business_id for x in rv.popular_businesses(r).collect()} == {"b1", "b9"}
+    assert sorted(map(tuple, rv.user_avg_stars_in_area(r, d).collect())) == plain_area
+    assert sorted(map(tuple, rv.reviews_of_unknown_businesses(r, d).collect())) == plain_unknown
