@@ -129,7 +129,7 @@ def sentence_sentiment(
     posts: DataFrame, lexicon: DataFrame, lex: Column | None = None, threshold: float = tx.LABEL_THRESHOLD
 ) -> DataFrame:
     """``post_id, sentence_no, sentence, polarity, label`` for every post with text."""
-    once = distinct_posts(posts).where(F.col("text").isNotNull())
+    once = distinct_posts(posts.where(F.col("text").isNotNull()))
     return score_sentences(sentence_rows(once), lexicon, lex, threshold).select(*OUTPUT_COLUMNS)
 
 

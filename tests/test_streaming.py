@@ -113,3 +113,17 @@ def test_publish_to_folder(spark, tmp_path):
     ps.publish_posts(payloads, fmt="parquet", path=str(tmp_path / "topic"))
     got = {r.post_id: bytes(r.value).decode("utf-8") for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
     assert got == {"1": POSTS_A[0][2], "2": POSTS_A[1][2], "6": POSTS_B[1][2]}
+
+
+def test_publish_from_a_stream(spark, tmp_path):
+    source = str(tmp_path / "src")
+    _messages(spark, POSTS_A + POSTS_B).write.mode("append").parquet(source)
+    posts = ps.decode_messages(ps.read_post_stream(spark, path=source)).select("post_id", "lang", "text")
+    payloads = st.track_posts(posts, ["#alpha", "#beta"]).dropDuplicates(["post_id"]).select(
+        "post_id", F.encode("text", "UTF-8").alias("value")
+    )
+    query = ps.publish_posts(payloads, fmt="parquet", checkpoint=str(tmp_path / "ck"), path=str(tmp_path / "topic"))
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(r.post_id for r in spark.read.parquet(str(tmp_path / "topic")).collect())
+    assert got == ["1", "2", "6"]
