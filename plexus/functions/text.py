@@ -55,13 +55,15 @@ def negated_flags(toks: Column) -> Column:
 
 
 def doubled_score_sum(scores: Column, negated: Column) -> Column:
-    """Sum of twice each found score, negated ones weighing -1/2 (so -1 here).
+    """Sum of twice each found score, a negated one weighing ``NEGATION_WEIGHT``.
 
-    Keeping the doubled sum integral makes the label test exact.
+    Doubling keeps the sum integral for the -1/2 weight, which makes the label
+    test exact.
     """
+    negated_factor = F.lit(2 * NEGATION_WEIGHT)
     weighted = F.zip_with(
         scores, negated,
-        lambda s, n: F.when(s.isNull(), F.lit(0)).when(n, -s).otherwise(2 * s).cast("bigint"),
+        lambda s, n: F.when(s.isNull(), F.lit(0)).when(n, negated_factor * s).otherwise(2 * s).cast("bigint"),
     )
     return F.aggregate(weighted, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 

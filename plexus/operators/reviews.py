@@ -45,10 +45,6 @@ def approx_business_reviewer_counts(reviews: DataFrame, rsd: float = 0.02) -> Da
     )
 
 
-def _directory(businesses: DataFrame) -> DataFrame:
-    return businesses.select("business_id", "address", "categories").distinct()
-
-
 def _details_of(top: DataFrame, businesses: DataFrame) -> DataFrame:
     """Attach directory rows to a top-k (broadcast: at most k ids)."""
     return (

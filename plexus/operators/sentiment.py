@@ -95,7 +95,11 @@ def _scored_joined(rows: DataFrame, lexicon: DataFrame, threshold: float = tx.LA
         F.posexplode(F.arrays_zip(toks.alias("word"), tx.negated_flags(toks).alias("negated"))).alias("pos", "tok"),
     ).select(*key, "tok.word", "tok.negated")
     hits = exploded.join(lexicon.select("word", "score"), "word")
-    weighted = F.when(F.col("negated"), -F.col("score")).otherwise(2 * F.col("score")).cast("bigint")
+    weighted = (
+        F.when(F.col("negated"), F.lit(2 * tx.NEGATION_WEIGHT) * F.col("score"))
+        .otherwise(2 * F.col("score"))
+        .cast("bigint")
+    )
     sums = hits.groupBy(*key).agg(F.sum(weighted).alias("_s2"), F.count("*").alias("_n"))
     return (
         rows.join(sums, key, "left")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plexus.operators import clustering as cl
 from plexus.operators import ratings as rt
@@ -93,12 +92,6 @@ def _vector_reason() -> Column:
     return F.when(F.col("features").isNull(), F.lit("no values")).otherwise(F.lit("wrong width or null value"))
 
 
-VECTOR_TABLE_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("features", T.ArrayType(T.DoubleType())),
-])
-
-
 def load_film_vectors(spark: SparkSession, matrix_path: str, out_dir: str, quarantine_dir: str) -> DataFrame:
     """Parse item-matrix lines; keep rows of the common width, quarantine the rest."""
     parsed = read_item_matrix(spark, matrix_path)

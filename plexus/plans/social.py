@@ -90,13 +90,6 @@ def mutual_friend_counts_report(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.csv(out_dir, schema=MUTUAL_COUNTS_SCHEMA)
 
 
-PAIR_REPORT_SCHEMA = T.StructType([
-    T.StructField("user_a", T.LongType()),
-    T.StructField("user_b", T.LongType()),
-    T.StructField("mutual", T.StringType()),
-])
-
-
 def mutual_friends_for_pairs_report(
     spark: SparkSession,
     adjacency_path: str,
