@@ -212,6 +212,18 @@ TOP_FRIEND_PAIRS_SQL = f"""
 ORDER BY n_mutual DESC, user_a, user_b LIMIT 10
 """
 
+MUTUAL_FRIENDS_FOR_PAIRS_REPORT_SQL = f"""
+WITH {_FRIENDSHIPS_CTE},
+req AS (
+    SELECT DISTINCT least(x, y) AS user_a, greatest(x, y) AS user_b
+    FROM (VALUES (1, 2), (1, 100), (100, 101), (101, 100), (2, 100), (100, 100)) AS t(x, y)
+    WHERE x <> y
+)
+SELECT e.user_a, e.user_b, coalesce(string_agg(c.m::VARCHAR, ',' ORDER BY c.m), '') AS mutual
+FROM edges e JOIN req USING (user_a, user_b) LEFT JOIN common c USING (user_a, user_b)
+GROUP BY e.user_a, e.user_b
+"""
+
 MUTUAL_FRIEND_HISTOGRAM_SQL = f"""
 WITH {_FRIENDSHIPS_CTE},
 per_pair AS (
