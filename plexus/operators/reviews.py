@@ -125,6 +125,18 @@ def user_avg_stars_in_area(reviews: DataFrame, businesses: DataFrame, area: str
     )
 
 
+def area_business_reviewer_counts(reviews: DataFrame, businesses: DataFrame, area: str = "Palo Alto") -> DataFrame:
+    """``business_id, n_reviewers``: distinct reviewers of each reviewed business in ``area``.
+
+    The reviewer-side view of an area: the same area filter and semi join as
+    ``user_avg_stars_in_area``, then the two-level distinct count.
+    """
+    in_area = businesses_in_area(businesses, area)
+    rows = reviews.select("user_id", "business_id")
+    hot = popular_businesses(reviews)
+    return business_reviewer_counts(skew.split_join(rows, in_area, "business_id", hot, "left_semi"))
+
+
 def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``review_id, business_id`` of reviews whose business is not in the directory."""
     known = businesses.select("business_id").distinct()

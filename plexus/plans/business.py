@@ -51,6 +51,11 @@ def business_avg_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.business_avg_stars(_reviews(spark, tables_dir))
 
 
+def area_business_reviewer_counts(spark: SparkSession, tables_dir: str, area: str = DEFAULT_AREA) -> DataFrame:
+    """Distinct reviewers of each reviewed business located in ``area``."""
+    return rv.area_business_reviewer_counts(_reviews(spark, tables_dir), _businesses(spark, tables_dir), area)
+
+
 def reviews_of_unknown_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews pointing at businesses missing from the directory."""
     return rv.reviews_of_unknown_businesses(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
@@ -165,6 +170,13 @@ WITH once AS (
 SELECT user_id, avg(stars) AS avg_stars FROM once WHERE stars IS NOT NULL GROUP BY user_id
 """
 
+AREA_BUSINESS_REVIEWER_COUNTS_SQL = """
+SELECT business_id, count(DISTINCT user_id)::BIGINT AS n_reviewers
+FROM business_reviews
+WHERE business_id IN (SELECT business_id FROM businesses WHERE contains(address, 'Palo Alto'))
+GROUP BY business_id
+"""
+
 REVIEWS_OF_UNKNOWN_BUSINESSES_SQL = """
 SELECT DISTINCT review_id, business_id FROM business_reviews
 WHERE business_id NOT IN (SELECT business_id FROM businesses)

@@ -75,6 +75,7 @@ def test_heavy_hitters_bound(spark):
         (business.business_avg_stars, business.BUSINESS_AVG_STARS_SQL),
         (business.reviews_of_unknown_businesses, business.REVIEWS_OF_UNKNOWN_BUSINESSES_SQL),
         (business.top_businesses, business.TOP_BUSINESSES_SQL),
+        (business.area_business_reviewer_counts, business.AREA_BUSINESS_REVIEWER_COUNTS_SQL),
     ],
 )
 def test_business_jobs_match_duckdb_statements(spark, data_root, folder, job, sql):
