@@ -19,6 +19,8 @@ neither of which runs Python per row or per key:
 
 A movie's mean is the sum of all its deltas' rating changes over the sum of
 their count changes, so the final table is independent of batching and order.
+Every ``SNAPSHOT_EVERY`` batches the running totals are written out, so the
+work per batch stays bounded however long the stream runs.
 State and progress live in the checkpoint folder; after a restart the stream
 continues from its last committed batch. A pair's state grows only with its
 distinct events (re-ratings, and a redelivered event once per batch).
@@ -83,23 +85,46 @@ def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+# Every this many batches the running per-movie totals are written out, so a
+# batch (and a reader) needs the latest totals plus at most this many deltas.
+SNAPSHOT_EVERY = 50
+
+
+def _totals_through(spark: SparkSession, out_dir: str, batch_id: int, every: int) -> DataFrame:
+    """Rows of ``movie_id, d_sum, d_n`` whose per-movie sums are the totals
+    through ``batch_id``: the last snapshot before it plus the deltas since."""
+    deltas = spark.read.parquet(f"{out_dir}/deltas").where(F.col("batch") <= batch_id)
+    cols = ["movie_id", "d_sum", "d_n"]
+    if batch_id < 1:
+        return deltas.select(*cols)
+    snap = ((batch_id - 1) // every) * every
+    base = spark.read.parquet(f"{out_dir}/totals/batch={snap}").select(*cols)
+    return base.unionByName(deltas.where(F.col("batch") > snap).select(*cols))
+
+
 def movie_avg_ratings_stream(
-    events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
-    """Start the stream; deltas and updated rows go under ``out_dir``."""
-    deltas_dir = f"{out_dir}/deltas"
-    updates_dir = f"{out_dir}/updates"
+    """Start the stream; deltas, snapshots of the totals and updated rows go under ``out_dir``.
 
+    Per batch: its per-movie deltas go to ``deltas/batch=<id>``; the refreshed
+    mean and count of every movie it changed to ``updates/batch=<id>``; and
+    every ``snapshot_every`` batches the totals of all movies to
+    ``totals/batch=<id>``, so no batch reads more than that many deltas.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         summed = pair_deltas(batch).groupBy("movie_id").agg(
             F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")
         )
-        write_parquet_once(summed, f"{deltas_dir}/batch={batch_id}")
-        changed = spark.read.parquet(f"{deltas_dir}/batch={batch_id}").select("movie_id")
-        history = spark.read.parquet(deltas_dir).where(F.col("batch") <= batch_id)
-        refreshed = movie_means_from_deltas(history.join(changed, "movie_id", "left_semi"))
-        write_parquet_once(refreshed, f"{updates_dir}/batch={batch_id}")
+        write_parquet_once(summed, f"{out_dir}/deltas/batch={batch_id}")
+        running = _totals_through(spark, out_dir, batch_id, snapshot_every)
+        changed = spark.read.parquet(f"{out_dir}/deltas/batch={batch_id}").select("movie_id")
+        refreshed = movie_means_from_deltas(running.join(changed, "movie_id", "left_semi"))
+        write_parquet_once(refreshed, f"{out_dir}/updates/batch={batch_id}")
+        if batch_id % snapshot_every == 0:
+            totals = running.groupBy("movie_id").agg(F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n"))
+            write_parquet_once(totals, f"{out_dir}/totals/batch={batch_id}")
 
     writer = pair_histories(events).writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -107,6 +132,7 @@ def movie_avg_ratings_stream(
     return writer.start()
 
 
-def read_movie_avg_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_movie_avg_ratings(spark: SparkSession, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """The current per-movie means written by ``movie_avg_ratings_stream``."""
-    return movie_means_from_deltas(spark.read.parquet(f"{out_dir}/deltas"))
+    last = spark.read.parquet(f"{out_dir}/deltas").agg(F.max("batch")).first()[0]
+    return movie_means_from_deltas(_totals_through(spark, out_dir, int(last), snapshot_every))

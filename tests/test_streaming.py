@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from plexus.operators import ratings as rt
@@ -78,12 +80,15 @@ EVENTS_2 = [(1, 10, 5.0, 200), (2, 10, 4.0, 100), (1, 20, 1.0, 40), (4, 20, 2.0,
 EVENTS_3 = [(1, 10, 1.0, 150), (5, 30, None, 10), (5, 30, 0.5, 11)]
 
 
-def test_movie_means_stream_matches_batch_after_restart(spark, tmp_path):
+@pytest.mark.parametrize("every", [50, 2])
+def test_movie_means_stream_matches_batch_after_restart(spark, tmp_path, every):
     source, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
     for part in (EVENTS_1, EVENTS_2, EVENTS_3):
         spark.createDataFrame(part, schemas.RATINGS).write.mode("append").parquet(source)
-        _run(rs.movie_avg_ratings_stream(rs.read_rating_stream(spark, source, 1), out, ck))
-    streamed = {r.movie_id: (r.avg_rating, r.n_ratings) for r in rs.read_movie_avg_ratings(spark, out).collect()}
+        _run(rs.movie_avg_ratings_stream(rs.read_rating_stream(spark, source, 1), out, ck, snapshot_every=every))
+    streamed = {
+        r.movie_id: (r.avg_rating, r.n_ratings) for r in rs.read_movie_avg_ratings(spark, out, every).collect()
+    }
     all_events = spark.createDataFrame(EVENTS_1 + EVENTS_2 + EVENTS_3, schemas.RATINGS)
     batch = {r.movie_id: (r.avg_rating, r.n_ratings) for r in rt.movie_avg_ratings(rt.current_ratings(all_events)).collect()}
     assert streamed == batch == {10: (4.5, 2), 20: (2.25, 2), 30: (0.5, 1)}
