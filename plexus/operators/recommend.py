@@ -35,12 +35,28 @@ def _fits_int(df: DataFrame, cols: list[str]) -> bool:
 def dense_ids(ids: DataFrame, col: str) -> DataFrame:
     """``<col>, <col>_idx``: the distinct ids of ``col`` numbered 0..n-1.
 
-    Numbering uses ``zipWithIndex``, which counts each partition's rows and
-    then numbers them in parallel, so no task sees more than its own share.
+    Each row's number is its partition's offset plus its position there: the
+    per-partition counts (one small row per partition) give the offsets, and
+    the numbering itself is a JVM-side projection, so no task sees more than
+    its own rows.
     """
-    distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return numbered.toDF([col, f"{col}_idx"])
+    distinct = (
+        ids.select(col).where(F.col(col).isNotNull()).distinct()
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    ).persist()
+    try:
+        counts = sorted((r["_part"], r["count"]) for r in distinct.groupBy("_part").count().collect())
+        offsets, total = [], 0
+        for part, n in counts:
+            offsets += [F.lit(part), F.lit(total)]
+            total += n
+        offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
+        local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+        numbered = distinct.select(col, (offset + local).alias(f"{col}_idx"))
+        return numbered.checkpoint(eager=True) if ids.sparkSession.sparkContext.getCheckpointDir() else numbered.cache()
+    finally:
+        distinct.unpersist()
 
 
 def als_predictions(
