@@ -1,4 +1,10 @@
-"""Business-review jobs over the ``business_reviews`` and ``businesses`` tables."""
+"""Business-review jobs over the ``business_reviews`` and ``businesses`` tables.
+
+A review counts once however often its line repeats; reviewer counts are of
+distinct reviewer ids whatever the stars; means are over reviews with stars.
+Business ids compare exactly. An area is a case-sensitive substring of the
+directory address, which runs street and town together.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,12 @@
-"""Movie-rating jobs over ``film_ratings``, ``film_tags`` and ``films``."""
+"""Movie-rating jobs over ``film_ratings``, ``film_tags`` and ``films``.
+
+Every figure is computed over *current ratings*: rating events with a rating
+from 0.5 to 5.0, reduced to one per member and movie, the one with the latest
+``ts`` (the larger rating on a tie). Movies missing from the catalogue still
+count wherever a title is not needed. Tags match exactly (case-sensitive, not
+trimmed) and genres match as case-sensitive substrings of the catalogue's
+'|'-joined genres.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,10 @@
-"""Clustering and recommendation jobs over ``film_vectors``, ``films`` and ``film_ratings``."""
+"""Clustering and recommendation jobs over ``film_vectors``, ``films`` and ``film_ratings``.
+
+Item vectors are valid with exactly 40 non-null values; clusters are k-means
+labels (k=10, seed 1) at a local optimum, arbitrary up to relabelling.
+Recommendation works on current ratings split 60/40 by a hash of the
+(user, movie) key, so the split never depends on partitioning.
+"""
 
 from __future__ import annotations
 

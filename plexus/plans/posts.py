@@ -1,5 +1,10 @@
 """Post sentiment jobs over ``feed_posts`` and ``word_scores`` (batch form).
 
+A post counts once however often it was delivered. A post is *tracked* when
+its language is listed (``en`` by default) and its lower-cased text holds one
+of the tracked hashtags as a whole token (``#harborlights``, ``#nightmarket``).
+Sentences, tokens, negation and labels follow ``plexus.functions.text``.
+
 The streaming forms of the same jobs are in ``plexus.streaming.posts``.
 """
 

@@ -1,5 +1,10 @@
 """Friend-graph jobs over the ``friend_lists`` and ``profiles`` tables.
 
+A member's friends are the union, over all of the member's lines, of the
+listed ids other than the member's own; two members are friends only when
+each lists the other. Mutual friends of a pair are members who are friends of
+both. Pairs are reported as ``user_a < user_b``.
+
 Each job takes ``(spark, tables_dir)`` and returns its result; report jobs also
 write their output and return what they wrote, read back.
 """
