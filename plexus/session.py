@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     # RocksDB keeps it on local disk and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpointed tables (graph edges, id maps) are dropped by Spark once the
+    # DataFrames that use them are gone, instead of piling up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
