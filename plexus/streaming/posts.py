@@ -91,14 +91,15 @@ def ingest_posts(messages: DataFrame, table_path: str, quarantine_path: str, che
     return writer.start()
 
 
-def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str, checkpoint: str,
+def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str | None, checkpoint: str,
                      tags: Sequence[str] = st.TRACKED_TAGS, languages: Sequence[str] | None = st.TRACKED_LANGUAGES,
                      dedupe_watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Tracked posts -> one row per sentence with polarity and label, continuously.
 
     Filtering, splitting and scoring are the batch job's own transforms, run
     on each micro-batch of newly seen posts; rows are appended under
-    ``sink_path/batch=<id>``.
+    ``sink_path/batch=<id>``, or printed to the console when ``sink_path`` is
+    None (for watching a feed; nothing is kept).
     """
     posts = decode_messages(messages).where(~F.col("bad_payload")).select("post_id", "lang", "text", "ts")
     tracked = _dedupe(st.track_posts(posts, tags, languages), dedupe_watermark)
@@ -106,7 +107,10 @@ def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = st.sentence_sentiment(batch, lexicon, lex)
-        write_parquet_once(scored, f"{sink_path}/batch={batch_id}")
+        if sink_path is None:
+            scored.show(truncate=False)
+        else:
+            write_parquet_once(scored, f"{sink_path}/batch={batch_id}")
 
     writer = tracked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -132,3 +132,11 @@ def test_publish_from_a_stream(spark, tmp_path):
     query.stop()
     got = sorted(r.post_id for r in spark.read.parquet(str(tmp_path / "topic")).collect())
     assert got == ["1", "2", "6"]
+
+
+def test_sentiment_stream_to_console(spark, tmp_path, capfd):
+    source, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    lexicon = spark.createDataFrame(LEXICON, schemas.LEXICON)
+    _messages(spark, POSTS_A).write.mode("append").parquet(source)
+    _run(ps.sentiment_stream(ps.read_post_stream(spark, path=source), lexicon, None, ck, tags=["#alpha"]))
+    assert "Good day." in capfd.readouterr().out
