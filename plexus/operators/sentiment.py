@@ -219,8 +219,10 @@ def sentiment_by_hashtag(
         per_post = distinct_posts(
             tracked.select("post_id", post_tags.alias("tags"), sentence_scores(F.col("text"), lex).alias("scores"))
         )
-        rows = per_post.select(F.explode("tags").alias("hashtag"), F.explode("scores").alias("s")).select(
-            "hashtag", "s.label", "s.polarity"
+        rows = (
+            per_post.select(F.explode("tags").alias("hashtag"), "scores")
+            .select("hashtag", F.explode("scores").alias("s"))
+            .select("hashtag", "s.label", "s.polarity")
         )
     else:
         once = distinct_posts(tracked).withColumn("tags", post_tags)
