@@ -31,13 +31,19 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
-    """``user_id, movie_id, rating, ts``: the latest valid rating of each pair."""
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    """``user_id, movie_id, rating, ts``: the latest valid rating of each pair.
+
+    The winner is picked by ``max_by`` over ``ts + rating / 10``: valid ratings
+    are at most 5.0, so the fraction never reaches the next ``ts`` and only
+    breaks ties of equal ``ts`` in favour of the larger rating. Both aggregates
+    have fixed-width buffers, so Spark plans a hash aggregate with map-side
+    combining (a maximum over a struct would force a sort-based aggregate).
+    """
+    order = F.col("ts").cast("double") + F.col("rating") / F.lit(10.0)
     return (
         valid_ratings(ratings)
         .groupBy("user_id", "movie_id")
-        .agg(latest)
-        .select("user_id", "movie_id", "latest.rating", "latest.ts")
+        .agg(F.max_by("rating", order).alias("rating"), F.max("ts").alias("ts"))
     )
 
 
