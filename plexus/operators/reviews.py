@@ -20,8 +20,14 @@ HOT_BUSINESSES = 10_000
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review id (copies of a review are identical)."""
-    return reviews.dropDuplicates(["review_id"])
+    """One row per review id.
+
+    Lines sharing a review id are identical copies, so whole-row ``distinct``
+    gives one row per id; it plans as a hash aggregate keyed by the row, where
+    keeping "any row per id" (``dropDuplicates``) over text columns would fall
+    back to a sort-based aggregate.
+    """
+    return reviews.distinct()
 
 
 def business_reviewer_counts(reviews: DataFrame) -> DataFrame:
@@ -117,8 +123,7 @@ def user_avg_stars_in_area(reviews: DataFrame, businesses: DataFrame, area: str
     in_area = businesses_in_area(businesses, area)
     rows = reviews.select("review_id", "user_id", "business_id", "stars")
     return (
-        skew.split_join(rows, in_area, "business_id", popular_businesses(reviews), "left_semi")
-        .dropDuplicates(["review_id"])
+        distinct_reviews(skew.split_join(rows, in_area, "business_id", popular_businesses(reviews), "left_semi"))
         .where(F.col("stars").isNotNull())
         .groupBy("user_id")
         .agg(F.avg("stars").alias("avg_stars"))
@@ -142,7 +147,6 @@ def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) ->
     known = businesses.select("business_id").distinct()
     rows = reviews.select("review_id", "business_id")
     return (
-        skew.split_join(rows, known, "business_id", popular_businesses(reviews), "left_anti")
-        .dropDuplicates(["review_id"])
+        distinct_reviews(skew.split_join(rows, known, "business_id", popular_businesses(reviews), "left_anti"))
         .select("review_id", "business_id")
     )

@@ -29,8 +29,13 @@ TRACKED_LANGUAGES = ("en",)
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id (re-delivered copies are identical)."""
-    return posts.dropDuplicates(["post_id"])
+    """One row per post id.
+
+    Re-delivered copies of a post are identical, so whole-row ``distinct``
+    gives one row per id, planned as a hash aggregate (``dropDuplicates`` on
+    the id alone would keep "any" text and fall back to sorting).
+    """
+    return posts.distinct()
 
 
 def is_tracked(text: Column, lang: Column, tags: Sequence[str], languages: Sequence[str] | None) -> Column:
