@@ -1,4 +1,5 @@
-"""Physical plans: no Python row UDFs or products, pruned scans, planned top-k."""
+"""Physical plans: no Python row UDFs, products or sort-based aggregates;
+pruned and filtered scans; planned top-k."""
 
 from __future__ import annotations
 
@@ -24,9 +25,9 @@ def _plan(df) -> str:
         films.lowest_rated_movies, posts.sentence_sentiment, posts.sentiment_by_hashtag,
     ],
 )
-def test_no_python_rows_or_products(spark, data_root, job):
+def test_no_python_rows_products_or_sorting_aggregates(spark, data_root, job):
     plan = _plan(job(spark, str(data_root / "sf0.001")))
-    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython"):
+    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "SortAggregate"):
         assert bad not in plan
 
 
