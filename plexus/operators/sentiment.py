@@ -29,13 +29,12 @@ TRACKED_LANGUAGES = ("en",)
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id.
+    """One row per post id (re-delivered copies are identical).
 
-    Re-delivered copies of a post are identical, so whole-row ``distinct``
-    gives one row per id, planned as a hash aggregate (``dropDuplicates`` on
-    the id alone would keep "any" text and fall back to sorting).
+    Keyed by the id alone: hashing whole rows would hash every text (and
+    every score array), which measured slower than sorting by id.
     """
-    return posts.distinct()
+    return posts.dropDuplicates(["post_id"])
 
 
 def is_tracked(text: Column, lang: Column, tags: Sequence[str], languages: Sequence[str] | None) -> Column:

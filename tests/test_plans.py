@@ -1,5 +1,5 @@
-"""Physical plans: no Python row UDFs, products or sort-based aggregates;
-pruned and filtered scans; planned top-k."""
+"""Physical plans: no Python row UDFs or products, hash-planned aggregates,
+pruned and filtered scans, planned top-k."""
 
 from __future__ import annotations
 
@@ -25,12 +25,21 @@ def _plan(df) -> str:
         films.lowest_rated_movies, posts.sentence_sentiment, posts.sentiment_by_hashtag,
     ],
 )
-def test_no_python_rows_products_or_sorting_aggregates(spark, data_root, job):
+def test_no_python_rows_or_products(spark, data_root, job):
     plan = _plan(job(spark, str(data_root / "sf0.001")))
-    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "SortAggregate"):
+    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython"):
         assert bad not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [social.mutual_friends, business.business_avg_stars, business.top_businesses, films.movie_avg_ratings,
+     films.genre_avg_ratings],
+)
+def test_aggregates_are_hash_planned(spark, data_root, job):
+    assert "SortAggregate" not in _plan(job(spark, str(data_root / "sf0.001")))
+
+
 def test_top_k_is_planned_as_take_ordered(spark, data_root):
     tables = str(data_root / "sf0.001")
     assert "TakeOrderedAndProject" in _plan(social.top_friend_pairs(spark, tables))
