@@ -7,7 +7,10 @@ executor (HDFS, S3, a shared mount), so it is also where lineage is cut.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +44,23 @@ def build_session(app_name: str = "plexus", master: str | None = None, conf: dic
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that Python tasks can import it.
+
+    The jobs that run Python in tasks call this themselves; later calls in the
+    same application do nothing.
+    """
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    name = f"{package.name}.zip"
+    if name in context._python_includes:
+        return
+    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / name
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in package.rglob("*.py"):
+            out.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
