@@ -54,24 +54,6 @@ def negated_flags(toks: Column) -> Column:
     return F.transform(toks, flag)
 
 
-def doubled_score_sum(scores: Column, negated: Column) -> Column:
-    """Sum of twice each found score, a negated one weighing ``NEGATION_WEIGHT``.
-
-    Doubling keeps the sum integral for the -1/2 weight, which makes the label
-    test exact.
-    """
-    negated_factor = F.lit(2 * NEGATION_WEIGHT)
-    weighted = F.zip_with(
-        scores, negated,
-        lambda s, n: F.when(s.isNull(), F.lit(0)).when(n, negated_factor * s).otherwise(2 * s).cast("bigint"),
-    )
-    return F.aggregate(weighted, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-
-
-def found_count(scores: Column) -> Column:
-    return F.size(F.filter(scores, lambda s: s.isNotNull()))
-
-
 def polarity_from_sums(doubled_sum: Column, n_found: Column) -> Column:
     """Mean score of found tokens divided by 100; 0 when no token was found."""
     return F.when(n_found > 0, doubled_sum / (F.lit(200.0) * n_found)).otherwise(F.lit(0.0))

@@ -33,13 +33,14 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """``user_id, movie_id, rating, ts``: the latest valid rating of each pair.
 
-    The winner is picked by ``max_by`` over ``ts + rating / 10``: valid ratings
-    are at most 5.0, so the fraction never reaches the next ``ts`` and only
-    breaks ties of equal ``ts`` in favour of the larger rating. Both aggregates
+    The winner is picked by ``max_by`` over the decimal ``10 ts + rating``: valid
+    ratings are at most 5.0, so they never reach the next ``ts`` and only break
+    ties of equal ``ts`` in favour of the larger rating, exactly for times in
+    any unit. Both aggregates
     have fixed-width buffers, so Spark plans a hash aggregate with map-side
     combining (a maximum over a struct would force a sort-based aggregate).
     """
-    order = F.col("ts").cast("double") + F.col("rating") / F.lit(10.0)
+    order = F.col("ts").cast("decimal(19,0)") * 10 + F.col("rating").cast("decimal(10,9)")
     return (
         valid_ratings(ratings)
         .groupBy("user_id", "movie_id")

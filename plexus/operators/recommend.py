@@ -10,7 +10,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plexus.operators import skew
 
 PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "prediction"]
 
@@ -66,6 +65,7 @@ def als_predictions(
     max_iter: int = 20,
     reg: float = 0.01,
     seed: int = 24,
+    blocks: int = 10,
 ) -> DataFrame:
     """``user_id, movie_id, rating, prediction`` for test pairs the model can score.
 
@@ -74,11 +74,10 @@ def als_predictions(
     prediction. Ids beyond 32 bits are renumbered densely for the fit and
     mapped back (``dense_ids``). ALS checkpoints its factors
     every ten iterations when the session has a checkpoint folder, which keeps
-    lineage short and lets lost executors be recovered cheaply.
+    lineage short and lets lost executors be recovered cheaply. Users and movies
+    are each cut into ``blocks`` parts that are solved side by side; a task
+    prepares a buffer per part, so a larger number costs memory.
     """
-    # One factor block per task slot (at least MLlib's default of 10), so a
-    # large cluster solves all blocks at once instead of ten at a time.
-    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
         userCol="user_id", itemCol="movie_id", ratingCol="rating",
@@ -114,20 +113,14 @@ def als_predictions(
     return scored.where(finite).select(*PREDICTION_COLUMNS)
 
 
-# Most movies whose test rows bypass the shuffle join with the movie means.
-HOT_MOVIES = 10_000
-
-
 def mean_baseline_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict each test rating by its movie's mean training rating.
 
     Movie means are one row per movie, combined map-side; test pairs whose
-    movie has no training rating give no row. Movies with very many ratings
-    meet their test rows through a broadcast (``skew.split_join``).
+    movie has no training rating give no row.
     """
-    means = train.groupBy("movie_id").agg(F.avg("rating").alias("prediction"), F.count("*").alias("n"))
-    hot = skew.hot_keys(means, "movie_id", "n", HOT_MOVIES)
-    return skew.split_join(test, means.drop("n"), "movie_id", hot).select(*PREDICTION_COLUMNS)
+    means = train.groupBy("movie_id").agg(F.avg("rating").alias("prediction"))
+    return test.join(means, "movie_id").select(*PREDICTION_COLUMNS)
 
 
 def prediction_mse(predictions: DataFrame) -> DataFrame:

@@ -12,13 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plexus.operators import skew
 from plexus.operators.sketches import heavy_hitters
 
-# Most businesses whose reviews bypass shuffle joins with the directory.
-HOT_BUSINESSES = 10_000
-
-
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review id.
 
@@ -105,25 +100,18 @@ def businesses_in_area(businesses: DataFrame, area: str) -> DataFrame:
     return businesses.where(F.col("address").contains(area)).select("business_id").distinct()
 
 
-def popular_businesses(reviews: DataFrame) -> DataFrame | None:
-    """Businesses with at least ``skew.MIN_HOT_ROWS`` review lines (at most
-    ``HOT_BUSINESSES`` of them), or None; counted with map-side combining."""
-    counts = reviews.groupBy("business_id").agg(F.count("*").alias("n"))
-    return skew.hot_keys(counts, "business_id", "n", HOT_BUSINESSES)
-
-
 def user_avg_stars_in_area(reviews: DataFrame, businesses: DataFrame, area: str = "Palo Alto") -> DataFrame:
     """``user_id, avg_stars``: each reviewer's mean stars over businesses in ``area``.
 
     The area filter reaches the directory scan; the semi join keeps each review
-    once however often its business is listed (reviews of popular businesses
-    take a broadcast path), and repeated review lines are dropped after that
+    once however often its business is listed; Spark broadcasts the area's
+    businesses or splits the partitions of popular ones. Repeated review lines are dropped after that
     filter, when far fewer rows remain.
     """
     in_area = businesses_in_area(businesses, area)
     rows = reviews.select("review_id", "user_id", "business_id", "stars")
     return (
-        distinct_reviews(skew.split_join(rows, in_area, "business_id", popular_businesses(reviews), "left_semi"))
+        distinct_reviews(rows.join(in_area, "business_id", "left_semi"))
         .where(F.col("stars").isNotNull())
         .groupBy("user_id")
         .agg(F.avg("stars").alias("avg_stars"))
@@ -138,8 +126,27 @@ def area_business_reviewer_counts(reviews: DataFrame, businesses: DataFrame, are
     """
     in_area = businesses_in_area(businesses, area)
     rows = reviews.select("user_id", "business_id")
-    hot = popular_businesses(reviews)
-    return business_reviewer_counts(skew.split_join(rows, in_area, "business_id", hot, "left_semi"))
+    return business_reviewer_counts(rows.join(in_area, "business_id", "left_semi"))
+
+
+def area_reviewer_overlap(reviews: DataFrame, businesses: DataFrame, area_a: str, area_b: str) -> DataFrame:
+    """One row: ``area_a, area_b, n_reviewers_a, n_reviewers_b, n_both``.
+
+    A reviewer belongs to an area when any of their reviews is of a business in
+    it. One aggregate per reviewer notes both areas, so the reviews are read
+    and shuffled once.
+    """
+    where = F.col("address").contains
+    areas = businesses.where(where(area_a) | where(area_b)).groupBy("business_id").agg(
+        F.max(where(area_a)).alias("in_a"), F.max(where(area_b)).alias("in_b")
+    )
+    reviewers = reviews.select("user_id", "business_id").join(areas, "business_id").groupBy("user_id").agg(
+        F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b")
+    )
+    return reviewers.agg(
+        F.lit(area_a).alias("area_a"), F.lit(area_b).alias("area_b"), F.count_if("in_a").alias("n_reviewers_a"),
+        F.count_if("in_b").alias("n_reviewers_b"), F.count_if(F.col("in_a") & F.col("in_b")).alias("n_both"),
+    )
 
 
 def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -147,6 +154,6 @@ def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) ->
     known = businesses.select("business_id").distinct()
     rows = reviews.select("review_id", "business_id")
     return (
-        distinct_reviews(skew.split_join(rows, known, "business_id", popular_businesses(reviews), "left_anti"))
+        distinct_reviews(rows.join(known, "business_id", "left_anti"))
         .select("review_id", "business_id")
     )

@@ -5,11 +5,9 @@ lexicon score their value (times -0.5 right after a negator), and a sentence's
 polarity is the mean found score over 100, labelled positive or negative past
 +-0.35.
 
-The lexicon is applied in one of two ways. When it is small enough (checked
-by counting it), it becomes a literal map inside the expression, and scoring
-is a narrow, per-row step with no shuffle — the same plan serves a stateless
-stream. Beyond that size the tokens are exploded and joined to the lexicon,
-then regrouped per sentence, which costs one shuffle keyed by sentence.
+Tokens are exploded and joined to the lexicon, which Spark broadcasts or shuffles
+by its size. Rows stay partitioned by post between the removal of repeated posts
+and the sums per sentence, so a broadcast lexicon adds no shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from pyspark.sql import functions as F
 
 from plexus.functions import text as tx
 
-# Largest lexicon inlined as a literal map; a larger one is joined.
-MAX_INLINE_LEXICON = 50_000
-
 TRACKED_TAGS = ("#harborlights", "#nightmarket")
 TRACKED_LANGUAGES = ("en",)
 
@@ -60,85 +55,40 @@ def sentence_rows(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ).withColumn("sentence_no", F.col("sentence_no").cast("int"))
 
 
-def lexicon_map(lexicon: DataFrame, max_words: int | None = None) -> Column | None:
-    """The lexicon as a literal ``map<string,int>``, or None when it is too large.
+def score_sentences(rows: DataFrame, lexicon: DataFrame, threshold: float = tx.LABEL_THRESHOLD) -> DataFrame:
+    """Add ``polarity`` and ``label`` to sentence rows.
 
-    The size is counted first; only a lexicon within ``max_words`` (default
-    ``MAX_INLINE_LEXICON``) is fetched.
+    ``threshold`` is the polarity a sentence must pass to be labelled.
     """
-    limit = MAX_INLINE_LEXICON if max_words is None else max_words
-    if lexicon.count() > limit:
-        return None
-    rows = lexicon.select("word", "score").collect()
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    words = [r.word for r in rows]
-    scores = [int(r.score) for r in rows]
-    return F.map_from_arrays(F.lit(words), F.lit(scores).cast("array<int>"))
-
-
-def _scored_inline(rows: DataFrame, lex: Column, threshold: float = tx.LABEL_THRESHOLD) -> DataFrame:
-    toks = tx.tokens(F.col("sentence"))
-    scores = F.transform(toks, lambda t: F.try_element_at(lex, t))
-    with_parts = rows.withColumn("_scores", scores).withColumn("_neg", tx.negated_flags(toks))
-    s2 = tx.doubled_score_sum(F.col("_scores"), F.col("_neg"))
-    n = tx.found_count(F.col("_scores"))
-    return (
-        with_parts.withColumn("_s2", s2).withColumn("_n", n)
-        .withColumn("polarity", tx.polarity_from_sums(F.col("_s2"), F.col("_n")))
-        .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n"), threshold))
-        .drop("_scores", "_neg", "_s2", "_n")
-    )
-
-
-def _scored_joined(rows: DataFrame, lexicon: DataFrame, threshold: float = tx.LABEL_THRESHOLD) -> DataFrame:
-    key = ["post_id", "sentence_no"]
     toks = tx.tokens(F.col("sentence"))
-    exploded = rows.select(
-        *key,
-        F.posexplode(F.arrays_zip(toks.alias("word"), tx.negated_flags(toks).alias("negated"))).alias("pos", "tok"),
-    ).select(*key, "tok.word", "tok.negated")
-    hits = exploded.join(lexicon.select("word", "score"), "word")
-    weighted = (
-        F.when(F.col("negated"), F.lit(2 * tx.NEGATION_WEIGHT) * F.col("score"))
+    words = rows.select(
+        *rows.columns,
+        F.explode_outer(F.arrays_zip(toks.alias("word"), tx.negated_flags(toks).alias("negated"))).alias("_token"),
+    ).select(*rows.columns, F.col("_token.word").alias("word"), F.col("_token.negated").alias("_negated"))
+    doubled = (
+        F.when(F.col("_negated"), F.lit(2 * tx.NEGATION_WEIGHT) * F.col("score"))
         .otherwise(2 * F.col("score"))
         .cast("bigint")
     )
-    sums = hits.groupBy(*key).agg(F.sum(weighted).alias("_s2"), F.count("*").alias("_n"))
+    sums = words.join(lexicon.select("word", "score"), "word", "left").groupBy(*rows.columns).agg(
+        F.coalesce(F.sum(doubled), F.lit(0).cast("bigint")).alias("_s2"), F.count("score").alias("_n")
+    )
     return (
-        rows.join(sums, key, "left")
-        .withColumn("_s2", F.coalesce("_s2", F.lit(0).cast("bigint")))
-        .withColumn("_n", F.coalesce("_n", F.lit(0).cast("bigint")))
-        .withColumn("polarity", tx.polarity_from_sums(F.col("_s2"), F.col("_n")))
+        sums.withColumn("polarity", tx.polarity_from_sums(F.col("_s2"), F.col("_n")))
         .withColumn("label", tx.label_from_sums(F.col("_s2"), F.col("_n"), threshold))
         .drop("_s2", "_n")
     )
 
 
-def score_sentences(
-    rows: DataFrame, lexicon: DataFrame, lex: Column | None = None, threshold: float = tx.LABEL_THRESHOLD
-) -> DataFrame:
-    """Add ``polarity`` and ``label`` to sentence rows.
-
-    ``lex`` may be passed in (from ``lexicon_map``) to reuse one lookup map;
-    ``threshold`` is the polarity a sentence must pass to be labelled.
-    """
-    if lex is None:
-        lex = lexicon_map(lexicon)
-    if lex is not None:
-        return _scored_inline(rows, lex, threshold)
-    return _scored_joined(rows, lexicon, threshold)
-
-
 OUTPUT_COLUMNS = ["post_id", "sentence_no", "sentence", "polarity", "label"]
 
 
 def sentence_sentiment(
-    posts: DataFrame, lexicon: DataFrame, lex: Column | None = None, threshold: float = tx.LABEL_THRESHOLD
+    posts: DataFrame, lexicon: DataFrame, threshold: float = tx.LABEL_THRESHOLD
 ) -> DataFrame:
     """``post_id, sentence_no, sentence, polarity, label`` for every post with text."""
     once = distinct_posts(posts.where(F.col("text").isNotNull()))
-    return score_sentences(sentence_rows(once), lexicon, lex, threshold).select(*OUTPUT_COLUMNS)
+    return score_sentences(sentence_rows(once), lexicon, threshold).select(*OUTPUT_COLUMNS)
 
 
 def tracked_sentence_sentiment(
@@ -146,36 +96,10 @@ def tracked_sentence_sentiment(
     lexicon: DataFrame,
     tags: Sequence[str] = TRACKED_TAGS,
     languages: Sequence[str] | None = TRACKED_LANGUAGES,
-    lex: Column | None = None,
     threshold: float = tx.LABEL_THRESHOLD,
 ) -> DataFrame:
     """Sentence sentiment of tracked posts only (the filter runs before splitting)."""
-    return sentence_sentiment(track_posts(posts, tags, languages), lexicon, lex, threshold)
-
-
-def sentence_scores(text: Column, lex: Column, threshold: float = tx.LABEL_THRESHOLD) -> Column:
-    """``array<struct<polarity, label>>`` for the sentences of ``text``, computed
-    inside the row with the inline lexicon (no explode, no shuffle)."""
-    sents = F.transform(tx.sentences(text), lambda s: F.struct(tx.tokens(s).alias("toks")))
-    looked_up = F.transform(
-        sents,
-        lambda x: F.struct(
-            F.transform(x["toks"], lambda t: F.try_element_at(lex, t)).alias("scores"),
-            tx.negated_flags(x["toks"]).alias("neg"),
-        ),
-    )
-    sums = F.transform(
-        looked_up,
-        lambda x: F.struct(
-            tx.doubled_score_sum(x["scores"], x["neg"]).alias("s2"), tx.found_count(x["scores"]).alias("n")
-        ),
-    )
-    return F.transform(
-        sums,
-        lambda x: F.struct(
-            tx.polarity_from_sums(x["s2"], x["n"]).alias("polarity"), tx.label_from_sums(x["s2"], x["n"], threshold).alias("label")
-        ),
-    )
+    return sentence_sentiment(track_posts(posts, tags, languages), lexicon, threshold)
 
 
 def sentiment_label_counts(sentences: DataFrame) -> DataFrame:
@@ -189,18 +113,8 @@ def tracked_label_counts(
     tags: Sequence[str] = TRACKED_TAGS,
     languages: Sequence[str] | None = TRACKED_LANGUAGES,
 ) -> DataFrame:
-    """``label, n_sentences`` for the sentences of tracked posts.
-
-    With an inline lexicon each post is scored where it is read and only
-    ``post_id`` and its short list of labels cross the network to drop
-    re-delivered copies; the text itself is never shuffled.
-    """
-    tracked = track_posts(posts, tags, languages)
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        return sentiment_label_counts(sentence_sentiment(tracked, lexicon))
-    per_post = tracked.select("post_id", sentence_scores(F.col("text"), lex)["label"].alias("labels"))
-    return sentiment_label_counts(distinct_posts(per_post).select(F.explode("labels").alias("label")))
+    """``label, n_sentences`` for the sentences of tracked posts."""
+    return sentiment_label_counts(tracked_sentence_sentiment(posts, lexicon, tags, languages))
 
 
 def sentiment_by_hashtag(
@@ -211,27 +125,13 @@ def sentiment_by_hashtag(
 ) -> DataFrame:
     """``hashtag, label, n_sentences, avg_polarity``: each sentence counts under
     every tracked tag of its post (each tag once per post).
-
-    With an inline lexicon, posts are scored where they are read and only
-    their ids, tags and sentence scores are shuffled to drop copies.
     """
     wanted = [t.lower() for t in tags]
     tracked = track_posts(posts, tags, languages)
     post_tags = F.array_distinct(F.filter(tx.hashtags(F.col("text")), lambda h: h.isin(*wanted)))
-    lex = lexicon_map(lexicon)
-    if lex is not None:
-        per_post = distinct_posts(
-            tracked.select("post_id", post_tags.alias("tags"), sentence_scores(F.col("text"), lex).alias("scores"))
-        )
-        rows = (
-            per_post.select(F.explode("tags").alias("hashtag"), "scores")
-            .select("hashtag", F.explode("scores").alias("s"))
-            .select("hashtag", "s.label", "s.polarity")
-        )
-    else:
-        once = distinct_posts(tracked).withColumn("tags", post_tags)
-        scored = score_sentences(sentence_rows(once, keep=["tags"]), lexicon)
-        rows = scored.select(F.explode("tags").alias("hashtag"), "label", "polarity")
+    once = distinct_posts(tracked).withColumn("tags", post_tags)
+    scored = score_sentences(sentence_rows(once, keep=["tags"]), lexicon)
+    rows = scored.select(F.explode("tags").alias("hashtag"), "label", "polarity")
     return rows.groupBy("hashtag", "label").agg(
         F.count("*").alias("n_sentences"), F.avg("polarity").alias("avg_polarity")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from plexus.operators import reviews as rv
 from plexus.session import work_dir
 from plexus.sources import read_businesses, read_reviews, read_table, write_csv, write_table
+from plexus.sources.text_formats import CSV_TEXT_OPTIONS
 
 DEFAULT_AREA = "Palo Alto"
 
@@ -91,6 +92,28 @@ TOP_BUSINESSES_SCHEMA = T.StructType([
 ])
 
 
+def area_reviewer_overlap(
+    spark: SparkSession, tables_dir: str, area_a: str = "Palo Alto", area_b: str = "Brackenford"
+) -> DataFrame:
+    """Reviewers of two areas and those who review businesses in both, to compare local audiences."""
+    reviews, businesses = read_table(spark, tables_dir, "business_reviews"), read_table(spark, tables_dir, "businesses")
+    return rv.area_reviewer_overlap(reviews, businesses, area_a, area_b)
+
+
+AREA_REVIEWER_OVERLAP_SQL = """
+WITH areas AS (
+    SELECT DISTINCT business_id, contains(address, 'Palo Alto') AS in_a, contains(address, 'Brackenford') AS in_b
+    FROM businesses WHERE address IS NOT NULL
+), reviewers AS (
+    SELECT user_id, bool_or(in_a) AS a, bool_or(in_b) AS b
+    FROM business_reviews JOIN areas USING (business_id) GROUP BY user_id
+)
+SELECT 'Palo Alto' AS area_a, 'Brackenford' AS area_b, count(*) FILTER (a) AS n_reviewers_a,
+       count(*) FILTER (b) AS n_reviewers_b, count(*) FILTER (a AND b) AS n_both
+FROM reviewers
+"""
+
+
 def top_businesses_report(
     spark: SparkSession, reviews_path: str, businesses_path: str, out_dir: str, k: int = 10
 ) -> DataFrame:
@@ -99,7 +122,7 @@ def top_businesses_report(
     businesses = read_businesses(spark, businesses_path)
     top = rv.top_businesses(reviews, businesses, k)
     write_csv(top, out_dir, mode="errorifexists", single_file=True, order_by=[F.desc("n_reviewers"), "business_id"])
-    return spark.read.csv(out_dir, schema=TOP_BUSINESSES_SCHEMA)
+    return spark.read.options(**CSV_TEXT_OPTIONS).csv(out_dir, schema=TOP_BUSINESSES_SCHEMA)
 
 
 def load_businesses(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def member_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_friend_triangle_count(
-    spark: SparkSession, tables_dir: str, keep_fraction: float | None = None, seed: int = 0
+    spark: SparkSession, tables_dir: str, keep_fraction: float = graph.KEEP_FRACTION, seed: int = 0
 ) -> DataFrame:
     """Sampled-edge estimate of the triangle count."""
     edges = graph.friendships(_friend_lists(spark, tables_dir))
@@ -92,7 +92,8 @@ def mutual_friend_counts_report(spark: SparkSession, tables_dir: str, out_dir: s
     counts = graph.mutual_friend_counts(_friend_lists(spark, tables_dir))
     ordered = counts.orderBy(F.desc("n_mutual"), "user_a", "user_b")
     write_csv(ordered, out_dir, mode="overwrite")
-    return spark.read.csv(out_dir, schema=MUTUAL_COUNTS_SCHEMA)
+    # A folder's files are read in no certain order.
+    return spark.read.csv(out_dir, schema=MUTUAL_COUNTS_SCHEMA).orderBy(F.desc("n_mutual"), "user_a", "user_b")
 
 
 def mutual_friends_for_pairs_report(

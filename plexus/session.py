@@ -84,19 +84,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/plexus-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write left its ``_SUCCESS`` marker in ``path``."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_parquet_once(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already completed it.
 
-    Streaming micro-batches are replayed after a failure with the same input;
-    a batch whose output is complete is skipped rather than rewritten, and an
-    attempt that died before committing left nothing visible behind. Nothing
-    is deleted.
+    Streaming micro-batches are replayed after a failure with the same input. An
+    attempt writes to a hidden folder of its own beside ``path`` and takes its
+    name when it is complete, so readers see all of a batch or nothing, and
+    what a dead attempt left is never read. Nothing is deleted.
     """
-    if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    if not files.rename(spark._jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"could not rename {attempt} to {path}")

@@ -25,22 +25,27 @@ from plexus.session import write_parquet_once
 from plexus.sources import schemas
 
 
+def posts_of_records(records: DataFrame) -> DataFrame:
+    """``post_id, ts, value`` of topic records.
+
+    Producers need not set a key, so partition and offset name a post: they are
+    unique in a topic and the same whenever a record is read again.
+    """
+    return records.select(
+        F.concat_ws("-", "partition", "offset").alias("post_id"), F.col("timestamp").alias("ts"), "value"
+    )
+
+
 def read_post_stream(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
                      max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Subscribe to post messages: ``post_id, lang, ts, value`` (value is bytes).
 
-    With ``fmt="kafka"`` the Kafka ``key`` is taken as the post id and the
-    record timestamp as ``ts``; ``lang`` is then null.
+    Topic records (``fmt="kafka"``) become posts by ``posts_of_records``, without
+    a ``lang`` column.
     """
     reader = spark.readStream.format(fmt).options(**options)
     if fmt == "kafka":
-        raw = reader.load()
-        return raw.select(
-            F.col("key").cast("string").alias("post_id"),
-            F.lit(None).cast("string").alias("lang"),
-            F.col("timestamp").alias("ts"),
-            "value",
-        )
+        return posts_of_records(reader.load())
     reader = reader.schema(schemas.POST_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -55,10 +60,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _dedupe(df: DataFrame, watermark: str | None) -> DataFrame:
+def _dedupe(df: DataFrame, watermark: str | None, key: Sequence[str] = ("post_id",)) -> DataFrame:
     if watermark:
-        return df.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["post_id"])
-    return df.dropDuplicates(["post_id"])
+        return df.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(key))
+    return df.dropDuplicates(list(key))
 
 
 def ingest_posts(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
@@ -69,10 +74,13 @@ def ingest_posts(messages: DataFrame, table_path: str, quarantine_path: str, che
     ``table_path`` once per ``post_id``; payloads that are not valid UTF-8 go
     to ``quarantine_path``. Both go through one ``foreachBatch`` writer that
     names its folders by batch id and skips a replayed batch whose output is
-    already complete. Without ``dedupe_watermark`` every seen post id stays in the
+    already complete. A broken copy of a post doesn't stand in the way of a good
+    one. Messages without ``lang`` get a null one. Without ``dedupe_watermark`` every seen post id stays in the
     de-duplication state; with it, state older than the watermark is dropped.
     """
-    decoded = _dedupe(decode_messages(messages), dedupe_watermark)
+    if "lang" not in messages.columns:
+        messages = messages.withColumn("lang", F.lit(None).cast("string"))
+    decoded = _dedupe(decode_messages(messages), dedupe_watermark, ("post_id", "bad_payload"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -99,14 +107,16 @@ def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str | N
     Filtering, splitting and scoring are the batch job's own transforms, run
     on each micro-batch of newly seen posts; rows are appended under
     ``sink_path/batch=<id>``, or printed to the console when ``sink_path`` is
-    None (for watching a feed; nothing is kept).
+    None (for watching a feed; nothing is kept). Messages without a ``lang``
+    column are not filtered by language.
     """
+    if "lang" not in messages.columns:
+        messages, languages = messages.withColumn("lang", F.lit(None).cast("string")), None
     posts = decode_messages(messages).where(~F.col("bad_payload")).select("post_id", "lang", "text", "ts")
     tracked = _dedupe(st.track_posts(posts, tags, languages), dedupe_watermark)
-    lex = st.lexicon_map(lexicon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = st.sentence_sentiment(batch, lexicon, lex)
+        scored = st.sentence_sentiment(batch, lexicon)
         if sink_path is None:
             scored.show(truncate=False)
         else:

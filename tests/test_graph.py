@@ -120,14 +120,13 @@ def test_random_graphs_match_brute_force(spark):
 
 
 def test_popular_members_take_the_broadcast_path(spark, monkeypatch):
-    # A hub befriended by everyone, so every member above the floor is "hot".
+    # A hub befriended by everyone, so the top seven are "hot".
     rng = random.Random(5)
     lines = [(0, list(range(1, 60)))] + [(u, [0] + [rng.randrange(1, 60) for _ in range(6)]) for u in range(1, 60)]
     lines += [(v, [u]) for u, fs in lines[1:] for v in fs if v != 0]
     adj = spark.createDataFrame(lines, "user_id bigint, friends array<bigint>")
     want = _brute_force(lines)
     plain = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends(adj).collect()}
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(graph, "HOT_MEMBERS", 7)
     hot = graph.popular_members(graph.friendships(adj))
     assert hot is not None and 0 in {r.user_id for r in hot.collect()}
@@ -150,7 +149,6 @@ def test_split_join_matches_plain_join(spark):
 def test_approx_triangles_exact_when_keeping_all(spark, hand_adj):
     edges = graph.friendships(hand_adj)
     assert graph.approx_triangle_count(edges, keep_fraction=1.0).first().n_triangles_est == 3.0
-    assert graph.approx_triangle_count(edges).first().n_triangles_est == 3.0
 
 
 def test_approx_triangles_close_on_random_graph(spark):

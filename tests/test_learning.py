@@ -116,18 +116,15 @@ def test_refinement_reaches_local_optimum_when_fit_stops_early(spark, data_root)
     _assert_local_optimum(points, labels)
 
 
-def test_baseline_with_a_popular_movie_takes_broadcast_path(spark, monkeypatch):
-    from plexus.operators import skew
-
+def test_baseline_with_a_popular_movie(spark):
     rows = [(u, 1, float(1 + u % 5), "train" if u % 3 else "test") for u in range(60)]
     rows += [(u, 2 + u % 4, 3.0, "train" if u % 2 else "test") for u in range(20)]
     split = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, split string")
     train, test = rc.train_test(split)
     plain = sorted(map(tuple, rc.mean_baseline_predictions(train, test).collect()))
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    split_path = sorted(map(tuple, rc.mean_baseline_predictions(train, test).collect()))
     trained = {r[1] for r in rows if r[3] == "train"}
-    assert plain == split_path
+    mean = sum(r[2] for r in rows if r[1] == 1 and r[3] == "train") / sum(r[1] == 1 and r[3] == "train" for r in rows)
+    assert all(p[3] == pytest.approx(mean) for p in plain if p[1] == 1)
     assert len(plain) == sum(1 for r in rows if r[3] == "test" and r[1] in trained)
 
 

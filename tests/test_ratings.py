@@ -100,3 +100,12 @@ def test_movie_ratings_report_sections(spark, data_root, tmp_path):
     counts = {x.section: x["count"] for x in out.groupBy("section").count().collect()}
     assert counts["lowest"] == 10
     assert counts["movie_avg"] == films.movie_avg_ratings(spark, tables).count()
+
+
+@pytest.mark.parametrize("unit", [1, 10**6, 10**9])
+def test_current_rating_is_exact_in_any_unit_of_time(spark, unit):
+    now = 1_700_000_000 * unit
+    events = [(1, 1, 3.0, now), (1, 1, 3.5, now), (2, 1, 5.0, now), (2, 1, 0.5, now + 1)]
+    for rows in (events, events[::-1]):
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").coalesce(1)
+        assert {(r.user_id, r.rating, r.ts) for r in rt.current_ratings(df).collect()} == {(1, 3.5, now), (2, 0.5, now + 1)}

@@ -121,13 +121,14 @@ def test_approx_top_businesses_within_error(spark, data_root):
         assert abs(e - exact[b]) <= 0.01 * total
 
 
-def test_popular_business_path_gives_same_results(tables, monkeypatch):
-    from plexus.operators import skew
-
-    r, d = tables
-    plain_area = sorted(map(tuple, rv.user_avg_stars_in_area(r, d).collect()))
-    plain_unknown = sorted(map(tuple, rv.reviews_of_unknown_businesses(r, d).collect()))
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
-    assert {x.business_id for x in rv.popular_businesses(r).collect()} == {"b1", "b9"}
-    assert sorted(map(tuple, rv.user_avg_stars_in_area(r, d).collect())) == plain_area
-    assert sorted(map(tuple, rv.reviews_of_unknown_businesses(r, d).collect())) == plain_unknown
+def test_reviewers_of_two_areas(spark):
+    reviews = spark.createDataFrame(
+        [("1", "u", "a"), ("1", "u", "a"), ("2", "u", "b"), ("3", "v", "b"), ("4", "w", "both"), ("5", "x", "none"), ("6", "y", "?")],
+        "review_id string, user_id string, business_id string",
+    )
+    businesses = spark.createDataFrame(
+        [("a", "1 StNorth, CA"), ("b", "2 StSouth, CA"), ("both", "3 South StNorth, CA"), ("none", None), ("a", "1 StNorth, CA")],
+        "business_id string, address string",
+    )
+    assert tuple(rv.area_reviewer_overlap(reviews, businesses, "North", "South").first()) == ("North", "South", 2, 3, 2)
+    assert tuple(rv.area_reviewer_overlap(reviews, businesses, "East", "West").first()) == ("East", "West", 0, 0, 0)

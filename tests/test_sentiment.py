@@ -39,13 +39,10 @@ def test_functions_split_and_tokenise(spark):
     assert row.h == ["#tag", "#tag_2", "#tagé"]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_tracked_sentences(frames, inline):
+def test_tracked_sentences(frames):
     p, lex = frames
-    m = st.lexicon_map(lex) if inline else None
     scored = st.track_posts(p, ["#alpha", "#beta"], ["en"])
-    rows = st.score_sentences(st.sentence_rows(st.distinct_posts(scored)), lex, m) if inline else \
-        st._scored_joined(st.sentence_rows(st.distinct_posts(scored)), lex)
+    rows = st.score_sentences(st.sentence_rows(st.distinct_posts(scored)), lex)
     got = {(r.post_id, r.sentence_no): (round(r.polarity, 9), r.label) for r in rows.collect()}
     assert got == {
         ("1", 0): (0.7, "positive"), ("1", 1): (-0.7, "negative"),
@@ -72,25 +69,15 @@ def test_hashtag_counts(frames):
     assert got == {("#alpha", "positive"): 1, ("#alpha", "negative"): 1, ("#alpha", "neutral"): 2, ("#beta", "neutral"): 2}
 
 
-def test_label_counts_both_paths(frames, monkeypatch):
+def test_unused_words_change_nothing(frames, spark):
     p, lex = frames
     tags = ["#alpha", "#beta"]
-    inline = {(r.label, r.n_sentences) for r in st.tracked_label_counts(p, lex, tags).collect()}
-    assert inline == {("positive", 1), ("negative", 1), ("neutral", 4)}
-    monkeypatch.setattr(st, "MAX_INLINE_LEXICON", 2)
-    joined = {(r.label, r.n_sentences) for r in st.tracked_label_counts(p, lex, tags).collect()}
-    by_tag = {(r.hashtag, r.label): r.n_sentences for r in st.sentiment_by_hashtag(p, lex, tags).collect()}
-    assert joined == inline
-    assert by_tag == {("#alpha", "positive"): 1, ("#alpha", "negative"): 1, ("#alpha", "neutral"): 2, ("#beta", "neutral"): 2}
-
-
-def test_large_lexicon_takes_join_path(frames, monkeypatch):
-    p, lex = frames
-    monkeypatch.setattr(st, "MAX_INLINE_LEXICON", 2)
-    assert st.lexicon_map(lex, max_words=2) is None
-    joined = {(r.post_id, r.sentence_no): r.label for r in st.sentence_sentiment(p, lex).collect()}
-    inline = {(r.post_id, r.sentence_no): r.label for r in st.sentence_sentiment(p, lex, st.lexicon_map(lex)).collect()}
-    assert joined == inline
+    more = lex.unionByName(spark.range(40_000).selectExpr("concat('unused', id) AS word", "1 AS score"))
+    for words in (lex, more):
+        counts = {(r.label, r.n_sentences) for r in st.tracked_label_counts(p, words, tags).collect()}
+        assert counts == {("positive", 1), ("negative", 1), ("neutral", 4)}
+    rows = [sorted(map(tuple, st.sentence_sentiment(p, words).collect())) for words in (lex, more)]
+    assert rows[0] == rows[1]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -12,6 +12,7 @@ from plexus.operators import ratings as rt
 from plexus.operators import sentiment as st
 from plexus.sources import schemas
 from plexus.streaming import posts as ps
+from plexus.session import write_parquet_once
 from plexus.streaming import ratings as rs
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
@@ -140,3 +141,33 @@ def test_sentiment_stream_to_console(spark, tmp_path, capfd):
     _messages(spark, POSTS_A).write.mode("append").parquet(source)
     _run(ps.sentiment_stream(ps.read_post_stream(spark, path=source), lexicon, None, ck, tags=["#alpha"]))
     assert "Good day." in capfd.readouterr().out
+
+
+def test_a_broken_copy_does_not_hide_a_good_one(spark, tmp_path):
+    source, table, quarantine, ck = (str(tmp_path / n) for n in ("src", "posts", "bad", "ck"))
+    # Made up for the test: the first copy of message "1" is not valid UTF-8.
+    _messages(spark, [], bad=[("1", b"\xff\xfe broken")]).write.parquet(source)
+    _messages(spark, POSTS_A[:1]).write.mode("append").parquet(source)
+    _run(ps.ingest_posts(ps.read_post_stream(spark, path=source, max_files_per_trigger=1), table, quarantine, ck))
+    assert [r.post_id for r in spark.read.parquet(table).collect()] == ["1"]
+    assert [r.post_id for r in spark.read.parquet(quarantine).collect()] == ["1"]
+
+
+def test_replayed_batches_replace_nothing_and_repeat_nothing(spark, tmp_path):
+    target = f"{tmp_path}/out/batch=0"
+    write_parquet_once(spark.range(10), target)
+    (tmp_path / "out" / "batch=0" / "_SUCCESS").unlink()  # as if the write had died just before its marker
+    write_parquet_once(spark.range(10), target)
+    # An attempt that died half-way is never read.
+    spark.range(5).write.parquet(f"{tmp_path}/out/_attempts/batch=1-dead")
+    write_parquet_once(spark.range(3), f"{tmp_path}/out/batch=1")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 13
+
+
+def test_topic_records_without_keys_become_posts(spark):
+    records = spark.createDataFrame(
+        [(None, b"a", 0, 7, T0), (None, b"a", 1, 7, T0)], "key binary, value binary, partition int, offset long, timestamp timestamp"
+    )
+    posts = ps.posts_of_records(records)
+    assert posts.columns == ["post_id", "ts", "value"]
+    assert {r.post_id for r in posts.collect()} == {"0-7", "1-7"}
