@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from plexus.session import ship_package
 
-GROUPS = 24
-WINDOW_TOKENS = 24_000_000  # 96 MB of token ids
+GROUPS = (24, 256)  # few groups suit many small pieces, many groups suit many large ones
+WINDOW_TOKENS = 12_000_000  # 48 MB of token ids
 MAX_WORDS = 600_000  # remembered words; all are dropped beyond this
 MAX_WORD_CHARS = 64
 OUTPUT_ROWS = 4096
+TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 8192
 
 
 def configurations(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -68,8 +70,13 @@ def configurations(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> Iter
         yield counts, times
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int, groups: int = GROUPS) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence number and an offset in it for each length of 1 to ``capacity``."""
+def pack_lengths(lengths: np.ndarray, capacity: int, groups: tuple[int, ...] = GROUPS) -> tuple[np.ndarray, np.ndarray]:
+    """A sequence number and an offset in it for each length of 1 to ``capacity``, by the best number of groups."""
+    return min((pack_in_groups(lengths, capacity, n) for n in groups), key=lambda packed: packed[0].max(initial=-1))
+
+
+def pack_in_groups(lengths: np.ndarray, capacity: int, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Linear grouping of the large lengths into so many groups, then best fit of the small ones."""
     n = len(lengths)
     order = np.argsort(-lengths, kind="stable")
     large = order[: int((lengths > capacity // 8).sum())]
@@ -118,17 +125,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
         new = [w for w in set(chain.from_iterable(words)) if w not in self.known]
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        ids = {w: tuple(e.ids) for w, e in zip(new, found)}
-        self.known |= ids
-        out = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        # The library's results are large, so only some words are encoded at once.
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            part = new[i : i + WORDS_AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
         for w in (w for w in new if len(w) > MAX_WORD_CHARS):
             del self.known[w]
         return out
@@ -195,13 +204,15 @@ def pack_documents(
         id_type = None
         for batch in batches:
             id_type = batch.column("id").type
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for key, tokens in zip(batch.column("id").to_pylist(), encoder.encode_all(texts)):
-                tokens = np.append(tokens, np.uint32(end_id))
-                for piece, start in enumerate(range(0, len(tokens), capacity)):
-                    ids.append(key)
-                    pieces.append((piece, start, tokens[start : start + capacity]))
-                held += len(tokens)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                for key, tokens in zip(part.column("id").to_pylist(), encoder.encode_all(texts)):
+                    tokens = np.append(tokens, np.uint32(end_id))
+                    for piece, start in enumerate(range(0, len(tokens), capacity)):
+                        ids.append(key)
+                        pieces.append((piece, start, tokens[start : start + capacity]))
+                    held += len(tokens)
                 if held >= WINDOW_TOKENS:
                     yield from window()
         if pieces:
