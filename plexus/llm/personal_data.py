@@ -36,6 +36,7 @@ ADDRESS = re.compile(r"[0-9]++((?:\.[0-9]++){3})?+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBERED = re.compile(r"[0-9]\S*+")
+TEXTS_AT_ONCE = 512
 EDGES = "\"'.,;:()[]<>=!?"
 
 
@@ -149,7 +150,7 @@ def find_personal_data(
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             fixed, seen = [], []
             for text in batch.column("text").to_pylist():
                 text = text or ""
