@@ -1,7 +1,7 @@
 """Run one job on a folder of tables from the command line.
 
     python -m plexus social.top_friend_pairs /data/tables --show 10
-    spark-submit plexus/__main__.py films.genre_avg_ratings /data/tables --out /data/out/genres
+    spark-submit --py-files plexus.zip plexus/__main__.py films.genre_avg_ratings /data/tables --out /data/out/genres
 
 The job is ``<module>.<function>`` from ``plexus.plans`` (social, business,
 films, learning, posts), called as ``function(spark, tables_dir)``. Its result

@@ -100,7 +100,8 @@ def cluster_items(
     ``id_as_feature`` the id is kept as the first coordinate. MLlib runs until
     its centres stop moving (tolerance 0) or ``max_iter``. One pass then checks
     that each centre is the mean of its points; if so the model's own
-    assignment is final, otherwise Lloyd steps continue until no point moves.
+    assignment is final, otherwise Lloyd steps continue until no point moves;
+    more than ``max_refine`` of them raise an error.
     """
     points = _points(vectors, id_as_feature).withColumn("vec", array_to_vector("point")).persist()
     try:
@@ -119,6 +120,8 @@ def cluster_items(
             if previous is not None and moved == 0:
                 break
             previous, centres = centres, means
+        else:
+            raise RuntimeError(f"clusters still change after {max_refine} steps beyond the fit")
         return points.select("movie_id", _nearest(F.col("point"), centres).cast("int").alias("cluster"))
     finally:
         points.unpersist()

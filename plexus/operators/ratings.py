@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plexus.session import write_parquet_once
+
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 NO_GENRES = "(no genres listed)"
@@ -36,8 +37,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     The winner is picked by ``max_by`` over the decimal ``10 ts + rating``: valid
     ratings are at most 5.0, so they never reach the next ``ts`` and only break
     ties of equal ``ts`` in favour of the larger rating, exactly for times in
-    any unit. Both aggregates
-    have fixed-width buffers, so Spark plans a hash aggregate with map-side
+    any unit. Both aggregates have fixed-width buffers, so Spark plans a hash aggregate with map-side
     combining (a maximum over a struct would force a sort-based aggregate).
     """
     order = F.col("ts").cast("decimal(19,0)") * 10 + F.col("rating").cast("decimal(10,9)")
@@ -91,22 +91,25 @@ def tagged_movies(tags: DataFrame, tag: str) -> DataFrame:
     return tags.where(F.col("tag") == F.lit(tag)).select("movie_id").distinct()
 
 
-def avg_rating_by_tag(current: DataFrame, tags: DataFrame, tag: str = "action", per_tagging: bool = False) -> DataFrame:
+def avg_rating_by_tag(ratings: DataFrame, tags: DataFrame, tag: str = "action", per_tagging: bool = False) -> DataFrame:
     """``movie_id, avg_rating, tag``: mean over all current ratings of tagged movies.
 
+    ``ratings`` are rating events or current ratings. Only those of tagged movies
+    are reduced to current ones, so the others are never shuffled.
+
     With ``per_tagging`` one row per distinct tagging event instead
     (``avg_rating_by_tag_per_tagging``).
     """
     if per_tagging:
-        return avg_rating_by_tag_per_tagging(current, tags, tag)
-    wanted = current.join(tagged_movies(tags, tag), "movie_id", "left_semi")
+        return avg_rating_by_tag_per_tagging(ratings, tags, tag)
+    wanted = current_ratings(ratings.join(tagged_movies(tags, tag), "movie_id", "left_semi"))
     return movie_avg_ratings(wanted).select("movie_id", "avg_rating", F.lit(tag).alias("tag"))
 
 
-def avg_rating_by_tag_per_tagging(current: DataFrame, tags: DataFrame, tag: str = "action") -> DataFrame:
+def avg_rating_by_tag_per_tagging(ratings: DataFrame, tags: DataFrame, tag: str = "action") -> DataFrame:
     """``user_id, movie_id, ts, avg_rating, tag``: one row per distinct tagging event."""
     events = tags.where(F.col("tag") == F.lit(tag)).select("user_id", "movie_id", "ts").distinct()
-    wanted = current.join(events.select("movie_id").distinct(), "movie_id", "left_semi")
+    wanted = current_ratings(ratings.join(events.select("movie_id").distinct(), "movie_id", "left_semi"))
     means = movie_avg_ratings(wanted).select("movie_id", "avg_rating")
     return events.join(means, "movie_id").select(
         "user_id", "movie_id", "ts", "avg_rating", F.lit(tag).alias("tag")
@@ -114,12 +117,12 @@ def avg_rating_by_tag_per_tagging(current: DataFrame, tags: DataFrame, tag: str
 
 
 def avg_rating_by_tag_and_genre(
-    current: DataFrame, tags: DataFrame, films: DataFrame, tag: str = "action", genre: str = "Thriller"
+    ratings: DataFrame, tags: DataFrame, films: DataFrame, tag: str = "action", genre: str = "Thriller"
 ) -> DataFrame:
     """``movie_id, avg_rating, tag, genres`` for tagged movies whose genres contain ``genre``."""
     in_genre = films.where(F.col("genres").contains(genre)).select("movie_id", "genres")
     chosen = tagged_movies(tags, tag).join(in_genre, "movie_id")
-    wanted = current.join(chosen.select("movie_id"), "movie_id", "left_semi")
+    wanted = current_ratings(ratings.join(chosen.select("movie_id"), "movie_id", "left_semi"))
     means = movie_avg_ratings(wanted).select("movie_id", "avg_rating")
     return means.join(chosen, "movie_id").select("movie_id", "avg_rating", F.lit(tag).alias("tag"), "genres")
 
@@ -167,44 +170,26 @@ def split_ratings(current: DataFrame, weights: tuple[int, int] = (6, 4), seed: i
 def merge_rating_events(events: DataFrame, table_root: str) -> DataFrame:
     """Upsert rating events into the current-ratings table stored at ``table_root``.
 
-    The table keeps one row per (user, movie): the latest valid rating. Each
-    merge reduces the latest committed version together with the batch's
-    valid events, writes the result to a new, uniquely named folder, and then
-    appends that folder to ``table_root/_commits``; readers take the highest
-    committed version, so a merge that dies before its commit is invisible and
-    nothing is ever overwritten. The reduction is associative, commutative and
-    idempotent: the table after all batches is the same for any batching or
-    order, and re-running a batch changes nothing. Every merge rewrites the
-    table once.
+    Only the batch is reduced and written, as a new folder that appears whole or
+    not at all; ``read_current_ratings`` reduces all folders. The reduction is
+    associative, commutative and idempotent: the table is the same for any
+    batching or order, merges may run side by side, and running a batch again
+    changes nothing. ``compact_ratings`` keeps the number of folders low.
     """
-    spark = events.sparkSession
-    latest = latest_ratings_version(spark, table_root)
-    batch = events.select("user_id", "movie_id", "rating", "ts")
-    if latest is not None:
-        batch = spark.read.parquet(f"{table_root}/{latest[1]}").unionByName(batch)
-    version = 0 if latest is None else latest[0] + 1
-    folder = f"version={version:06d}-{uuid.uuid4().hex[:12]}"
-    current_ratings(batch).write.mode("errorifexists").parquet(f"{table_root}/{folder}")
-    commit = spark.createDataFrame([(version, folder)], "version int, folder string")
-    commit.write.mode("append").parquet(f"{table_root}/_commits")
-    return spark.read.parquet(f"{table_root}/{folder}")
-
-
-def latest_ratings_version(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
-    """(version, folder) of the highest committed version, or None before the first merge."""
-    try:
-        commits = spark.read.parquet(f"{table_root}/_commits")
-    except AnalysisException as err:  # the first merge finds no commit log yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    row = commits.orderBy(F.desc("version")).select("version", "folder").first()
-    return None if row is None else (int(row.version), row.folder)
+    batch = current_ratings(events.select("user_id", "movie_id", "rating", "ts"))
+    write_parquet_once(batch, f"{table_root}/merge={uuid.uuid4().hex}")
+    return read_current_ratings(events.sparkSession, table_root)
 
 
 def read_current_ratings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed current-ratings table."""
-    latest = latest_ratings_version(spark, table_root)
-    if latest is None:
-        raise FileNotFoundError(f"no committed ratings table at {table_root}")
-    return spark.read.parquet(f"{table_root}/{latest[1]}")
+    """``user_id, movie_id, rating, ts``: the latest valid rating of each pair over all merges."""
+    return current_ratings(spark.read.parquet(table_root).select("user_id", "movie_id", "rating", "ts"))
+
+
+def compact_ratings(spark: SparkSession, table_root: str, new_root: str) -> DataFrame:
+    """Write the table at ``table_root`` as one merge into ``new_root``, which later merges then use.
+
+    The old folder stays, so that its readers can finish. Merges that reach it
+    afterwards can be brought over by compacting again: nothing counts twice.
+    """
+    return merge_rating_events(read_current_ratings(spark, table_root), new_root)

@@ -6,6 +6,8 @@ produced by ``plexus.operators.ratings.split_ratings``.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +48,10 @@ def dense_ids(ids: DataFrame, col: str) -> DataFrame:
     ).persist()
     try:
         counts = sorted((r["_part"], r["count"]) for r in distinct.groupBy("_part").count().collect())
-        offsets, total = [], 0
-        for part, n in counts:
-            offsets += [F.lit(part), F.lit(total)]
-            total += n
-        offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
+        starts = accumulate((n for _, n in counts), initial=0)
+        offsets = ids.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(counts, starts)], "_part int, _start bigint")
         local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-        numbered = distinct.select(col, (offset + local).alias(f"{col}_idx"))
+        numbered = distinct.join(F.broadcast(offsets), "_part").select(col, (F.col("_start") + local).alias(f"{col}_idx"))
         return numbered.checkpoint(eager=True) if ids.sparkSession.sparkContext.getCheckpointDir() else numbered.cache()
     finally:
         distinct.unpersist()

@@ -144,7 +144,7 @@ def load_business_reviews(spark: SparkSession, raw_path: str, out_dir: str, quar
         .when(F.col("stars").isNull(), F.lit("stars not a number"))
         .when((F.col("stars") < 1.0) | (F.col("stars") > 5.0), F.lit("stars out of range"))
     )
-    checked = raw.withColumn("reason", reason)
+    checked = raw.withColumn("reason", reason).checkpoint()  # both outputs come from one read
     write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="errorifexists")
     valid = checked.where(F.col("reason").isNull()).select("review_id", "user_id", "business_id", "stars")
     write_table(valid, out_dir, mode="errorifexists")

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from plexus.operators import ratings as rt
 from plexus.session import work_dir
-from plexus.sources import read_movies, read_ratings, read_table, read_tags, write_table
+from plexus.sources import parse_tag_lines, read_movies, read_ratings, read_table, read_tags, write_table
 
 DEFAULT_TAG = "action"
 DEFAULT_GENRE = "Thriller"
 
 
+def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "film_ratings").select("user_id", "movie_id", "rating", "ts")
+
+
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.current_ratings(read_table(spark, tables_dir, "film_ratings").select("user_id", "movie_id", "rating", "ts"))
+    return rt.current_ratings(_ratings(spark, tables_dir))
 
 
 def _films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,12 +54,12 @@ def highest_rated_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def avg_rating_by_tag(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Mean current rating of each movie someone tagged ``tag``."""
-    return rt.avg_rating_by_tag(current_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
+    return rt.avg_rating_by_tag(_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
 
 
 def avg_rating_by_tag_per_tagging(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """As ``avg_rating_by_tag``, one row per tagging event."""
-    return rt.avg_rating_by_tag_per_tagging(current_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
+    return rt.avg_rating_by_tag_per_tagging(_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
 
 
 def avg_rating_by_tag_and_genre(
@@ -63,7 +67,7 @@ def avg_rating_by_tag_and_genre(
 ) -> DataFrame:
     """Mean current rating of tagged movies whose genres contain ``genre``."""
     return rt.avg_rating_by_tag_and_genre(
-        current_ratings(spark, tables_dir), _tags(spark, tables_dir), _films(spark, tables_dir), tag, genre
+        _ratings(spark, tables_dir), _tags(spark, tables_dir), _films(spark, tables_dir), tag, genre
     )
 
 
@@ -151,19 +155,30 @@ def load_film_ratings(spark: SparkSession, path: str, out_dir: str, quarantine_d
         .when(F.col("rating").isNull(), F.lit("missing rating"))
         .when(~rt.is_valid_rating(F.col("rating")), F.lit("rating out of range"))
     )
-    checked = events.withColumn("reason", reason)
+    checked = events.withColumn("reason", reason).checkpoint()  # both outputs come from one read
     write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, mode="errorifexists")
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
 def load_film_tags(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Read tag events, drop repeated lines and null tags, keep tag text exactly."""
-    tags = read_tags(spark, path).where(F.col("tag").isNotNull()).distinct()
+    """Read tag events, drop repeated lines, null tags and lines without numeric ids, keep tag text exactly."""
+    tags = read_tags(spark, path).dropna(subset=["user_id", "movie_id", "tag"]).distinct()
     write_table(tags, out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)
 
 
+def load_tag_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw lines of tag files and write each tag event once.
+
+    Headers, blank and broken lines, and those without numeric ids and time are
+    dropped, wherever they stand.
+    """
+    out_dir = out_dir or work_dir(spark, "tag-events")
+    write_table(parse_tag_lines(read_table(spark, tables_dir, "tag_lines")).distinct(), out_dir, mode="errorifexists")
+    return spark.read.parquet(out_dir)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names.
 
@@ -242,6 +257,21 @@ WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
 
 LOAD_FILM_TAGS_SQL = "SELECT DISTINCT user_id, movie_id, tag, ts FROM film_tags WHERE tag IS NOT NULL"
 
+LOAD_TAG_LINES_SQL = r"""
+WITH fields AS (
+    SELECT regexp_extract(
+        line,
+        '^(?:"([0-9]+)"|([0-9]+)),(?:"([0-9]+)"|([0-9]+)),(?:"((?:[^"]|"")+)"|([^",][^,]*)),(?:"([0-9]+)"|([0-9]+))$',
+        ['u1', 'u2', 'm1', 'm2', 'quoted', 'plain', 't1', 't2']
+    ) AS f FROM tag_lines
+)
+SELECT DISTINCT TRY_CAST(f.u1 || f.u2 AS BIGINT) AS user_id, TRY_CAST(f.m1 || f.m2 AS BIGINT) AS movie_id,
+       replace(f.quoted, '""', '"') || f.plain AS tag, TRY_CAST(f.t1 || f.t2 AS BIGINT) AS ts
+FROM fields
+WHERE TRY_CAST(f.u1 || f.u2 AS BIGINT) IS NOT NULL AND TRY_CAST(f.m1 || f.m2 AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f.t1 || f.t2 AS BIGINT) IS NOT NULL
+"""
+
 MERGE_LATEST_RATINGS_SQL = """
 SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
 FROM film_ratings WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0

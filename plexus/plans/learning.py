@@ -44,7 +44,7 @@ def item_cluster_report(
     Output is one tab-separated text file ordered by cluster and movie id:
     ``cluster, movie_id, title, genres``.
     """
-    vectors = cl.valid_vectors(read_item_matrix(spark, matrix_path), VECTOR_WIDTH)
+    vectors = cl.valid_vectors(read_item_matrix(spark, matrix_path).dropna(subset=["movie_id"]), VECTOR_WIDTH)
     assignments = cl.cluster_items(vectors, k=k, seed=seed)
     examples = cl.cluster_examples(assignments, films, n)
     write_text(examples, out_dir, sep="\t", mode="errorifexists", single_file=True, order_by=["cluster", "movie_id"])
@@ -95,14 +95,15 @@ def baseline_prediction_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vector_reason() -> Column:
-    return F.when(F.col("features").isNull(), F.lit("no values")).otherwise(F.lit("wrong width or null value"))
+    reason = F.when(F.col("movie_id").isNull(), F.lit("id not a number"))
+    return reason.when(F.col("features").isNull(), F.lit("no values")).otherwise(F.lit("wrong width or null value"))
 
 
 def load_film_vectors(spark: SparkSession, matrix_path: str, out_dir: str, quarantine_dir: str) -> DataFrame:
     """Parse item-matrix lines; keep rows of the common width, quarantine the rest."""
-    parsed = read_item_matrix(spark, matrix_path)
+    parsed = read_item_matrix(spark, matrix_path).checkpoint()  # the lines are parsed once
     width = cl.common_width(parsed)
-    ok = cl.is_full_width(F.col("features"), width) if width is not None else F.lit(False)
+    ok = F.col("movie_id").isNotNull() & (cl.is_full_width(F.col("features"), width) if width is not None else F.lit(False))
     write_table(parsed.where(~ok).withColumn("reason", _vector_reason()), quarantine_dir, mode="errorifexists")
     write_table(parsed.where(ok), out_dir, mode="errorifexists")
     return spark.read.parquet(out_dir)

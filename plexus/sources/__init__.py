@@ -5,6 +5,7 @@ from plexus.sources.tables import read_table, table_path
 from plexus.sources.text_formats import (
     read_adjacency,
     read_businesses,
+    parse_tag_lines,
     read_item_matrix,
     read_movies,
     read_profiles,
@@ -14,7 +15,7 @@ from plexus.sources.text_formats import (
 )
 
 __all__ = [
-    "read_adjacency", "read_businesses", "read_item_matrix", "read_movies",
+    "read_adjacency", "read_businesses", "parse_tag_lines", "read_item_matrix", "read_movies",
     "read_profiles", "read_ratings", "read_reviews", "read_tags",
     "preview", "read_table", "table_path", "write_csv", "write_table", "write_text",
 ]

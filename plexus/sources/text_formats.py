@@ -141,6 +141,30 @@ def read_tags(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# user,movie,tag,time: numbers may be quoted, a quoted tag may hold commas and
+# doubled quotes, and quotes inside a plain tag are ordinary text.
+TAG_LINE = (
+    r'^("?)([0-9]+)\1,("?)([0-9]+)\3,'
+    r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",][^,]*+)),'
+    r'("?)([0-9]+)\7\z'
+)
+
+
+def parse_tag_lines(lines: DataFrame) -> DataFrame:
+    """``user_id, movie_id, tag, ts`` of the raw CSV lines in ``line`` that hold a tag event.
+
+    Other lines (headers, blank or broken ones, ids or times that are missing,
+    not numbers or too large, empty tags) give no row.
+    """
+    group = lambda i: F.regexp_extract("line", TAG_LINE, i)
+    return lines.where(F.col("line").rlike(TAG_LINE)).select(
+        group(2).try_cast("bigint").alias("user_id"),
+        group(4).try_cast("bigint").alias("movie_id"),
+        F.concat(F.replace(group(5), F.lit('""'), F.lit('"')), group(6)).alias("tag"),
+        group(8).try_cast("bigint").alias("ts"),
+    ).dropna().where("tag <> ''")
+
+
 def read_movies(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Movie catalogue: header CSV with quoted titles, or ``id::title::genres`` lines."""
     if fmt == "csv":
@@ -157,17 +181,14 @@ def read_item_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Space-separated integer lines, movie id first -> ``movie_id, features array<double>``.
 
     A line holding only the id has a null vector; an empty or malformed value
-    becomes a null element, so short and broken rows can be quarantined.
+    becomes a null element and a malformed id a null one, so short and broken
+    rows can be quarantined.
     """
     parts = F.split(F.col("value"), " ")
-    return (
-        spark.read.text(path)
-        .select(
-            F.get(parts, 0).try_cast("bigint").alias("movie_id"),
-            F.when(
-                F.size(parts) > 1,
-                F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda x: x.try_cast("double")),
-            ).alias("features"),
-        )
-        .where(F.col("movie_id").isNotNull())
+    return spark.read.text(path).select(
+        F.get(parts, 0).try_cast("bigint").alias("movie_id"),
+        F.when(
+            F.size(parts) > 1,
+            F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda x: x.try_cast("double")),
+        ).alias("features"),
     )

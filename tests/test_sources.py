@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows, duck_rows
 from plexus.plans import business, films, learning, social
 from plexus.sources import (
+    parse_tag_lines,
     read_adjacency,
     read_businesses,
     read_item_matrix,
@@ -113,12 +115,13 @@ def test_tag_loader_keeps_text(spark, tmp_path):
 
 
 def test_item_matrix_and_vector_loader(spark, tmp_path):
-    text = "1 5 0 3\n2 1 1\n3\n4 0  2\n5 1 2 3\n"
+    text = "1 5 0 3\n2 1 1\n3\n4 0  2\n5 1 2 3\nx 1 2 3\n"
     parsed = {r.movie_id: r.features for r in read_item_matrix(spark, _write(tmp_path, "m.txt", text)).collect()}
     assert parsed[1] == [5.0, 0.0, 3.0] and parsed[3] is None and parsed[4] == [0.0, None, 2.0]
     out = learning.load_film_vectors(spark, str(tmp_path / "m.txt"), str(tmp_path / "ok"), str(tmp_path / "bad"))
     assert sorted(r.movie_id for r in out.collect()) == [1, 5]
-    assert sorted(r.movie_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [2, 3, 4]
+    bad = {r.movie_id: r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert bad.keys() == {2, 3, 4, None} and bad[None] == "id not a number"
 
 
 def test_text_and_csv_writers_round_trip(spark, tmp_path):
@@ -142,3 +145,23 @@ def test_profile_reader_schema(spark, tmp_path):
     df = read_profiles(spark, _write(tmp_path, "u.txt", "7,A,B,C,D,E,00007,F,G,H\n"))
     assert df.schema.simpleString().startswith("struct<user_id:bigint,first_name:string")
     assert df.first().zipcode == "00007"
+
+
+def test_tag_lines_keep_only_whole_events(spark):
+    good = {
+        "1,2,funny,3": (1, 2, "funny", 3),
+        '1,2,"a, ""b""",3': (1, 2, 'a, "b"', 3),
+        '"1",2, 5" disk ,"3"': (1, 2, ' 5" disk ', 3),
+        '1,2,"""",007': (1, 2, '"', 7),
+    }
+    bad = [
+        "userId,movieId,tag,timestamp", "", "1,2,,3", '1,2,"",3', "1,2,x", "1,2,x,3,4", "a,2,x,3", "1,2,x,-3", '1,2,"open,3',
+        '1,2,"a"b,3', "1,2,x,99999999999999999999", '"1,2,x,3', "1,2,x,3\n", "\u0661,2,x,3",
+    ]
+    lines = spark.createDataFrame([(line,) for line in [*good, *bad]], "line string")
+    assert sorted(map(tuple, parse_tag_lines(lines).collect())) == sorted(good.values())
+
+
+def test_tag_lines_match_sql(spark, data_root):
+    tables = data_root / "sf0.001"
+    assert_same_rows(films.load_tag_lines(spark, str(tables)), *duck_rows(tables, films.LOAD_TAG_LINES_SQL))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -110,6 +111,18 @@ def test_merge_is_order_independent_and_idempotent(spark, tmp_path):
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     assert one == two == sorted(tuple(r) for r in rt.current_ratings(everything).collect())
 
+    compacted = rt.compact_ratings(spark, forward, str(tmp_path / "compacted"))
+    assert sorted(tuple(r) for r in compacted.collect()) == one
+
+
+def test_merges_side_by_side_both_count(spark, tmp_path):
+    root = str(tmp_path / "ratings")
+    batches = [spark.createDataFrame(b, schemas.RATINGS) for b in (EVENTS_1, EVENTS_2)]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda b: rt.merge_rating_events(b, root), batches))
+    merged = sorted(tuple(r) for r in rt.read_current_ratings(spark, root).collect())
+    assert merged == sorted(tuple(r) for r in rt.current_ratings(batches[0].unionByName(batches[1])).collect())
+
 
 def test_publish_to_folder(spark, tmp_path):
     posts = spark.createDataFrame(POSTS_A + POSTS_B, "post_id string, lang string, text string")
