@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # A hashtag is '#' and a maximal run of letters, digits or underscores.
 HASHTAG_PATTERN = r"#[\p{L}\p{N}_]+"
+# The same for counting tags of all scripts: combining marks belong to the letters
+# that they follow, and only decimal digits count.
+ANY_SCRIPT_HASHTAG_PATTERN = r"#[\p{L}\p{M}\p{Nd}_]+"
 # A sentence is a maximal run of characters other than . ! ? and line breaks,
 # with the end punctuation that follows it.
 SENTENCE_PATTERN = r"[^.!?\n]+[.!?]*"
@@ -27,9 +30,9 @@ NEGATION_WEIGHT = -0.5
 LABEL_THRESHOLD = 0.35
 
 
-def hashtags(text: Column) -> Column:
+def hashtags(text: Column, pattern: str = HASHTAG_PATTERN) -> Column:
     """Lower-cased hashtag tokens of a text, in order (null for null text)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(HASHTAG_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
 def sentences(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.operators.nearest import best_partners
 
 PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "prediction"]
 
@@ -112,6 +113,45 @@ def als_predictions(
     return scored.where(finite).select(*PREDICTION_COLUMNS)
 
 
+def rating_factors(
+    ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 24, blocks: int = 10
+) -> tuple[DataFrame, DataFrame]:
+    """``id, vector`` of every member and of every movie, fitted as in ``als_predictions``.
+
+    The product of two vectors predicts the member's rating of the movie.
+    """
+    als = ALS(
+        rank=rank, maxIter=max_iter, regParam=reg, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,
+        userCol="user_id", itemCol="movie_id", ratingCol="rating",
+    )
+    vector = F.col("features").cast("array<double>").alias("vector")
+    if _fits_int(ratings, ["user_id", "movie_id"]):
+        model = als.fit(ratings)
+        return tuple(side.select(F.col("id").cast("long"), vector) for side in (model.userFactors, model.itemFactors))
+    users, movies = dense_ids(ratings, "user_id"), dense_ids(ratings, "movie_id")
+    model = als.fit(
+        ratings.join(users, "user_id").join(movies, "movie_id")
+        .select(F.col("user_id_idx").cast("int").alias("user_id"), F.col("movie_id_idx").cast("int").alias("movie_id"), "rating")
+    )
+    return tuple(
+        side.join(ids, F.col("id") == F.col(f"{name}_idx")).select(F.col(name).alias("id"), vector)
+        for side, ids, name in ((model.userFactors, users, "user_id"), (model.itemFactors, movies, "movie_id"))
+    )
+
+
+def recommend_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, movie_id, prediction``: the ``k`` movies with the highest predictions that a member hasn't rated.
+
+    ``ratings`` are current ratings, best read from a written table, since the
+    fit passes over them many times. A member's list of rated movies is never
+    longer than the catalogue.
+    """
+    members, movies = rating_factors(ratings)
+    rated = ratings.groupBy(F.col("user_id").alias("id")).agg(F.collect_list("movie_id").alias("excluded"))
+    found = best_partners(members.join(rated, "id"), movies, k, lambda member, movie: member @ movie.T)
+    return found.select(F.col("id").alias("user_id"), "rank", F.col("partner_id").alias("movie_id"), F.col("score").alias("prediction"))
+
+
 def mean_baseline_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict each test rating by its movie's mean training rating.
 

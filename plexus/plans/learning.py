@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from plexus.operators import clustering as cl
 from plexus.operators import ratings as rt
 from plexus.operators import recommend as rc
+from plexus.operators.nearest import closest
 from plexus.plans.films import current_ratings
-from plexus.session import work_dir
+from plexus.session import ship_package, work_dir
 from plexus.sources import read_item_matrix, read_table, write_table, write_text
 
 VECTOR_WIDTH = 40
@@ -57,6 +58,29 @@ def item_cluster_report(
     )
 
 
+def _titles(spark: SparkSession, tables_dir: str, id_: str, title: str) -> DataFrame:
+    return read_table(spark, tables_dir, "films").select(F.col("movie_id").alias(id_), F.col("title").alias(title))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movies rated most alike for each movie, by distance of their rating vectors, with titles."""
+    ship_package(spark)
+    found = closest(_valid_vectors(spark, tables_dir).select(F.col("movie_id").alias("id"), F.col("features").alias("vector")), k)
+    near = found.select(F.col("id").alias("movie_id"), "rank", F.col("partner_id").alias("similar_id"), "distance")
+    titled = near.join(_titles(spark, tables_dir, "similar_id", "similar_title"), "similar_id", "left")
+    return titled.select("movie_id", "rank", "similar_id", "similar_title", "distance")
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movies that each member hasn't rated and is predicted to like most, with titles."""
+    ship_package(spark)
+    path = work_dir(spark, "current-ratings")
+    write_table(current_ratings(spark, tables_dir).select("user_id", "movie_id", "rating"), path, mode="errorifexists")
+    found = rc.recommend_movies(spark.read.parquet(path), k)
+    titled = found.join(_titles(spark, tables_dir, "movie_id", "title"), "movie_id", "left")
+    return titled.select("user_id", "rank", "movie_id", "title", "prediction")
+
+
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.split_ratings(current_ratings(spark, tables_dir))
 
@@ -136,3 +160,15 @@ LOAD_FILM_VECTORS_SQL = """
 SELECT movie_id, features FROM film_vectors
 WHERE features IS NOT NULL AND len(features) = 40 AND list_count(features) = 40
 """
+
+SIMILAR_MOVIES_SQL = f"""
+WITH v AS ({LOAD_FILM_VECTORS_SQL}),
+near AS (
+    SELECT a.movie_id, b.movie_id AS similar_id, list_distance(a.features, b.features) AS distance,
+           row_number() OVER (PARTITION BY a.movie_id ORDER BY list_distance(a.features, b.features), b.movie_id)::INT AS rank
+    FROM v a JOIN v b ON a.movie_id <> b.movie_id
+    QUALIFY rank <= 10
+)
+SELECT near.movie_id, rank, similar_id, title AS similar_title, distance
+FROM near LEFT JOIN films ON films.movie_id = similar_id
+"""

@@ -148,3 +148,9 @@ SELECT post_id, sentence_no, sentence, polarity, label FROM scored
 """
 
 POST_SENTIMENT_STREAM_SQL = TRACKED_SENTENCE_SENTIMENT_SQL
+
+HASHTAG_HOURS_SQL = """
+WITH p AS (SELECT post_id, any_value(ts) AS ts, any_value(text) AS text FROM feed_posts GROUP BY post_id),
+h AS (SELECT post_id, ts, unnest(list_distinct(regexp_extract_all(lower(text), '#[\\p{L}\\p{M}\\p{Nd}_]+'))) AS hashtag FROM p)
+SELECT hashtag, date_trunc('hour', ts) AS hour, count(*)::BIGINT AS n_posts FROM h GROUP BY ALL
+"""

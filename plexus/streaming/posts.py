@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plexus.functions import text as tx
 from plexus.operators import sentiment as st
 from plexus.session import write_parquet_once
 from plexus.sources import schemas
@@ -127,6 +128,57 @@ def sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str | N
     return writer.start()
 
 
+def topic_sentiment_stream(messages: DataFrame, lexicon: DataFrame, sink_path: str, quarantine_path: str, checkpoint: str,
+                           dedupe_watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Sentence sentiment of every message of a topic, whatever its hashtags or language.
+
+    ``messages`` come from ``posts_of_records``. Rows are ``partition, offset,
+    sentence_no, sentence, polarity, label``; payloads that are not valid UTF-8
+    go to ``quarantine_path``. A record that is delivered again counts once.
+    """
+    decoded = _dedupe(decode_messages(messages), dedupe_watermark, ("post_id", "bad_payload"))
+    place = F.split("post_id", "-")
+    named = [F.get(place, i).cast("long").alias(name) for i, name in enumerate(("partition", "offset"))]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            scored = st.sentence_sentiment(batch.where(~F.col("bad_payload")), lexicon)
+            write_parquet_once(scored.select(*named, "sentence_no", "sentence", "polarity", "label"), f"{sink_path}/batch={batch_id}")
+            write_parquet_once(batch.where("bad_payload").select(*named, "ts", "value"), f"{quarantine_path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def hashtag_hours_stream(messages: DataFrame, table_path: str, checkpoint: str,
+                         dedupe_watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Count posts per hashtag and UTC hour of the post; ``read_hashtag_hours`` gives the counts so far.
+
+    Every batch appends the counts of its new posts, so late posts reach their
+    own hour however late they are, and no count is kept in memory.
+    """
+    tags = F.array_distinct(tx.hashtags(F.col("text"), tx.ANY_SCRIPT_HASHTAG_PATTERN))
+    tagged = decode_messages(messages).select("post_id", "ts", tags.alias("tags")).where(F.size("tags") > 0)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select(F.explode("tags").alias("hashtag"), hour.alias("hour")).groupBy("hashtag", "hour")
+        write_parquet_once(counts.agg(F.count("*").alias("n_posts")), f"{table_path}/batch={batch_id}")
+
+    writer = _dedupe(tagged, dedupe_watermark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_hashtag_hours(spark: SparkSession, table_path: str) -> DataFrame:
+    """``hashtag, hour, n_posts`` over all batches written so far."""
+    return spark.read.parquet(table_path).groupBy("hashtag", "hour").agg(F.sum("n_posts").alias("n_posts"))
+
+
 def publish_posts(payloads: DataFrame, fmt: str = "kafka", checkpoint: str | None = None, **options: str):
     """Send ``post_id, value`` payloads to a topic (Kafka) or a folder (other formats).
 

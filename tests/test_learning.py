@@ -144,3 +144,23 @@ def test_als_renumbers_ids_beyond_32_bits(spark):
     test_pairs = {(r[0], r[1]) for r in rows if r[3] == "test"}
     assert {(r.user_id, r.movie_id) for r in got} <= test_pairs
     assert rc.dense_ids(train, "user_id").agg({"user_id_idx": "max"}).first()[0] == train.select("user_id").distinct().count() - 1
+
+
+def test_similar_movies_match_all_pairs(spark, data_root):
+    tables = str(data_root / "odd")
+    assert_same_rows(learning.similar_movies(spark, tables), *duck_rows(tables, learning.SIMILAR_MOVIES_SQL))
+
+
+def test_recommendations_rank_unrated_movies_by_prediction(spark):
+    # Ids beyond 32 bits take the renumbered fit.
+    for shift in (0, 1 << 40):
+        rows = [(u + shift, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(9) if (u + m) % 3]
+        ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+        got = rc.recommend_movies(ratings, 2).collect()
+        rated = {(u, m) for u, m, _ in rows}
+        assert len(got) == 12 * 2 and not rated & {(r.user_id, r.movie_id) for r in got}
+        members, movies = ({r.id: r.vector for r in side.collect()} for side in rc.rating_factors(ratings))
+        for user in members:
+            scores = {m: sum(a * b for a, b in zip(members[user], movies[m])) for m in movies if (user, m) not in rated}
+            best = sorted(scores, key=lambda m: (-scores[m], m))[:2]
+            assert [r.movie_id for r in sorted(got, key=lambda r: r.rank) if r.user_id == user] == best

@@ -184,3 +184,27 @@ def test_topic_records_without_keys_become_posts(spark):
     posts = ps.posts_of_records(records)
     assert posts.columns == ["post_id", "ts", "value"]
     assert {r.post_id for r in posts.collect()} == {"0-7", "1-7"}
+
+
+def test_topic_messages_count_once_and_broken_ones_are_set_aside(spark, tmp_path):
+    source, sink, bad, ck = (str(tmp_path / n) for n in ("src", "out", "bad", "ck"))
+    # Made-up records; the payload at offset 2 is deliberately not valid UTF-8.
+    rows = [(0, 0, b"Good day. Hm"), (1, 0, b"Good day. Hm"), (2, 0, b"\xff\xfe"), (3, 0, None), (0, 0, b"Good day. Hm")]
+    schema = "offset long, partition long, value binary, timestamp timestamp"
+    lexicon = spark.createDataFrame(LEXICON, schemas.LEXICON)
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame([(*r, T0) for r in part], schema).write.mode("append").parquet(source)
+        messages = ps.posts_of_records(spark.readStream.schema(schema).parquet(source))
+        _run(ps.topic_sentiment_stream(messages, lexicon, sink, bad, ck))
+    got = sorted((r.partition, r.offset, r.sentence_no, r.label) for r in spark.read.parquet(sink).collect())
+    assert got == [(0, o, n, label) for o in (0, 1) for n, label in enumerate(("positive", "neutral"))]
+    assert [r.offset for r in spark.read.parquet(bad).collect()] == [2]
+
+
+def test_hashtag_hours_take_late_and_repeated_posts(spark, tmp_path):
+    source, table, ck = (str(tmp_path / n) for n in ("src", "counts", "ck"))
+    for rows in (POSTS_A, POSTS_B):
+        _messages(spark, rows).write.mode("append").parquet(source)
+        _run(ps.hashtag_hours_stream(ps.read_post_stream(spark, path=source), table, ck))
+    counts = {r.hashtag: r.n_posts for r in ps.read_hashtag_hours(spark, table).where(F.col("hour") == F.lit(T0)).collect()}
+    assert counts == {"#alpha": 3, "#beta": 1, "#alphabet": 1}
