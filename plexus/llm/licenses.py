@@ -193,13 +193,15 @@ def scan_licences(
     ``likeness`` (the share of a notice of the family that it repeats). Null and
     empty texts and those without a notice have no rows; repeated rows have
     their own. As examples of prose the model sees up to ``prose_paragraphs``
-    paragraphs from the beginnings of up to ``prose_documents`` documents, chosen
-    by a hash of their texts; the scan itself reads every text whole.
+    paragraphs from the beginnings of up to ``prose_documents`` different texts,
+    chosen by a hash; the scan itself reads every text whole.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    sample = rows.where("text is not null").select(F.xxhash64("text").alias("draw"), F.substring("text", 1, 20_000).alias("text"))
-    sample = sample.orderBy("draw").limit(prose_documents).collect()
+    # The draws are found first, so that tasks send the driver numbers, not texts.
+    draws = rows.where("text is not null").select(F.xxhash64("text").alias("draw"), F.substring("text", 1, 20_000).alias("text"))
+    drawn = [row["draw"] for row in draws.select("draw").distinct().orderBy("draw").limit(prose_documents).collect()]
+    sample = draws.where(F.col("draw").isin(drawn)).dropDuplicates(["draw"]).orderBy("draw").collect()
     prose = [line for row in sample for line in row["text"].split("\n") if line.strip()][:prose_paragraphs]
     model = fit_licences(docs.sparkSession, prose)
     paragraph = re.compile(r"[^\n]+")
