@@ -3,9 +3,10 @@
 Distinct vectors are dealt into shards, and each shard gets a hierarchical
 navigable small-world graph. Every vector then queries every shard. A query
 walks the graph with a beam of the best vectors seen; a beam that is full of
-links is widened, and so are all beams of a shard until an audit against
-brute force finds enough of the links of a sample of queries. Found pairs are
-verified in double precision, and components are the union of all links.
+links is widened, and so are all beams of a shard until an audit finds enough
+of the links of a sample, among them one made for each sampled vector at the
+least similarity. Found pairs are verified in double precision, and components
+are the union of all links.
 
 Exact copies share one vector in the graphs. A task returns its number of links
 per query and a spanning forest of them, never all pairs.
@@ -29,7 +30,7 @@ SHARD_ROWS = 200_000
 LEAST_SHARDS = 4
 BLOCK_ROWS = 8192
 BATCH = 256
-AUDITED = 128
+AUDITED = 512
 RECALL = 0.98
 
 
@@ -172,10 +173,32 @@ class SmallWorld:
         return tuple(np.concatenate(side) for side in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
 
     def audited_beam(self, least: float, recall: float, beam: int = 16) -> int:
-        """The first beam, doubling, with which a sample of the shard's vectors finds enough of its links."""
-        sample = self.vectors[-AUDITED:]
-        true = int((sample @ self.vectors.T >= least).sum())
-        while beam < len(self.vectors) and len(self.links(sample, least, beam)[0]) < recall * true:
+        """The first beam, doubling, that finds enough links of a sample of the shard's vectors.
+
+        The sample may have few links in the shard, or none. So each of its
+        vectors is also looked for from outside the graph, as vectors of other
+        shards do: by a query that is only just linked to it and leans towards
+        another vector. A vector's match with itself counts nowhere.
+        """
+        chosen = np.unique(np.linspace(0, len(self.vectors) - 1, AUDITED).astype(int))
+        sample, true = self.vectors[chosen], 0
+        for i in range(0, len(chosen), 64):
+            near = sample[i : i + 64] @ self.vectors.T >= least
+            near[np.arange(len(near)), chosen[i : i + 64]] = False
+            true += int(near.sum())
+        aside = np.roll(sample, 1, axis=0)
+        aside = aside - np.einsum("nd,nd->n", aside, sample)[:, None] * sample
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-3)
+        outside = unit(least * sample + max(0.0, 1 - least**2) ** 0.5 * aside).astype(np.float32)
+
+        def enough(beam: int) -> bool:
+            a, b = self.links(outside, least - 1e-5, beam)
+            if (chosen[a] == b).sum() < recall * len(chosen):
+                return False
+            a, b = self.links(sample, least, beam)
+            return (chosen[a] != b).sum() >= recall * true
+
+        while beam < len(self.vectors) and not enough(beam):
             beam *= 2
         return beam
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plexus.llm.components import local_components
-from plexus.llm.embedding_links import link_embeddings
+from plexus.llm.embedding_links import SmallWorld, link_embeddings, unit
 from plexus.llm.fingerprints import fingerprint, likeness
 from plexus.llm.licenses import scan_licences
 from plexus.llm.mixing import mix_sources
@@ -184,3 +184,15 @@ def test_embedding_links_against_brute_force(spark):
     roots = local_components(len(rows), *np.nonzero(linked))
     assert np.mean([got[i].component_id == roots[i] for i in range(len(rows))]) > 0.99
     assert link_embeddings(df.limit(0)).count() == 0
+
+
+def test_beams_widen_until_links_are_found():
+    class Shallow(SmallWorld):
+        """Narrow beams find a vector itself but nothing beside it."""
+
+        def links(self, queries, least, beam):
+            return np.nonzero(queries @ self.vectors.T >= (least if beam >= 64 else 0.999))
+
+    vectors = unit(np.random.default_rng(3).normal(size=(3000, 32))).astype(np.float32)
+    assert Shallow(vectors, []).audited_beam(0.9, 0.98) == 64
+    assert SmallWorld.build(vectors[:1]).audited_beam(0.9, 0.98) == 16
