@@ -5,8 +5,8 @@ families from each other and from ordinary prose. It is trained on variations of
 well-known notices (cut, surrounded by prose) against paragraphs of the corpus
 and notices with their words out of order. Its probabilities are calibrated on
 held-out paragraphs, which gives the class of unknown text a meaning of its own.
-A prediction counts only when the paragraph also repeats enough of a notice of
-that family.
+It judges every passage that repeats enough of a notice, so a paragraph can name
+several licences.
 """
 
 from __future__ import annotations
@@ -55,6 +55,7 @@ NOTICES = {
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "You can redistribute this library and/or modify it under the terms of the GNU Lesser General Public License",
+        "free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -77,6 +78,9 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
     ),
 }
+PARAGRAPH = re.compile(r"[^\n]+")
+WORD = re.compile(r"(?:[A-Za-z0-9]|[^\x00-\x7f\s])+")  # the places of what words_of returns
+CLOSING = ".,;:!?)\"'"  # belongs to the word before it
 SEPARATORS = {c: " " for c in range(128) if not chr(c).isalnum()}
 
 
@@ -135,22 +139,101 @@ class LicenceModel:
         """The largest share of a notice of the family that ``grams`` repeat."""
         return max(len(notice & grams) / len(notice) for notice in self.notices[family])
 
-    def classify(self, words: list[str]) -> tuple[str, float, float]:
-        """Family, probability and likeness to its notices of the most certain window of a paragraph."""
-        best = (UNKNOWN, 0.0, 0.0)
+    @cached_property
+    def shares(self) -> tuple[list[tuple[str, set[tuple[str, ...]]]], np.ndarray]:
+        """All notices, and what share of each (row) an n-gram of the index (column) makes up."""
+        notices = [(family, grams) for family, several in self.notices.items() for grams in several]
+        table = np.zeros((len(notices), len(self.index)))
+        for row, (_, grams) in zip(table, notices):
+            row[self.columns(grams)] = 1 / len(grams)
+        return notices, table
+
+    def find(self, words: list[str], least_probability: float, least_likeness: float) -> list[Notice]:
+        """All notices in a paragraph, in order."""
+        notices, table = self.shares
+        repeated: dict[int, list[list[int]]] = {}
         for start in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
             window = words[start : start + WINDOW]
             # Without two notice words the window has no n-gram of the model.
             if sum(map(self.known_words.__contains__, window)) < 2:
                 continue
-            grams = ngrams(window)
-            columns = self.columns(grams)
+            columns = self.columns(ngrams(window))
             if columns:
-                shares = self.probabilities(columns)
-                top = int(shares.argmax())
-                if self.classes[top] != UNKNOWN and shares[top] > best[1]:
-                    best = (self.classes[top], float(shares[top]), self.likeness(self.classes[top], grams))
-        return best
+                for i in np.flatnonzero(table[:, columns].sum(1) >= least_likeness - 1e-9).tolist():
+                    stretches = repeated.setdefault(i, [])
+                    if stretches and start <= stretches[-1][1]:
+                        stretches[-1][1] = start + len(window)
+                    else:
+                        stretches.append([start, start + len(window)])
+        found = []
+        for i, stretches in repeated.items():
+            family, grams = notices[i]
+            for start, end in stretches:
+                for first, last, likeness, covered in passages(words, start, end, grams, least_likeness):
+                    chances = self.probabilities(self.columns(ngrams(words[first:last])))
+                    probability = float(chances[self.classes.index(family)])
+                    if probability >= least_probability:
+                        found.append(Notice(first, last, family, probability, likeness, covered))
+        return settled(found)
+
+
+@dataclass
+class Notice:
+    """A notice from word ``start`` to before word ``end``; ``covered`` are the words that it shares with a known one."""
+
+    start: int
+    end: int
+    family: str
+    probability: float
+    likeness: float
+    covered: set[int]
+
+
+def passages(words: list[str], start: int, end: int, notice: set[tuple[str, ...]], least: float) -> list[tuple[int, int, float, set[int]]]:
+    """The tightest places between two words that repeat a share of ``least`` of a notice; they don't overlap."""
+    hits = [(i, i + n, gram) for i in range(start, end) for n in NGRAMS if i + n <= end and (gram := tuple(words[i : i + n])) in notice]
+    spans = []
+    for at, (first, _, _) in enumerate(hits):
+        seen, last, best = set(), first, None
+        for _, stop, gram in hits[at:]:
+            if stop - first > WINDOW:
+                break
+            seen.add(gram)
+            last = max(last, stop)
+            likeness = len(seen) / len(notice)
+            # Words in between cost a little, so that a notice doesn't reach for its like far away.
+            if likeness >= least - 1e-9 and (best is None or likeness - (last - first) / 200 > best[0]):
+                best = (likeness - (last - first) / 200, first, last, likeness)
+        if best:
+            spans.append(best)
+    chosen: list[tuple[int, int, float, set[int]]] = []
+    taken: set[int] = set()
+    for _, first, last, likeness in sorted(spans, key=lambda s: (-s[0], s[1])):
+        if taken.isdisjoint(range(first, last)):
+            taken.update(range(first, last))
+            chosen.append((first, last, likeness, {w for i, stop, _ in hits if first <= i and stop <= last for w in range(i, stop)}))
+    return chosen
+
+
+def settled(found: list[Notice]) -> list[Notice]:
+    """Overlapping notices of a family as one; of two families that claim mostly the same words, the one with more likeness."""
+    merged: list[Notice] = []
+    for one in sorted(found, key=lambda f: (f.family, f.start)):
+        last = merged[-1] if merged else None
+        if last and last.family == one.family and one.start < last.end:
+            last.end, last.covered = max(last.end, one.end), last.covered | one.covered
+            last.probability, last.likeness = max(last.probability, one.probability), max(last.likeness, one.likeness)
+        else:
+            merged.append(one)
+    kept: list[Notice] = []
+    owners: dict[int, list[Notice]] = {}
+    for one in sorted(merged, key=lambda f: (-f.likeness, -f.probability, f.start)):
+        rivals = {id(r): r for w in one.covered for r in owners.get(w, ())}.values()
+        if all(2 * len(one.covered & r.covered) <= min(len(one.covered), len(r.covered)) for r in rivals):
+            kept.append(one)
+            for w in one.covered:
+                owners.setdefault(w, []).append(one)
+    return sorted(kept, key=lambda f: (f.start, f.end))
 
 
 def fit_licences(spark: SparkSession, prose: list[str], seed: int = 0) -> LicenceModel:
@@ -188,7 +271,7 @@ def scan_licences(
 ) -> DataFrame:
     """Licence notices in every row's whole text, paragraph by paragraph.
 
-    One row per paragraph (line) with a notice: ``id_column``, ``start`` and
+    One row per notice, however many a paragraph (line) has: ``id_column``, ``start`` and
     ``end`` (code points, end exclusive), ``family``, ``probability`` and
     ``likeness`` (the share of a notice of the family that it repeats). Null and
     empty texts and those without a notice have no rows; repeated rows have
@@ -204,16 +287,19 @@ def scan_licences(
     sample = draws.where(F.col("draw").isin(drawn)).dropDuplicates(["draw"]).orderBy("draw").collect()
     prose = [line for row in sample for line in row["text"].split("\n") if line.strip()][:prose_paragraphs]
     model = fit_licences(docs.sparkSession, prose)
-    paragraph = re.compile(r"[^\n]+")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for line in paragraph.finditer(text or ""):
-                    family, probability, likeness = model.classify(words_of(line[0]))
-                    if probability >= least_probability and likeness >= least_likeness:
-                        found.append((i, *line.span(), family, probability, likeness))
+                for paragraph in PARAGRAPH.finditer(text or ""):
+                    notices = model.find(words_of(paragraph[0]), least_probability, least_likeness)
+                    places = [m.span() for m in WORD.finditer(text, *paragraph.span())] if notices else []
+                    for n in notices:
+                        end = places[n.end - 1][1]
+                        while end < paragraph.end() and text[end] in CLOSING:
+                            end += 1
+                        found.append((i, places[n.start][0], end, n.family, n.probability, n.likeness))
             at, *columns = zip(*found) if found else [()] * 6
             types = (pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays(

@@ -123,6 +123,16 @@ def test_licence_notices_are_found_in_prose(spark, odd_texts):
     assert scan_licences(frame(spark, [])).count() == 0
 
 
+def test_a_paragraph_can_name_several_licences(spark):
+    filler = "the rain fell on the pier and nobody there seemed to mind it at all " * 5
+    several = f"Released under the MIT License. {filler}Licensed under CC BY 4.0. {filler}Released under the MIT License."
+    dual = "Licensed under the MIT license and the Apache License, Version 2.0."
+    rows = scan_licences(frame(spark, [several, dual])).orderBy("doc_id", "start").collect()
+    assert [r.family for r in rows if r.doc_id == 0] == ["MIT", "CC-BY", "MIT"]
+    assert several[rows[1].start : rows[1].end] == "Licensed under CC BY 4.0."
+    assert sorted(r.family for r in rows if r.doc_id == 1) == ["Apache-2.0", "MIT"]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
