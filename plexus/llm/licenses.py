@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +79,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
     ),
 }
-PARAGRAPH = re.compile(r"[^\n]+")
+PARAGRAPH = re.compile(r"\S[^\n]*(?:\n[^\S\n]*\S[^\n]*)*")
 WORD = re.compile(r"(?:[A-Za-z0-9]|[^\x00-\x7f\s])+")  # the places of what words_of returns
 CLOSING = ".,;:!?)\"'"  # belongs to the word before it
 SEPARATORS = {c: " " for c in range(128) if not chr(c).isalnum()}
@@ -195,7 +196,7 @@ def passages(words: list[str], start: int, end: int, notice: set[tuple[str, ...]
     spans = []
     for at, (first, _, _) in enumerate(hits):
         seen, last, best = set(), first, None
-        for _, stop, gram in hits[at:]:
+        for _, stop, gram in (hits[k] for k in range(at, len(hits))):
             if stop - first > WINDOW:
                 break
             seen.add(gram)
@@ -203,15 +204,16 @@ def passages(words: list[str], start: int, end: int, notice: set[tuple[str, ...]
             likeness = len(seen) / len(notice)
             # Words in between cost a little, so that a notice doesn't reach for its like far away.
             if likeness >= least - 1e-9 and (best is None or likeness - (last - first) / 200 > best[0]):
-                best = (likeness - (last - first) / 200, first, last, likeness)
+                best = (likeness - (last - first) / 200, first, last, likeness, at)
         if best:
             spans.append(best)
     chosen: list[tuple[int, int, float, set[int]]] = []
     taken: set[int] = set()
-    for _, first, last, likeness in sorted(spans, key=lambda s: (-s[0], s[1])):
+    for _, first, last, likeness, at in sorted(spans, key=lambda s: (-s[0], s[1])):
         if taken.isdisjoint(range(first, last)):
             taken.update(range(first, last))
-            chosen.append((first, last, likeness, {w for i, stop, _ in hits if first <= i and stop <= last for w in range(i, stop)}))
+            inside = takewhile(lambda hit: hit[0] < last, (hits[k] for k in range(at, len(hits))))
+            chosen.append((first, last, likeness, {w for i, stop, _ in inside if stop <= last for w in range(i, stop)}))
     return chosen
 
 
@@ -221,7 +223,8 @@ def settled(found: list[Notice]) -> list[Notice]:
     for one in sorted(found, key=lambda f: (f.family, f.start)):
         last = merged[-1] if merged else None
         if last and last.family == one.family and one.start < last.end:
-            last.end, last.covered = max(last.end, one.end), last.covered | one.covered
+            last.end = max(last.end, one.end)
+            last.covered |= one.covered
             last.probability, last.likeness = max(last.probability, one.probability), max(last.likeness, one.likeness)
         else:
             merged.append(one)
@@ -271,7 +274,8 @@ def scan_licences(
 ) -> DataFrame:
     """Licence notices in every row's whole text, paragraph by paragraph.
 
-    One row per notice, however many a paragraph (line) has: ``id_column``, ``start`` and
+    A paragraph is all lines up to a blank one, as notices are often wrapped. One
+    row per notice, however many a paragraph has: ``id_column``, ``start`` and
     ``end`` (code points, end exclusive), ``family``, ``probability`` and
     ``likeness`` (the share of a notice of the family that it repeats). Null and
     empty texts and those without a notice have no rows; repeated rows have

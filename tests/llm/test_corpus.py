@@ -133,6 +133,21 @@ def test_a_paragraph_can_name_several_licences(spark):
     assert sorted(r.family for r in rows if r.doc_id == 1) == ["Apache-2.0", "MIT"]
 
 
+def test_wrapped_licence_texts_are_found(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or"""
+    texts = [f"Copyright 2020 Someone\n\n{mit}\n\n{bsd}\n", gpl.format(""), gpl.format("Lesser ")]
+    rows = scan_licences(frame(spark, texts)).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.family) for r in rows] == [(0, "MIT"), (0, "BSD"), (1, "GPL"), (2, "LGPL")]
+    assert texts[0][rows[0].start : rows[0].end] == mit.split(" including")[0]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
