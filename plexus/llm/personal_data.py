@@ -15,8 +15,8 @@ the session's checkpoints. Scoring joins and groups that much smaller table.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -102,6 +102,11 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return [f"{side} {w.strip(EDGES).lower()}" for side, found in words for w in found if w.strip(EDGES)]
 
 
+def value_hash(value: str) -> int:
+    """64 bits that tell values apart, as a signed number."""
+    return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def believed_values(seen: DataFrame, rounds: int, min_trust: float, min_seeds: int) -> DataFrame:
     """``value`` and ``kind`` of values without a fixed format that trusted patterns lead to.
 
@@ -159,7 +164,7 @@ def find_personal_data(
                 fixed.append([dict(zip(("start", "end", "kind"), s)) for s in spans])
                 seen.append(
                     [
-                        {"start": s, "end": e, "kind": k, "value": zlib.crc32(text[s:e].encode()) << 20 | e - s, "patterns": contexts(text, s, e)}
+                        {"start": s, "end": e, "kind": k, "value": value_hash(text[s:e]), "patterns": contexts(text, s, e)}
                         for s, e, k in both
                     ]
                 )

@@ -190,6 +190,14 @@ def test_contexts_lead_to_unknown_identifiers(spark, odd_texts):
     assert redact("a b c d", [(2, 3, "x"), (2, 5, "y"), (6, 7, "z")]) == "a <x> <z>" and redact(None, []) is None
 
 
+def test_numbers_with_the_checksum_of_an_address_stay(spark):
+    # A made-up address and a made-up number of the same length and CRC-32.
+    texts = ["write to a0002360@example.com today", "the count was 88888888888880001934 in all"]
+    rows = {r.doc_id: r for r in find_personal_data(frame(spark, texts)).collect()}
+    assert [s["kind"] for s in rows[0]["fixed"]] == ["email"]
+    assert not rows[1]["fixed"] and not rows[1]["learnt"]
+
+
 def test_embedding_links_against_brute_force(spark):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(60, 16))
