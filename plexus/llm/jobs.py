@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plexus.llm.collocations import collocations
 from plexus.llm.embedding_links import link_embeddings
 from plexus.llm.jaccard_join import join_similar
 from plexus.llm.licenses import scan_licences
@@ -119,3 +120,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate documents: links by five-word shingles and the class that they form."""
     return join_similar(table(spark, sf_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, sf_dir, "documents")).withColumnRenamed("f", "a")
