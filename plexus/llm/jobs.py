@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plexus.llm.collocations import collocations
 from plexus.llm.embedding_links import link_embeddings
 from plexus.llm.jaccard_join import join_similar
+from plexus.llm.languages import identify_languages
 from plexus.llm.licenses import scan_licences
 from plexus.llm.mixing import mix_sources
 from plexus.llm.packing import pack_documents
@@ -125,3 +126,10 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations(table(spark, sf_dir, "documents")).withColumnRenamed("f", "a")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main language of every document, learnt from two thirds of those with a known one."""
+    evaluated = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = identify_languages(table(spark, sf_dir, "documents"), ~evaluated)
+    return found.select("doc_id", evaluated.alias("held_out"), "lang_pred", "score")

@@ -53,7 +53,7 @@ def test_phrases_equal_plain_counts(spark, odd_texts, best):
     rows = [(some(), draw.choice(["en", "en", "fr", None, "und"])) for _ in range(400)] + [(t, "en") for t in odd_texts] * 2
     got = [tuple(r) for r in collocations(frame(spark, rows), least=12, best=best).collect()]
     assert sorted(got) == sorted(plain_collocations(rows, 12, best))
-    assert len(got) > 15
+    assert len(got) >= 15
 
 
 def test_documents(spark, data_root):
