@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plexus.operators import graph
+from plexus.operators import graph, suggestions
 from plexus.session import work_dir
 from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_table, write_text
 
@@ -73,6 +73,11 @@ def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.one_sided_friendships(_friend_lists(spark, tables_dir))
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each member up to k people they may know, by number of mutual friends."""
+    return suggestions.friend_suggestions(_friend_lists(spark, tables_dir), k)
+
+
 MUTUAL_COUNTS_SCHEMA = T.StructType([
     T.StructField("user_a", T.LongType()),
     T.StructField("user_b", T.LongType()),
@@ -253,6 +258,19 @@ SELECT user_id, count(*)::BIGINT AS n_triangles FROM (
 ) GROUP BY user_id
 """
 
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH {_FRIENDSHIPS_CTE},
+candidates AS (
+    SELECT a.u AS user_id, b.v AS suggested_id, count(*)::BIGINT AS n_mutual
+    FROM half a JOIN half b ON a.v = b.u AND b.v <> a.u
+    WHERE NOT EXISTS (SELECT 1 FROM half f WHERE f.u = a.u AND f.v = b.v)
+    GROUP BY 1, 2
+)
+SELECT user_id, (row_number() OVER best)::INTEGER AS rank, suggested_id, n_mutual FROM candidates
+WINDOW best AS (PARTITION BY user_id ORDER BY n_mutual DESC, suggested_id)
+QUALIFY rank <= 10
+"""
+
 ONE_SIDED_FRIENDSHIPS_SQL = """
 WITH entries AS (
     SELECT DISTINCT user_id, f AS friend_id
