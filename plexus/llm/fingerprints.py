@@ -6,8 +6,11 @@ two least hashes are selected, put back into the order they have in the text,
 and hashed together. Two texts agree in a bucket when they share both k-mers in
 the same order, so moved text lowers the likeness as edits do.
 
-K-mers are of words, or of characters for texts that are short or hardly have
-spaces. Everything is one expression of SQL functions over a text column.
+K-mers are of units: words between white space, and single characters where a
+script doesn't separate words or a word is very long. What is a unit depends on
+the characters beside it only, so an edit changes few k-mers, whatever the
+length and the script of the text. Everything is one expression of SQL functions
+over a text column.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from pyspark.sql import functions as F
 KMER = 4
 BUCKET_BITS = 6
 PLACE_BITS = 30  # the low bits of a packed k-mer say where it stands in the text
-SHORT_CHARS = 160
-CHARS_PER_SPACE = 40
+# Scripts without spaces between words: Thai to Myanmar, Khmer, kana, ideographs and their extensions.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+LONG_WORD = 32
+SPACE = r" \t\r\n"
+UNIT = rf"(?<![^{SPACE}])[^{SPACE}{UNSPACED}]{{1,{LONG_WORD}}}(?![^{SPACE}])|[^{SPACE}]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,13 +71,15 @@ def occurrence(kmers: Column, at: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: an array of at most 64 integers, one per bucket with a k-mer.
 
-    A null text counts as empty. Empty texts have the empty k-mer, so every
-    text has a fingerprint, and equal texts have equal ones.
+    A null text counts as empty. An empty text has the empty unit and a blank one
+    its characters, so every text has a fingerprint, and equal texts have equal ones.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    by_letter = (F.length(text) < SHORT_CHARS) | (spaces * CHARS_PER_SPACE < F.length(text))
-    units = F.when(by_letter, F.split(text, "")).otherwise(F.split(text, r"[ \n\t\r]+"))
+    # Where all units are words, splitting at white space gives the same ones sooner.
+    special = text.rlike(rf"[{UNSPACED}]|[^{SPACE}]{{{LONG_WORD + 1}}}")
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    units = F.when(special, F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))).when(trimmed == "", F.split(text, ""))
+    units = units.otherwise(F.split(trimmed, rf"[{SPACE}]+"))
     hashes = F.transform(units, lambda u: F.xxhash64(u))
 
     def kmers(h: Column) -> Column:
