@@ -5,11 +5,11 @@ window of the words after it, padded where its piece of text ends. ROLLUP then
 sums the windows by ever shorter prefixes, which gives the occurrences of every
 phrase of each length without listing them length by length.
 
-Most windows occur once and can't matter. A first pass counts pairs of
-neighbouring words by hash and sets a bit for each pair that is frequent;
-windows end before a pair without its bit. A bit shared by two pairs only
-leaves some window longer than needed. The bits take at most 16 MB, which go to
-all tasks.
+Most windows occur once and can't matter. Two passes before count the pairs,
+then the triples of neighbouring words by hash, and set a bit for each that is
+frequent; windows end before a pair or triple without its bit. A bit shared by
+two of them only leaves some window longer than needed. The bits take at most
+16 MB a pass, which go to all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-FILTER_BITS = 27  # the frequent pairs are marked in a table of 2 to this number of bits
+FILTER_BITS = 27  # frequent pairs and triples are marked in tables of 2 to this number of bits
 DEALT = 64  # parts in which the best phrases of one language are first looked for
 WORDS = ("w1", "w2", "w3", "w4")
 
@@ -37,31 +37,28 @@ def word_windows(docs: DataFrame, text_column: str, lang_column: str) -> DataFra
     return words.select("lang", F.inline(F.arrays_zip("w", *later))).toDF("lang", *WORDS)
 
 
-def pair_hash(first: str, second: str) -> Column:
-    return F.xxhash64("lang", first, second)
+def frequent_runs(windows: DataFrame, words: int, least: int) -> DataFrame:
+    """``cell`` and ``bits``: a table of bits, set where first ``words`` words with that hash occur ``least`` times or more."""
+    hashed = windows.where(F.col(WORDS[words - 1]).isNotNull()).select(F.xxhash64("lang", *WORDS[:words]).alias("run"))
+    often = hashed.groupBy("run").count().where(F.col("count") >= least)
+    return often.groupBy(cell(F.col("run")).alias("cell")).agg(F.bit_or(bit(F.col("run"))).alias("bits"))
 
 
-def frequent_pairs(windows: DataFrame, least: int) -> DataFrame:
-    """``cell`` and ``bits``: a table of bits, set where a pair of words with that hash occurs ``least`` times or more."""
-    often = windows.where("w2 IS NOT NULL").groupBy(pair_hash("w1", "w2").alias("pair")).count().where(F.col("count") >= least)
-    return often.groupBy(cell(F.col("pair")).alias("cell")).agg(F.bit_or(bit(F.col("pair"))).alias("bits"))
+def cell(run: Column) -> Column:
+    return F.shiftrightunsigned(run, 64 - FILTER_BITS + 6)
 
 
-def cell(pair: Column) -> Column:
-    return F.shiftrightunsigned(pair, 64 - FILTER_BITS + 6)
+def bit(run: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), run.bitwiseAND(63).cast("int"))
 
 
-def bit(pair: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), (pair.bitwiseAND(63)).cast("int"))
-
-
-def without_rare_pairs(windows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The windows, ended before the first pair of words that has no bit in ``pairs``."""
-    for k in range(1, len(WORDS)):
-        pair = F.when(F.col(WORDS[k]).isNotNull(), pair_hash(WORDS[k - 1], WORDS[k]))
-        marked = windows.withColumn("pair", pair).withColumn("cell", cell(F.col("pair"))).join(F.broadcast(pairs), "cell", "left")
-        frequent = F.coalesce(F.col("bits").bitwiseAND(bit(F.col("pair"))) != 0, F.lit(False))
-        windows = marked.select("lang", *WORDS[:k], *(F.when(frequent, F.col(w)).alias(w) for w in WORDS[k:]))
+def without_rare_runs(windows: DataFrame, words: int, frequent: DataFrame) -> DataFrame:
+    """The windows, ended before the last word of the first run of ``words`` that has no bit in ``frequent``."""
+    for k in range(words - 1, len(WORDS)):
+        run = F.when(F.col(WORDS[k]).isNotNull(), F.xxhash64("lang", *WORDS[k - words + 1 : k + 1]))
+        marked = windows.withColumn("run", run).withColumn("cell", cell(F.col("run"))).join(F.broadcast(frequent), "cell", "left")
+        stays = F.coalesce(F.col("bits").bitwiseAND(bit(F.col("run"))) != 0, F.lit(False))
+        windows = marked.select("lang", *WORDS[:k], *(F.when(stays, F.col(w)).alias(w) for w in WORDS[k:]))
     return windows
 
 
@@ -117,8 +114,9 @@ def collocations(
     words, repeated rows count each time, and other columns are ignored.
     """
     windows = word_windows(docs, text_column, lang_column)
-    pairs = frequent_pairs(windows, least).checkpoint()
-    counts = phrase_counts(without_rare_pairs(windows, pairs)).where((F.col("f") >= least) | (F.col("words") == 0)).checkpoint()
+    for words in (2, 3):
+        windows = without_rare_runs(windows, words, frequent_runs(windows, words, least).checkpoint())
+    counts = phrase_counts(windows).where((F.col("f") >= least) | (F.col("words") == 0)).checkpoint()
     phrases = counts.where("words > 1")
     kept = (
         scored(phrases, counts.where("words > 0"))
