@@ -15,8 +15,9 @@ documents loses at most about one sequence against an ideal packing.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.llm.worker import worker_tool
 from plexus.session import ship_package
 
 GROUPS = (24, 256)  # few groups suit many small pieces, many groups suit many large ones
@@ -34,6 +36,9 @@ MAX_WORD_CHARS = 64
 OUTPUT_ROWS = 4096
 TEXTS_AT_ONCE = 256
 WORDS_AT_ONCE = 8192
+PARTS_IN_TEXT = 256
+# Latin letters that stay single characters, and marks that begin no contraction and no special token.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!\"#$%&()*+,./:;=?@\[\\\]^_`{}~-]*)")
 
 
 def configurations(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -119,36 +124,65 @@ def pack_in_groups(lengths: np.ndarray, capacity: int, groups: int) -> tuple[np.
 
 
 class WordEncoder:
-    """Token ids of texts whose tokenizer never joins characters across a space."""
+    """Token ids of texts whose tokenizer never joins characters across a space.
+
+    New words cost most. Where the tokenizer also parts letters from the marks
+    behind them and ignores case, which is tried once on an example, words are
+    put together from their letters and marks. Those recur more often, and many
+    are encoded as one text, cut again at the tokens that end a word.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        joined, *parts = self.encode_each(["Abcé.,!", "abcé", ".,!"])
+        self.in_parts = bool(suffix) and joined == b"".join(parts)
+
+    def encode_each(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def learn_parts(self, new: list[str]) -> None:
+        """Encode ``new`` parts in texts of many."""
+        texts = [new[i : i + PARTS_IN_TEXT] for i in range(0, len(new), PARTS_IN_TEXT)]
+        for i in range(0, len(texts), 32):
+            some = texts[i : i + 32]
+            for parts, found in zip(some, self.tokenizer.encode_batch_fast([" ".join(t) for t in some], add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+                raw = ids.tobytes()
+                if len(ends) == len(parts):
+                    self.parts.update(zip(parts, map(raw.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+                else:  # some part is more than one word to the tokenizer
+                    self.parts.update(zip(parts, self.encode_each(parts)))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        new = [w for w in set(chain.from_iterable(words)) if w not in self.known]
+        if len(self.parts) > MAX_WORDS:
+            self.parts = {"": b""}
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        split = {w: (m[1].lower(), m[2]) for w, m in zip(new, map(LETTERS_AND_MARKS.fullmatch, new)) if m} if self.in_parts else {}
+        self.learn_parts(list(set(chain.from_iterable(split.values())).difference(self.parts)))
+        self.known.update((w, self.parts[letters] + self.parts[marks]) for w, (letters, marks) in split.items())
         # The library's results are large, so only some words are encoded at once.
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i : i + WORDS_AT_ONCE]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        whole = [w for w in new if w not in split]
+        for i in range(0, len(whole), WORDS_AT_ONCE):
+            part = whole[i : i + WORDS_AT_ONCE]
+            self.known.update(zip(part, self.encode_each(part)))
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
         for w in (w for w in new if len(w) > MAX_WORD_CHARS):
             del self.known[w]
+            self.parts.pop(split.get(w, ("-",))[0], None)
         return out
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of a Python worker, shared by its tasks."""
-    return WordEncoder(tokenizer_json)
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,
@@ -176,7 +210,7 @@ def pack_documents(
     names = ["id", "piece", "start", "length", "ids", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
+        encoder = worker_tool(WordEncoder, tokenizer_json)
         next_sequence = TaskContext.get().partitionId() << 33
         ids, pieces, held = [], [], 0
 

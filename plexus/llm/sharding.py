@@ -53,6 +53,7 @@ def shuffle_into_shards(
     position in its input partition as well as its key, so that rows with equal
     keys, which must share a shard, still spread over its buckets. Rows with a
     null key share a shard; null texts weigh nothing; repeated rows are all kept.
+    The same input, read in the same partitions, gives the same shards and slots.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -63,14 +64,17 @@ def shuffle_into_shards(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"),
         shard_of(F.col(key), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key), F.monotonically_increasing_id()), F.lit(buckets)).alias("bucket"),
+        F.xxhash64(F.col(key), F.col(text_column)).alias("content"),
     )
 
     def shuffle(group: pa.Table) -> pa.Table:
         shard, bucket = group["shard"][0].as_py(), group["bucket"][0].as_py()
-        order = np.random.default_rng([seed, shard, bucket]).permutation(len(group))
-        return group.take(pa.array(order)).append_column("place", pa.array(np.arange(len(group)), pa.int64()))
+        # Rows arrive in any order; the draw starts from one that their content gives.
+        by_content = np.argsort(group["content"].to_numpy(), kind="stable")
+        order = by_content[np.random.default_rng([seed, shard, bucket]).permutation(len(group))]
+        return group.drop(["content"]).take(pa.array(order)).append_column("place", pa.array(np.arange(len(group)), pa.int64()))
 
-    schema = T.StructType([*scattered.schema, T.StructField("place", T.LongType())])
+    schema = T.StructType([*scattered.drop("content").schema, T.StructField("place", T.LongType())])
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
     shuffled.write.partitionBy("shard").parquet(path)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.llm.worker import worker_tool
 from plexus.session import ship_package
 
 # Unicode white space, as the vocabulary's word pattern understands \s.
@@ -182,12 +183,6 @@ class TokenCounter:
         return sum(self.plain(part, chunk_chars) for part in parts) + len(parts) - 1
 
 
-@lru_cache(maxsize=1)
-def token_counter(tokenizer_json: str) -> TokenCounter:
-    """The counter of a Python worker, so that its tasks share what is compiled."""
-    return TokenCounter(tokenizer_json)
-
-
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text.
 
@@ -200,7 +195,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = token_counter(tokenizer_json)
+        counter = worker_tool(TokenCounter, tokenizer_json)
         for batch in batches:
             texts = (t or "" for t in map(pa.StringScalar.as_py, batch.column("text")))
             sizes = [(len(t.encode()), counter.count(t)) for t in texts]

@@ -76,6 +76,16 @@ def test_shards_hold_every_row_once(spark, odd_texts):
     assert shuffle_into_shards(df.limit(0), 7).count() == 0
 
 
+def test_shards_are_the_same_again(spark, odd_texts):
+    df = frame(spark, [f"{t} {i}" for i, t in enumerate(odd_texts * 10) if len(t or "") < 1000])
+    places = lambda: sorted(map(tuple, shuffle_into_shards(df.coalesce(1), 5).select("record.doc_id", "shard", "slot").collect()))
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    first = places()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    assert places() == first
+    spark.conf.set("spark.sql.shuffle.partitions", default)
+
+
 def test_fingerprints_follow_edits(spark, odd_texts):
     draw = random.Random(2)
     words = [f"word{i}" for i in range(500)]
