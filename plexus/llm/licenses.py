@@ -1,12 +1,15 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
 A multinomial logistic regression over sparse word n-grams tells licence
-families from each other and from ordinary prose. It is trained on variations of
-well-known notices (cut, surrounded by prose) against paragraphs of the corpus
-and notices with their words out of order. Its probabilities are calibrated on
-held-out paragraphs, which gives the class of unknown text a meaning of its own.
-It judges every passage that repeats enough of a notice, so a paragraph can name
-several licences.
+families from each other and from unknown text. It is trained on variations of
+well-known notices (cut, surrounded by prose) against paragraphs of the corpus,
+notices with their words out of order, and notices of licences that don't exist:
+with another name or version. Its probabilities are calibrated on held-out
+paragraphs, which gives the class of unknown text a meaning of its own.
+
+Every passage that repeats enough of some notice is put to the classifier, so a
+paragraph can name several licences. The classifier says which family it is, if
+any; a notice of that family must then confirm it.
 """
 
 from __future__ import annotations
@@ -49,6 +52,10 @@ NOTICES = {
         "This project is released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
+    "Apache-1.1": (
+        "Licensed under the Apache Software License, Version 1.1.",
+        "Licensed under the Apache License, Version 1.1.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -58,6 +65,10 @@ NOTICES = {
         "You can redistribute this library and/or modify it under the terms of the GNU Lesser General Public License",
         "free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -74,11 +85,41 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "MPL-1.1": (
+        "Licensed under the Mozilla Public License, version 1.1.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    ),
     "public-domain": (
         "Released into the public domain under CC0 1.0.",
         "This is free and unencumbered software released into the public domain.",
     ),
 }
+# Words that tell licences apart; with others in their place, a notice is of no known licence.
+NAMES = frozenset(
+    "mit apache bsd gnu general affero lesser mozilla eclipse isc cc by creative commons attribution "
+    "sharealike noncommercial noderivatives unencumbered domain cc0".split()
+)
+NEAR = 3  # words on both sides of a passage that the classifier also sees
 PARAGRAPH = re.compile(r"\S[^\n]*(?:\n[^\S\n]*\S[^\n]*)*")
 WORD = re.compile(r"(?:[A-Za-z0-9]|[^\x00-\x7f\s])+")  # the places of what words_of returns
 CLOSING = ".,;:!?)\"'"  # belongs to the word before it
@@ -93,6 +134,19 @@ def ngrams(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + n]) for n in NGRAMS for i in range(len(words) - n + 1)}
 
 
+def renamed(words: list[str], family: str, draw: random.Random) -> list[str] | None:
+    """A notice of no known licence: some of its name replaced, or its version where the family has one."""
+    of_version = [i for i, w in enumerate(words) if w.isdigit()] if family[-1].isdigit() else []
+    of_name = [i for i, w in enumerate(words) if w in NAMES]
+    if of_version and draw.random() < 0.5:
+        changed = {of_version[0]: str(draw.randint(3, 9))}
+    elif of_name:
+        changed = {i: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for i in draw.sample(of_name, draw.randint(1, len(of_name)))}
+    else:
+        return None
+    return [changed.get(i, w) for i, w in enumerate(words)]
+
+
 def variations(prose: list[list[str]], seed: int = 0) -> Iterator[tuple[list[str], str]]:
     """Training paragraphs, as words, with their family."""
     draw = random.Random(seed)
@@ -102,6 +156,9 @@ def variations(prose: list[list[str]], seed: int = 0) -> Iterator[tuple[list[str
                 cut = words[: max(5, draw.randint(len(words) * 3 // 4, len(words)))]
                 around = draw.choice(prose)[: draw.choice((0, 0, 5, 15, 30))] if prose else []
                 yield (cut + around if draw.random() < 0.5 else around + cut), family
+                other = renamed(words, family, draw)
+                if other:
+                    yield (other + around if draw.random() < 0.5 else around + other), UNKNOWN
             for _ in range(VARIATIONS // 2):
                 yield draw.sample(words, len(words)), UNKNOWN
     yield from ((words, UNKNOWN) for words in prose)
@@ -168,12 +225,15 @@ class LicenceModel:
                         stretches.append([start, start + len(window)])
         found = []
         for i, stretches in repeated.items():
-            family, grams = notices[i]
             for start, end in stretches:
-                for first, last, likeness, covered in passages(words, start, end, grams, least_likeness):
-                    chances = self.probabilities(self.columns(ngrams(words[first:last])))
-                    probability = float(chances[self.classes.index(family)])
-                    if probability >= least_probability:
+                for first, last, _, covered in passages(words, start, end, notices[i][1], least_likeness):
+                    passage = ngrams(words[max(0, first - NEAR) : last + NEAR])
+                    chances = self.probabilities(self.columns(passage))
+                    family, probability = self.classes[int(chances.argmax())], float(chances.max())
+                    if family == UNKNOWN or probability < least_probability:
+                        continue
+                    likeness = self.likeness(family, passage)
+                    if likeness >= least_likeness - 1e-9:
                         found.append(Notice(first, last, family, probability, likeness, covered))
         return settled(found)
 
