@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,10 @@ OUTPUT_ROWS = 4096
 TEXTS_AT_ONCE = 256
 WORDS_AT_ONCE = 8192
 PARTS_IN_TEXT = 256
-# Latin letters that stay single characters, and marks that begin no contraction and no special token.
-LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!\"#$%&()*+,./:;=?@\[\\\]^_`{}~-]*)")
+# How some tokenizers split words, and the same for lower-case letters among the first 256 characters.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS, NUMBERS, SPACES = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+PARTS = re.compile(rf"[{LETTERS}]+|[{NUMBERS}]|'s|'t|'re|'ve|'m|'ll|'d|[^{SPACES}{LETTERS}{NUMBERS}]+")
 
 
 def configurations(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -126,63 +128,69 @@ def pack_in_groups(lengths: np.ndarray, capacity: int, groups: int) -> tuple[np.
 class WordEncoder:
     """Token ids of texts whose tokenizer never joins characters across a space.
 
-    New words cost most. Where the tokenizer also parts letters from the marks
-    behind them and ignores case, which is tried once on an example, words are
-    put together from their letters and marks. Those recur more often, and many
-    are encoded as one text, cut again at the tokens that end a word.
+    Words are encoded once and remembered. Where the tokenizer ignores case and
+    splits words as ``PARTS`` does, texts of Latin letters are taken apart the
+    same way. Parts recur more often than words with their marks do, and many new
+    ones are encoded as one text, which is cut again at the tokens that end a word.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.added = [token["content"] for token in spec.get("added_tokens", [])]
+        vocabulary, suffix = self.tokenizer.get_vocab(), spec["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        joined, *parts = self.encode_each(["Abcé.,!", "abcé", ".,!"])
-        self.in_parts = bool(suffix) and joined == b"".join(parts)
+        splits = [step.get("pattern") for step in (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+        upper, lower = self.encode_each(["ABCÉ", "abcé"])
+        self.in_parts = bool(suffix) and {"Regex": SPLIT} in splits and upper == lower
 
     def encode_each(self, words: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def learn_words(self, new: list[str]) -> None:
+        # The library's results are large, so only some words are encoded at once.
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some = new[i : i + WORDS_AT_ONCE]
+            self.known.update(zip(some, self.encode_each(some)))
+
     def learn_parts(self, new: list[str]) -> None:
-        """Encode ``new`` parts in texts of many."""
-        texts = [new[i : i + PARTS_IN_TEXT] for i in range(0, len(new), PARTS_IN_TEXT)]
-        for i in range(0, len(texts), 32):
-            some = texts[i : i + 32]
-            for parts, found in zip(some, self.tokenizer.encode_batch_fast([" ".join(t) for t in some], add_special_tokens=False)):
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some = [new[k : k + PARTS_IN_TEXT] for k in range(i, min(i + WORDS_AT_ONCE, len(new)), PARTS_IN_TEXT)]
+            for parts, found in zip(some, self.tokenizer.encode_batch_fast([" ".join(p) for p in some], add_special_tokens=False)):
                 ids = np.array(found.ids, "<u4")
-                ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-                raw = ids.tobytes()
-                if len(ends) == len(parts):
-                    self.parts.update(zip(parts, map(raw.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
-                else:  # some part is more than one word to the tokenizer
-                    self.parts.update(zip(parts, self.encode_each(parts)))
+                ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+                self.known.update(zip(parts, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        if len(self.parts) > MAX_WORDS:
-            self.parts = {"": b""}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        split = {w: (m[1].lower(), m[2]) for w, m in zip(new, map(LETTERS_AND_MARKS.fullmatch, new)) if m} if self.in_parts else {}
-        self.learn_parts(list(set(chain.from_iterable(split.values())).difference(self.parts)))
-        self.known.update((w, self.parts[letters] + self.parts[marks]) for w, (letters, marks) in split.items())
-        # The library's results are large, so only some words are encoded at once.
-        whole = [w for w in new if w not in split]
-        for i in range(0, len(whole), WORDS_AT_ONCE):
-            part = whole[i : i + WORDS_AT_ONCE]
-            self.known.update(zip(part, self.encode_each(part)))
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
-        for w in (w for w in new if len(w) > MAX_WORD_CHARS):
-            del self.known[w]
-            self.parts.pop(split.get(w, ("-",))[0], None)
+        split, in_parts = [], []
+        for text in texts:
+            plain = self.in_parts and is_latin(text) and not any(token in text for token in self.added)
+            split.append(PARTS.findall(text.lower()) if plain else text.replace("\n", " ").split(" "))
+            in_parts.append(plain)
+        parts = set(chain.from_iterable(compress(split, in_parts))).difference(self.known)
+        self.learn_parts(list(parts))
+        words = set(chain.from_iterable(words for words, plain in zip(split, in_parts) if not plain)).difference(self.known)
+        self.learn_words(list(words))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        for word in [w for w in parts | words if len(w) > MAX_WORD_CHARS]:
+            del self.known[word]
         return out
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are among the first 256, which no normalisation but that of case changes."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,

@@ -6,7 +6,7 @@ the words beside seeds are lexical patterns, the values seen beside those words
 are instances, and both are scored on their graph in turn. A pattern is trusted
 for a kind when nearly all distinct values beside it are believed to be of that
 kind; a value beside a trusted pattern is then believed to be of it too, and
-supports further patterns in the next round.
+supports further patterns in the next round, until a round finds nothing new.
 
 Tasks read each text once and write its spans and candidates to a table beside
 the session's checkpoints. Scoring joins and groups that much smaller table.
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from plexus.session import ship_package, work_dir
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_TRUST = 0.9  # share of a pattern's distinct values that are believed to be of its kind
 MIN_SEEDS = 5  # and the least number of them
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,7 +34,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"[0-9]++((?:\.[0-9]++){3})?+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBERED = re.compile(r"[0-9]\S*+")
+# Words with a digit or an @, and the groups of digits that follow them.
+VALUE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9().-]*[0-9](?!\S))*+")
 TEXTS_AT_ONCE = 512
 EDGES = "\"'.,;:()[]<>=!?"
 
@@ -78,28 +78,25 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Words with five digits or more that touch none of ``spans``."""
+    """Words and groups of digits with five digits or more, and words with an @, that touch none of ``spans``."""
     taken = iter([*spans, (len(text) + 1, len(text) + 1, "")])
     start_taken, end_taken, _ = next(taken)
-    for m in NUMBERED.finditer(text):
-        start, end = m.span()
-        while start and not text[start - 1].isspace() and m.start() - start < 64:
-            start -= 1
-        word = text[start:end]
-        end -= len(word) - len(word.rstrip(EDGES))
-        start += len(word) - len(word.lstrip(EDGES))
+    for m in VALUE.finditer(text):
+        value = m[0]
+        start, end = m.start() + len(value) - len(value.lstrip(EDGES)), m.end() - len(value) + len(value.rstrip(EDGES))
         while end_taken <= start:
             start_taken, end_taken, _ = next(taken)
-        if start_taken >= end and end - start <= 128 and sum(c in "0123456789" for c in word) >= 5:
+        if start < end <= start_taken and ("@" in value or sum(map(value.count, "0123456789")) >= 5):
             yield start, end
 
 
-def contexts(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns of a span: the word before it and the word after it."""
-    before = text[max(0, start - 48) : start].split()
-    after = text[end : end + 48].lstrip(EDGES).split()
-    words = (("before", before[-1:]), ("after", after[:1]))
-    return [f"{side} {w.strip(EDGES).lower()}" for side, found in words for w in found if w.strip(EDGES)]
+def contexts(text: str, spans: list[tuple[int, int, str | None]]) -> Iterator[list[str]]:
+    """The lexical patterns of each span: the word before it and the word after it, up to the next span."""
+    ends, starts = [0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans[1:]), len(text)]
+    for (start, end, _), free, until in zip(spans, ends, starts):
+        before, after = text[free:start].rsplit(None, 1)[-1:], text[end:until].lstrip(EDGES).split(None, 1)[:1]
+        words = (("before", before), ("after", after))
+        yield [f"{side} {w.strip().strip(EDGES).lower()}" for side, found in words for w in found if w.strip().strip(EDGES)]
 
 
 def value_hash(value: str) -> int:
@@ -107,31 +104,35 @@ def value_hash(value: str) -> int:
     return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def believed_values(seen: DataFrame, rounds: int, min_trust: float, min_seeds: int) -> DataFrame:
+def believed_values(seen: DataFrame, min_trust: float, min_seeds: int) -> DataFrame:
     """``value`` and ``kind`` of values without a fixed format that trusted patterns lead to.
 
-    ``seen`` has ``value``, ``kind`` (null for candidates) and ``patterns``.
+    ``seen`` has ``value``, ``kind`` (null for candidates) and ``patterns``. A
+    value keeps the kind that it gets first.
     """
     edges = seen.select("value", "kind", F.explode("patterns").alias("pattern")).distinct().checkpoint()
-    believed = edges.where("kind is not null").select("value", "kind").distinct()
-    for _ in range(rounds):
-        per_pattern = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"))
-        known = edges.select("pattern", "value").distinct().join(believed, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+    per_pattern = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= min_seeds).checkpoint()
+    pairs = edges.select("pattern", "value").distinct()
+    asked = edges.where("kind is null").select("value", "pattern")
+    seeds = edges.where("kind is not null").select("value", "kind").distinct()
+    believed, learnt, new = seeds, seeds.limit(0), True
+    while new:
+        known = pairs.join(believed, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known"))
         trusted = known.join(per_pattern, "pattern").where((F.col("known") >= min_seeds) & (F.col("known") >= min_trust * F.col("values")))
         # A value that patterns of several kinds lead to takes the kind with most known values.
-        new = (
-            edges.where("kind is null").join(trusted.select("pattern", F.col("kind").alias("of"), "known"), "pattern")
-            .groupBy("value").agg(F.max(F.struct("known", "of"))["of"].alias("kind"))
+        found = (
+            asked.join(believed, "value", "left_anti").join(trusted.select("pattern", F.col("kind").alias("of"), "known"), "pattern")
+            .groupBy("value").agg(F.max(F.struct("known", "of"))["of"].alias("kind")).checkpoint()
         )
-        believed = edges.where("kind is not null").select("value", "kind").distinct().unionByName(new).checkpoint()
-    return believed.join(edges.where("kind is null").select("value").distinct(), "value", "left_semi")
+        new = not found.isEmpty()
+        believed, learnt = believed.unionByName(found), learnt.unionByName(found)
+    return learnt
 
 
 def find_personal_data(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    rounds: int = ROUNDS,
     min_trust: float = MIN_TRUST,
     min_seeds: int = MIN_SEEDS,
     keep: tuple[str, ...] = (),
@@ -160,12 +161,12 @@ def find_personal_data(
             for text in batch.column("text").to_pylist():
                 text = text or ""
                 spans = fixed_spans(text)
-                both = [*spans, *((s, e, None) for s, e in candidates(text, spans))]
+                both = sorted([*spans, *((s, e, None) for s, e in candidates(text, spans))], key=lambda span: span[:2])
                 fixed.append([dict(zip(("start", "end", "kind"), s)) for s in spans])
                 seen.append(
                     [
-                        {"start": s, "end": e, "kind": k, "value": value_hash(text[s:e]), "patterns": contexts(text, s, e)}
-                        for s, e, k in both
+                        {"start": s, "end": e, "kind": k, "value": value_hash(text[s:e]), "patterns": patterns}
+                        for (s, e, k), patterns in zip(both, contexts(text, both))
                     ]
                 )
             yield pa.RecordBatch.from_arrays(
@@ -184,7 +185,7 @@ def find_personal_data(
 
     found = spark.read.parquet(path)
     sights = found.select("row", F.inline("seen"))
-    believed = believed_values(sights, rounds, min_trust, min_seeds).withColumnRenamed("kind", "like")
+    believed = believed_values(sights, min_trust, min_seeds).withColumnRenamed("kind", "like")
     learnt = (
         sights.where("kind is null").join(believed, "value").groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", F.concat(F.lit("like_"), "like").alias("kind")))).alias("learnt"))
