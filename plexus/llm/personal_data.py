@@ -34,10 +34,11 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"[0-9]++((?:\.[0-9]++){3})?+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Words with a digit or an @, and the groups of digits that follow them.
-VALUE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9().-]*[0-9](?!\S))*+")
-TEXTS_AT_ONCE = 512
 EDGES = "\"'.,;:()[]<>=!?"
+# Groups of digits, and other words with a digit or an @.
+GROUP = r"[(+]?[0-9][0-9().-]*+"
+VALUE = re.compile(rf"(?<!\S)(?:{GROUP}(?:\x20{GROUP})*(?![^\s{re.escape(EDGES)}])|[^\s0-9@]*+[0-9@]\S*+)")
+TEXTS_AT_ONCE = 512
 
 
 def passes_luhn(digits: str) -> bool:
