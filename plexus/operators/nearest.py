@@ -78,4 +78,4 @@ def closest(vectors: DataFrame, k: int = 10, block_rows: int = 1024) -> DataFram
         return np.minimum(2 * (a @ b.T) - (a * a).sum(1)[:, None] - (b * b).sum(1), 0)
 
     found = best_partners(vectors.withColumn("excluded", F.array("id")), vectors, k, nearness, block_rows)
-    return found.select("id", "rank", "partner_id", F.sqrt(-F.col("score")).alias("distance"))
+    return found.select("id", "rank", "partner_id", F.sqrt(F.abs("score")).alias("distance"))

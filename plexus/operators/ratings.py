@@ -40,12 +40,31 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     any unit. Both aggregates have fixed-width buffers, so Spark plans a hash aggregate with map-side
     combining (a maximum over a struct would force a sort-based aggregate).
     """
+    return valid_ratings(ratings).groupBy("user_id", "movie_id").agg(*_latest())
+
+
+def _latest() -> list[Column]:
     order = F.col("ts").cast("decimal(19,0)") * 10 + F.col("rating").cast("decimal(10,9)")
-    return (
-        valid_ratings(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max_by("rating", order).alias("rating"), F.max("ts").alias("ts"))
+    return [F.max_by("rating", order).alias("rating"), F.max("ts").alias("ts")]
+
+
+def rating_when_tagged(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """``user_id, movie_id, tag, ts, rating, rated_ts``: each tag with the member's rating of the movie at that time.
+
+    That is the latest valid rating given before the tag or together with it;
+    without one, both columns are null. Repeated tag lines count once. Ratings
+    meet only the moments at which their member tagged their movie, and one
+    rating per moment is left before tags join, so a movie that holds a large
+    share of ratings or tags is never one group.
+    """
+    tagged = tags.where(F.col("tag").isNotNull()).select("user_id", "movie_id", "tag", "ts").distinct()
+    moments = tagged.select("user_id", "movie_id", F.col("ts").alias("tagged_ts")).distinct()
+    in_force = (
+        valid_ratings(ratings).join(moments, ["user_id", "movie_id"]).where("ts <= tagged_ts")
+        .groupBy("user_id", "movie_id", "tagged_ts").agg(*_latest())
+        .withColumnsRenamed({"ts": "rated_ts", "tagged_ts": "ts"})
     )
+    return tagged.join(in_force, ["user_id", "movie_id", "ts"], "left").select("user_id", "movie_id", "tag", "ts", "rating", "rated_ts")
 
 
 def movie_rating_sums(current: DataFrame) -> DataFrame:

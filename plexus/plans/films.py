@@ -57,6 +57,11 @@ def avg_rating_by_tag(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_T
     return rt.avg_rating_by_tag(_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
 
 
+def rating_when_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag with the rating that its member had given the movie by then."""
+    return rt.rating_when_tagged(_ratings(spark, tables_dir), _tags(spark, tables_dir))
+
+
 def avg_rating_by_tag_per_tagging(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """As ``avg_rating_by_tag``, one row per tagging event."""
     return rt.avg_rating_by_tag_per_tagging(_ratings(spark, tables_dir), _tags(spark, tables_dir), tag)
@@ -277,3 +282,13 @@ SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
 FROM film_ratings WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
 GROUP BY user_id, movie_id
 """
+
+RATING_WHEN_TAGGED_SQL = """
+WITH tags AS (SELECT DISTINCT user_id, movie_id, tag, ts FROM film_tags WHERE tag IS NOT NULL)
+SELECT t.user_id, t.movie_id, t.tag, t.ts, r.rating, r.ts AS rated_ts
+FROM tags t LEFT JOIN LATERAL (
+    SELECT rating, ts FROM film_ratings f
+    WHERE f.user_id = t.user_id AND f.movie_id = t.movie_id AND f.ts <= t.ts AND f.rating BETWEEN 0.5 AND 5.0
+    ORDER BY f.ts DESC, f.rating DESC LIMIT 1
+) r ON TRUE
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plexus.operators import graph, suggestions
+from plexus.operators import graph, network, suggestions
 from plexus.session import work_dir
 from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_table, write_text
 
@@ -78,6 +78,21 @@ def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return suggestions.friend_suggestions(_friend_lists(spark, tables_dir), k)
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every member with a friend."""
+    return network.friend_communities(_friend_lists(spark, tables_dir))
+
+
+def friend_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely connected a group each member belongs to."""
+    return network.friend_cores(_friend_lists(spark, tables_dir))
+
+
+def member_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every member, passed on along friend lists."""
+    return network.member_influence(_friend_lists(spark, tables_dir))
+
+
 MUTUAL_COUNTS_SCHEMA = T.StructType([
     T.StructField("user_a", T.LongType()),
     T.StructField("user_b", T.LongType()),

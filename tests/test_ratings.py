@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from helpers import assert_same_rows, duck_rows
@@ -109,3 +111,23 @@ def test_current_rating_is_exact_in_any_unit_of_time(spark, unit):
     for rows in (events, events[::-1]):
         df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").coalesce(1)
         assert {(r.user_id, r.rating, r.ts) for r in rt.current_ratings(df).collect()} == {(1, 3.5, now), (2, 0.5, now + 1)}
+
+
+def test_rating_when_tagged_equals_a_nested_loop(spark, data_root):
+    draw = random.Random(2)
+    some = lambda values: draw.choice(values)
+    ratings = [(some([1, 2]), some([1, 2]), some([0.5, 3.0, 5.0, 5.5, 0.0, None]), draw.randint(0, 12)) for _ in range(60)]
+    tags = [(some([1, 2, 3]), some([1, 2]), some(["a", "A ", None]), draw.randint(-1, 15)) for _ in range(60)]
+    want = set()
+    for user, movie, tag, ts in tags:
+        before = [(t, r) for u, m, r, t in ratings if (u, m) == (user, movie) and t <= ts and r is not None and 0.5 <= r <= 5]
+        rated, rating = max(before, default=(None, None))
+        want |= {(user, movie, tag, ts, rating, rated)} if tag is not None else set()
+    columns = "user_id bigint, movie_id bigint"
+    got = rt.rating_when_tagged(
+        spark.createDataFrame(ratings, f"{columns}, rating double, ts bigint"), spark.createDataFrame(tags, f"{columns}, tag string, ts bigint")
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    for folder in ("sf0.001", "odd"):
+        tables = str(data_root / folder)
+        assert_same_rows(films.rating_when_tagged(spark, tables), *duck_rows(tables, films.RATING_WHEN_TAGGED_SQL))
