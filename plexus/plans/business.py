@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plexus.operators import reviews as rv
+from plexus.operators import spread
 from plexus.session import work_dir
 from plexus.sources import read_businesses, read_reviews, read_table, write_csv, write_table
 from plexus.sources.text_formats import CSV_TEXT_OPTIONS
 
 DEFAULT_AREA = "Palo Alto"
+COMPARED_AREAS = (DEFAULT_AREA, "Brackenford")
+FRACTIONS = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +46,25 @@ def top_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return rv.top_businesses(_reviews(spark, tables_dir), _businesses(spark, tables_dir), k)
 
 
+def star_quantiles_by_area(
+    spark: SparkSession,
+    tables_dir: str,
+    summaries_dir: str | None = None,
+    areas: tuple[str, ...] = COMPARED_AREAS,
+    fractions: tuple[float, ...] = FRACTIONS,
+) -> DataFrame:
+    """How the stars of businesses are spread in each of ``areas``.
+
+    The areas' summaries of these reviews are added to the table at
+    ``summaries_dir``, and the result covers all that lie there. Later reviews
+    in a folder of their own need the same ``summaries_dir`` only; the earlier
+    ones aren't read again.
+    """
+    summaries_dir = summaries_dir or work_dir(spark, "star-summaries")
+    spread.star_summaries(_reviews(spark, tables_dir), _businesses(spark, tables_dir), areas).write.mode("append").parquet(summaries_dir)
+    return spread.star_quantiles(spread.merged_summaries(spark.read.parquet(summaries_dir)), fractions)
+
+
 def top_businesses_limit_first(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top k reviewed ids first, then only those found in the directory."""
     return rv.top_businesses(_reviews(spark, tables_dir), _businesses(spark, tables_dir), k, limit_first=True)

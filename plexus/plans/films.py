@@ -292,3 +292,12 @@ FROM tags t LEFT JOIN LATERAL (
     ORDER BY f.ts DESC, f.rating DESC LIMIT 1
 ) r ON TRUE
 """
+
+RATING_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM film_ratings WHERE rating BETWEEN 0.5 AND 5.0),
+marked AS (
+    SELECT user_id, ts, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 604800, TRUE)::INTEGER AS starts FROM events
+),
+numbered AS (SELECT user_id, ts, sum(starts) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS n_ratings FROM numbered GROUP BY user_id, session
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators import clustering as cl
+from plexus.operators import likes
 from plexus.operators import ratings as rt
 from plexus.operators import recommend as rc
 from plexus.operators.nearest import closest
@@ -37,6 +38,11 @@ def cluster_items_with_id(spark: SparkSession, tables_dir: str, k: int = 10, see
     return cl.cluster_items(_valid_vectors(spark, tables_dir), k=k, seed=seed, id_as_feature=True)
 
 
+def liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies that people like who also like certain others."""
+    return likes.liked_together(current_ratings(spark, tables_dir))
+
+
 def item_cluster_report(
     spark: SparkSession, matrix_path: str, films: DataFrame, out_dir: str, k: int = 10, seed: int = 1, n: int = 5
 ) -> DataFrame:

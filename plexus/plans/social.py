@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plexus.operators import graph, network, suggestions
+from plexus.operators import graph, network, people, suggestions
 from plexus.session import work_dir
 from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_table, write_text
 
@@ -93,6 +93,11 @@ def member_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.member_influence(_friend_lists(spark, tables_dir))
 
 
+def same_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of the partner site who have a profile here, up to two typing errors apart."""
+    return people.same_people(read_table(spark, tables_dir, "profiles"), read_table(spark, tables_dir, "partner_members"))
+
+
 MUTUAL_COUNTS_SCHEMA = T.StructType([
     T.StructField("user_a", T.LongType()),
     T.StructField("user_b", T.LongType()),
