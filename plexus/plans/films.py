@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import ratings as rt
 from plexus.session import work_dir
-from plexus.sources import parse_tag_lines, read_movies, read_ratings, read_table, read_tags, write_table
+from plexus.sources import parse_film_lines, parse_rating_lines, parse_tag_lines, read_movies, read_ratings, read_table, read_tags, write_table
 
 DEFAULT_TAG = "action"
 DEFAULT_GENRE = "Thriller"
@@ -184,6 +184,28 @@ def load_tag_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(out_dir)
 
 
+def load_rating_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import archived ratings and movies; return each rating event once with its movie's title and genres.
+
+    Writes ``ratings``, ``movies`` (of several lines with the same id the last
+    one) and ``broken_lines``, with the reason for each, under ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "rating-archive")
+    parsed = {
+        "rating": parse_rating_lines(read_table(spark, tables_dir, "rating_lines")),
+        "film": parse_film_lines(read_table(spark, tables_dir, "film_lines")),
+    }
+    broken = [lines.where("reason IS NOT NULL").select(F.lit(kind).alias("file"), "line_no", "line", "reason") for kind, lines in parsed.items()]
+    write_table(broken[0].unionByName(broken[1]), f"{out_dir}/broken_lines")
+    events, films = (lines.where("reason IS NULL") for lines in parsed.values())
+    write_table(events.select("user_id", "movie_id", "rating", "ts").distinct(), f"{out_dir}/ratings")
+    last = F.max_by(F.struct("title", "genres"), "line_no").alias("last")
+    write_table(films.groupBy("movie_id").agg(last).select("movie_id", "last.*"), f"{out_dir}/movies")
+    return spark.read.parquet(f"{out_dir}/ratings").join(spark.read.parquet(f"{out_dir}/movies"), "movie_id", "left").select(
+        "user_id", "movie_id", "rating", "ts", "title", "genres"
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables as views of the same names.
 
@@ -301,3 +323,19 @@ marked AS (
 numbered AS (SELECT user_id, ts, sum(starts) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
 SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS n_ratings FROM numbered GROUP BY user_id, session
 """
+
+LOAD_RATING_ARCHIVE_SQL = """
+WITH r AS (SELECT string_split(line, '::') AS f FROM rating_lines),
+events AS (
+    SELECT DISTINCT f[1]::BIGINT AS user_id, f[2]::BIGINT AS movie_id, f[3]::DOUBLE AS rating, f[4]::BIGINT AS ts FROM r
+    WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
+      AND regexp_full_match(f[3], '[0-9]+([.][0-9]+)?') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+      AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS DOUBLE) BETWEEN 0.5 AND 5
+),
+m AS (SELECT line_no, string_split(line, '::') AS f FROM film_lines),
+movies AS (
+    SELECT f[1]::BIGINT AS movie_id, arg_max(f[2], line_no) AS title, arg_max(f[3], line_no) AS genres FROM m
+    WHERE len(f) = 3 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL GROUP BY 1
+)
+SELECT user_id, movie_id, rating, ts, title, genres FROM events LEFT JOIN movies USING (movie_id)
+"""

@@ -18,7 +18,7 @@ from plexus.operators import recommend as rc
 from plexus.operators.nearest import closest
 from plexus.plans.films import current_ratings
 from plexus.session import ship_package, work_dir
-from plexus.sources import read_item_matrix, read_table, write_table, write_text
+from plexus.sources import read_exact_text, read_item_matrix, read_table, write_table, write_text
 
 VECTOR_WIDTH = 40
 
@@ -54,14 +54,8 @@ def item_cluster_report(
     vectors = cl.valid_vectors(read_item_matrix(spark, matrix_path).dropna(subset=["movie_id"]), VECTOR_WIDTH)
     assignments = cl.cluster_items(vectors, k=k, seed=seed)
     examples = cl.cluster_examples(assignments, films, n)
-    write_text(examples, out_dir, sep="\t", mode="errorifexists", single_file=True, order_by=["cluster", "movie_id"])
-    parts = F.split("value", "\t")
-    return spark.read.text(out_dir).select(
-        F.get(parts, 0).cast("int").alias("cluster"),
-        F.get(parts, 1).cast("bigint").alias("movie_id"),
-        F.get(parts, 2).alias("title"),
-        F.get(parts, 3).alias("genres"),
-    )
+    write_text(examples, out_dir, sep="\t", mode="errorifexists", single_file=True, order_by=["cluster", "movie_id"], exact=True)
+    return read_exact_text(spark, out_dir, "cluster int, movie_id bigint, title string, genres string")
 
 
 def _titles(spark: SparkSession, tables_dir: str, id_: str, title: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from plexus.operators import graph, network, people, suggestions
 from plexus.session import work_dir
-from plexus.sources import read_adjacency, read_profiles, read_table, write_csv, write_table, write_text
+from plexus.sources import read_adjacency, read_exact_text, read_profiles, read_table, write_csv, write_table, write_text
 
 # Pairs asked for by default in the pair report: the specification's examples,
 # including a reversed repeat and a member paired with itself.
@@ -145,6 +145,12 @@ def mutual_friends_for_pairs_report(
     )
 
 
+PAIR_PROFILES = (
+    "n_mutual bigint, user_a bigint, first_name_a string, last_name_a string, address_a string, "
+    "user_b bigint, first_name_b string, last_name_b string, address_b string"
+)
+
+
 def top_friend_pairs_report(
     spark: SparkSession,
     adjacency_path: str,
@@ -161,26 +167,9 @@ def top_friend_pairs_report(
     report = graph.attach_profiles(top, read_profiles(spark, profiles_path), how="inner")
     write_text(
         report, out_dir, sep="\t", mode="errorifexists", single_file=True,
-        order_by=[F.desc("n_mutual"), "user_a", "user_b"],
+        order_by=[F.desc("n_mutual"), "user_a", "user_b"], exact=True,
     )
-    return read_pair_profile_lines(spark, out_dir)
-
-
-def read_pair_profile_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back the tab-separated pair report (empty fields as nulls)."""
-    parts = F.split("value", "\t")
-    names = [
-        "n_mutual", "user_a", "first_name_a", "last_name_a", "address_a",
-        "user_b", "first_name_b", "last_name_b", "address_b",
-    ]
-    cols = []
-    for i, name in enumerate(names):
-        field = F.get(parts, i)
-        if name in ("n_mutual", "user_a", "user_b"):
-            cols.append(field.cast("bigint").alias(name))
-        else:
-            cols.append(F.when(field != "", field).alias(name))
-    return spark.read.text(path).select(*cols)
+    return read_exact_text(spark, out_dir, PAIR_PROFILES)
 
 
 def load_friend_lists(spark: SparkSession, adjacency_path: str, out_dir: str) -> DataFrame:

@@ -165,6 +165,36 @@ def parse_tag_lines(lines: DataFrame) -> DataFrame:
     ).dropna().where("tag <> ''")
 
 
+def _archive_lines(lines: DataFrame, names: list[str], reason: Column) -> DataFrame:
+    """``line_no, line``, the fields between double colons as texts, and ``reason``: why the line is no record, or null."""
+    fields = F.split("line", "::")
+    split = lines.select("line_no", "line", F.size(fields).alias("n"), *(F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(names)))
+    return split.withColumn("reason", F.when(F.col("n") != len(names), f"not {len(names)} fields").otherwise(reason)).drop("n")
+
+
+def _is_number(field: str) -> Column:
+    return F.col(field).rlike(r"^[0-9]+\z") & F.col(field).try_cast("bigint").isNotNull()
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """``line_no, line, user_id, movie_id, rating, ts, reason`` of ``user::movie::rating::time`` lines.
+
+    Broken lines have a ``reason``; their other columns mean nothing.
+    """
+    value = F.col("rating").try_cast("double")
+    reason = F.when(~(_is_number("user_id") & _is_number("movie_id") & _is_number("ts")), "an id or the time is no number")
+    reason = reason.when(~(F.col("rating").rlike(r"^[0-9]+(\.[0-9]+)?\z") & value.between(0.5, 5.0)), "no rating from 0.5 to 5")
+    parsed = _archive_lines(lines, ["user_id", "movie_id", "rating", "ts"], reason)
+    number = lambda name: F.col(name).try_cast("bigint").alias(name)
+    return parsed.select("line_no", "line", number("user_id"), number("movie_id"), value.alias("rating"), number("ts"), "reason")
+
+
+def parse_film_lines(lines: DataFrame) -> DataFrame:
+    """``line_no, line, movie_id, title, genres, reason`` of ``id::title::genres`` lines, as ``parse_rating_lines``."""
+    parsed = _archive_lines(lines, ["movie_id", "title", "genres"], F.when(~_is_number("movie_id"), "the id is no number"))
+    return parsed.withColumn("movie_id", F.col("movie_id").try_cast("bigint"))
+
+
 def read_movies(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Movie catalogue: header CSV with quoted titles, or ``id::title::genres`` lines."""
     if fmt == "csv":

@@ -11,6 +11,7 @@ from plexus.sources import (
     parse_tag_lines,
     read_adjacency,
     read_businesses,
+    read_exact_text,
     read_item_matrix,
     read_movies,
     read_profiles,
@@ -165,3 +166,19 @@ def test_tag_lines_keep_only_whole_events(spark):
 def test_tag_lines_match_sql(spark, data_root):
     tables = data_root / "sf0.001"
     assert_same_rows(films.load_tag_lines(spark, str(tables)), *duck_rows(tables, films.LOAD_TAG_LINES_SQL))
+
+
+def test_exact_text_comes_back_as_it_was(spark, tmp_path):
+    texts = ["a\tb", "a\nb\r", "", None, "\\t", "\\\t\\", "\\N", "N", "\\\\n\n"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i bigint, a string, b string")
+    write_text(df, str(tmp_path / "exact"), exact=True)
+    back = read_exact_text(spark, str(tmp_path / "exact"), "i bigint, a string, b string")
+    assert sorted(map(tuple, back.collect())) == [(i, t, t) for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rating_archive_matches_sql(spark, data_root, tmp_path, folder):
+    tables, out = str(data_root / folder), str(tmp_path / folder)
+    assert_same_rows(films.load_rating_archive(spark, tables, out), *duck_rows(tables, films.LOAD_RATING_ARCHIVE_SQL))
+    broken = spark.read.parquet(f"{out}/broken_lines")
+    assert broken.where("file = 'rating'").count() > 0 and broken.where("reason IS NULL").count() == 0
