@@ -191,3 +191,10 @@ def test_counts_report_orders_rows(spark, data_root, tmp_path):
     assert sorted(rows) == sorted(want)
     assert rows == sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
     assert out.agg(F.sum("n_mutual")).first()[0] == 3 * social.friend_triangle_count(spark, tables).first()[0]
+
+
+def test_triangle_estimates_are_within_five_percent(spark, data_root):
+    edges = graph.friendships(spark.read.parquet(f"{data_root}/sf0.001/friend_lists.parquet"))
+    exact = graph.triangle_count(edges).first().n_triangles
+    errors = [abs(graph.approx_triangle_count(edges, seed=seed).first().n_triangles_est / exact - 1) for seed in range(6)]
+    assert max(errors) <= 0.05
