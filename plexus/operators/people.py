@@ -1,18 +1,28 @@
 """The same people in two member lists, in spite of typing errors.
 
-Comparing everyone with everyone is out of the question. An edit changes at most
-``GRAM`` of the overlapping pieces of ``GRAM`` characters that a card consists
-of, so cards within ``edits`` edits share at least one of their first
-``edits * GRAM + 1`` pieces, whatever order all pieces have. With rare pieces
-first, few cards meet, and only those are compared.
+Comparing everyone with everyone is out of the question, and so is comparing all
+who share a few letters: their number grows with the square of the lists. But of
+two cards at most two edits apart, cut in the right places, either the first
+parts or the last parts are at most one edit apart. Such parts become equal when
+at most one character is left out of each. So every card gets a key for each of
+these shortened parts, and cards with a key in common are compared. Half a card
+is too common a key when the card is short; those are shortened as a whole, by
+up to two characters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 4
+from plexus.session import ship_package
+
+EDITS = 2
+LAST_PART = 14  # characters: a date and the end of a name
+SHORT = 20  # cards of up to so many characters are shortened as a whole
 
 
 def _plain(name: str) -> Column:
@@ -32,31 +42,56 @@ def person_cards(people: DataFrame, id_column: str) -> DataFrame:
     return people.select(id_column, F.concat(_plain("first_name"), F.lit(" "), _plain("last_name"), F.lit(" "), date).alias("card")).dropna().distinct()
 
 
-def _pieces(cards: DataFrame) -> DataFrame:
-    """``card, piece``: every piece of a card; repeated ones are numbered."""
-    grams = F.transform(F.sequence(F.lit(1), F.length("card") - GRAM + 1), lambda i: F.substring("card", i, F.lit(GRAM)))
-    earlier = lambda g, i: F.size(F.filter(F.slice("grams", F.lit(1), i), lambda x: x == g))
-    cut = cards.select("card").distinct().withColumn("grams", grams)
-    return cut.select("card", F.explode(F.transform("grams", lambda g, i: F.concat(g, earlier(g, i).cast("string")))).alias("piece"))
+def _shortened(text: str) -> set[str]:
+    """``text`` itself, and without each one of its characters."""
+    return {text} | {text[:i] + text[i + 1 :] for i in range(len(text))}
+
+
+def card_keys(card: str, spare: int) -> set[str]:
+    """The shortened parts of a card, marked by their kind.
+
+    ``spare`` is 0 for one list. For the other it is ``EDITS``: it has the parts
+    for every place where a card of the first list may have been cut.
+    """
+    keys, size = set(), len(card)
+    if size <= SHORT + spare:
+        keys |= {f"w{key}" for text in _shortened(card) for key in _shortened(text)}
+    if size > SHORT - spare:
+        # An edit in the first part leaves one for the last part, and the reverse.
+        for at in range(size - LAST_PART - spare, size - LAST_PART + spare + 1):
+            keys |= {f"f{key}" for key in _shortened(card[: max(at, 0)])}
+        for at in range(size - LAST_PART - spare // 2, size - LAST_PART + spare // 2 + 1):
+            keys |= {f"l{key}" for key in _shortened(card[max(at, 0) :])}
+    return keys
+
+
+def _keys(cards: DataFrame, spare: int) -> DataFrame:
+    """``card, key``: a hash of every key of each card."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("card").to_pylist()
+            for i in range(0, len(texts), 1000):
+                rows = [(card, key) for card in texts[i : i + 1000] for key in card_keys(card, spare)]
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.string()) for side in zip(*rows)], ["card", "key"])
 
+    parts = int(cards.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # cards are small, their keys are not
+    distinct = cards.select("card").repartition(parts, "card").distinct()
+    return distinct.mapInArrow(cut, "card string, key string").select("card", F.xxhash64("key").alias("key"))
 
-def similar_cards(left: DataFrame, right: DataFrame, edits: int = 2) -> DataFrame:
-    """``card, other, n_edits`` for texts of ``left`` and ``right`` (column ``card``) at most ``edits`` edits apart.
 
-    Cards must have more than ``edits * GRAM`` pieces, which a name and a date have.
+def similar_cards(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``card, other, n_edits`` for texts of ``left`` and ``right`` (column ``card``) at most ``EDITS`` edits apart.
+
+    ``right`` gets about four times as many keys a card, so it should be the shorter list.
     """
-    pieces = _pieces(left).withColumn("side", F.lit(0)).unionByName(_pieces(right).withColumn("side", F.lit(1))).checkpoint()
-    often = pieces.groupBy("piece").agg(F.count("*").alias("n"), F.count_distinct("side").alias("sides"))
-    ranked = pieces.join(often, "piece").groupBy("side", "card").agg(F.sort_array(F.collect_list(F.struct("n", "piece", "sides"))).alias("pieces"))
-    first = ranked.select("side", "card", F.inline(F.slice("pieces", 1, edits * GRAM + 1))).where("sides = 2").checkpoint()
-    others = first.where("side = 1").select("piece", F.col("card").alias("other"))
-    near = F.abs(F.length("card") - F.length("other")) <= edits
-    met = first.where("side = 0").select("piece", "card").join(others, "piece").where(near).select("card", "other").distinct()
-    return met.withColumn("n_edits", F.levenshtein("card", "other", edits)).where("n_edits >= 0")
-
-
-def same_people(profiles: DataFrame, partners: DataFrame, edits: int = 2) -> DataFrame:
-    """``user_id, partner_id, n_edits``: all pairs whose cards are at most ``edits`` edits apart."""
+    ship_package(left.sparkSession)
+    met = _keys(left, 0).hint("merge").join(_keys(right, EDITS).withColumnRenamed("card", "other"), "key")
+    return met.select("card", "other", F.levenshtein("card", "other", EDITS).alias("n_edits")).where("n_edits >= 0").distinct()
+
+
+def same_people(profiles: DataFrame, partners: DataFrame) -> DataFrame:
+    """``user_id, partner_id, n_edits``: all pairs whose cards are at most ``EDITS`` edits apart."""
     ours, theirs = person_cards(profiles, "user_id").checkpoint(), person_cards(partners, "partner_id").checkpoint()
-    pairs = similar_cards(ours, theirs, edits)
+    pairs = similar_cards(ours, theirs)
     return ours.join(pairs, "card").join(theirs.withColumnRenamed("card", "other"), "other").select("user_id", "partner_id", "n_edits")

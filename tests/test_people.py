@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from plexus.operators.people import same_people
+from plexus.operators.people import EDITS, card_keys, same_people
 from plexus.plans import social
 
 
@@ -61,3 +61,16 @@ def test_member_lists(spark, data_root):
     ]
     want = plain_pairs(read("profiles", "user_id"), read("partner_members", "partner_id"))
     assert sorted(map(tuple, social.same_person_profiles(spark, str(data_root / folder)).collect())) == want and want
+
+
+def test_keys_meet_for_close_cards_only():
+    # Made-up letters; every pair is at most two edits apart.
+    draw = random.Random(3)
+    for _ in range(5000):
+        ours = theirs = "".join(draw.choice("ab1") for _ in range(draw.randint(12, 30)))
+        for _ in range(2):
+            at = draw.randrange(len(theirs) + 1)
+            theirs = theirs[:at] + draw.choice(["", *"abx1"]) + theirs[at + draw.randrange(2) :]
+        assert card_keys(ours, 0) & card_keys(theirs, EDITS)
+    # Namesakes of one year were compared when lists were long; they need not be.
+    assert not card_keys("maria lindqvist 1990-01-02", 0) & card_keys("maria sandstrom 1990-01-17", EDITS)
