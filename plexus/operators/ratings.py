@@ -113,8 +113,7 @@ def tagged_movies(tags: DataFrame, tag: str) -> DataFrame:
 def avg_rating_by_tag(ratings: DataFrame, tags: DataFrame, tag: str = "action", per_tagging: bool = False) -> DataFrame:
     """``movie_id, avg_rating, tag``: mean over all current ratings of tagged movies.
 
-    ``ratings`` are rating events or current ratings. Only those of tagged movies
-    are reduced to current ones, so the others are never shuffled.
+    ``ratings`` are rating events or current ratings.
 
     With ``per_tagging`` one row per distinct tagging event instead
     (``avg_rating_by_tag_per_tagging``).
@@ -125,12 +124,20 @@ def avg_rating_by_tag(ratings: DataFrame, tags: DataFrame, tag: str = "action",
     return movie_avg_ratings(wanted).select("movie_id", "avg_rating", F.lit(tag).alias("tag"))
 
 
+def _means_of(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``movie_id, avg_rating`` of the rated ones of ``movies``.
+
+    Every task gets the ids of ``movies``, at most a catalogue's. So ratings of
+    other movies are never shuffled, and a popular movie's never meet in one task.
+    """
+    wanted = ratings.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
+    return movie_avg_ratings(current_ratings(wanted)).select("movie_id", "avg_rating")
+
+
 def avg_rating_by_tag_per_tagging(ratings: DataFrame, tags: DataFrame, tag: str = "action") -> DataFrame:
     """``user_id, movie_id, ts, avg_rating, tag``: one row per distinct tagging event."""
     events = tags.where(F.col("tag") == F.lit(tag)).select("user_id", "movie_id", "ts").distinct()
-    wanted = current_ratings(ratings.join(events.select("movie_id").distinct(), "movie_id", "left_semi"))
-    means = movie_avg_ratings(wanted).select("movie_id", "avg_rating")
-    return events.join(means, "movie_id").select(
+    return events.join(_means_of(ratings, tagged_movies(tags, tag)), "movie_id").select(
         "user_id", "movie_id", "ts", "avg_rating", F.lit(tag).alias("tag")
     )
 
@@ -141,9 +148,7 @@ def avg_rating_by_tag_and_genre(
     """``movie_id, avg_rating, tag, genres`` for tagged movies whose genres contain ``genre``."""
     in_genre = films.where(F.col("genres").contains(genre)).select("movie_id", "genres")
     chosen = tagged_movies(tags, tag).join(in_genre, "movie_id")
-    wanted = current_ratings(ratings.join(chosen.select("movie_id"), "movie_id", "left_semi"))
-    means = movie_avg_ratings(wanted).select("movie_id", "avg_rating")
-    return means.join(chosen, "movie_id").select("movie_id", "avg_rating", F.lit(tag).alias("tag"), "genres")
+    return _means_of(ratings, chosen).join(chosen, "movie_id").select("movie_id", "avg_rating", F.lit(tag).alias("tag"), "genres")
 
 
 def movie_genres(films: DataFrame) -> DataFrame:

@@ -131,3 +131,18 @@ def test_rating_when_tagged_equals_a_nested_loop(spark, data_root):
     for folder in ("sf0.001", "odd"):
         tables = str(data_root / folder)
         assert_same_rows(films.rating_when_tagged(spark, tables), *duck_rows(tables, films.RATING_WHEN_TAGGED_SQL))
+
+
+@pytest.mark.parametrize("per_tagging", [True])
+def test_ratings_are_not_gathered_by_movie(spark, per_tagging):
+    ratings = spark.range(9).selectExpr("id AS user_id", "id % 2 AS movie_id", "4.0D AS rating", "id AS ts")
+    tags = spark.createDataFrame([(1, 1, "action", 5)], "user_id bigint, movie_id bigint, tag string, ts bigint")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with tables too large for Spark to broadcast by itself
+    try:
+        found = rt.avg_rating_by_tag(ratings, tags, per_tagging=per_tagging)
+        assert "BroadcastHashJoin [movie_id" in found._jdf.queryExecution().executedPlan().toString()
+        assert [(r.movie_id, r.avg_rating) for r in found.collect()] == [(1, 4.0)]
+    finally:
+        spark.conf.set(limit, before)
