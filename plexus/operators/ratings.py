@@ -120,8 +120,7 @@ def avg_rating_by_tag(ratings: DataFrame, tags: DataFrame, tag: str = "action",
     """
     if per_tagging:
         return avg_rating_by_tag_per_tagging(ratings, tags, tag)
-    wanted = current_ratings(ratings.join(tagged_movies(tags, tag), "movie_id", "left_semi"))
-    return movie_avg_ratings(wanted).select("movie_id", "avg_rating", F.lit(tag).alias("tag"))
+    return _means_of(ratings, tagged_movies(tags, tag)).withColumn("tag", F.lit(tag))
 
 
 def _means_of(ratings: DataFrame, movies: DataFrame) -> DataFrame:

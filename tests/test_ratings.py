@@ -133,7 +133,7 @@ def test_rating_when_tagged_equals_a_nested_loop(spark, data_root):
         assert_same_rows(films.rating_when_tagged(spark, tables), *duck_rows(tables, films.RATING_WHEN_TAGGED_SQL))
 
 
-@pytest.mark.parametrize("per_tagging", [True])
+@pytest.mark.parametrize("per_tagging", [True, False])
 def test_ratings_are_not_gathered_by_movie(spark, per_tagging):
     ratings = spark.range(9).selectExpr("id AS user_id", "id % 2 AS movie_id", "4.0D AS rating", "id AS ts")
     tags = spark.createDataFrame([(1, 1, "action", 5)], "user_id bigint, movie_id bigint, tag string, ts bigint")
