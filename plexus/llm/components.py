@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that links ``a[i]`` - ``b[i]`` join it to."""
-    root = np.arange(n)
+def local_components(n: int, a: np.ndarray, b: np.ndarray, root: np.ndarray | None = None) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that links ``a[i]`` - ``b[i]`` join it to.
+
+    ``root``: what earlier links gave; it is updated in place.
+    """
+    root = np.arange(n) if root is None else root
     while len(a):
         low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
         apart = low < high

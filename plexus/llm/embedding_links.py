@@ -8,28 +8,35 @@ of the links of a sample, among them one made for each sampled vector at the
 least similarity. Found pairs are verified in double precision, and components
 are the union of all links.
 
-Exact copies share one vector in the graphs. A task returns its number of links
-per query and a spanning forest of them, never all pairs.
+Exact copies share one vector in the graphs. A task counts the links of a batch
+of queries at a time and keeps a spanning forest of them, never all pairs. What
+a task holds is bounded by the sizes of a shard and a block of queries.
 """
 
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plexus.llm.components import connected_components, local_components
 from plexus.session import ship_package, work_dir
 
 LINKS = 16  # neighbours that a vector chooses; it keeps up to twice as many
 LEVEL_SHARE = 16  # each level has one in so many vectors of the level below
-SHARD_ROWS = 200_000
+SHARD_ROWS = 100_000
 LEAST_SHARDS = 4
 BLOCK_ROWS = 8192
+FEW_BLOCKS = 8  # up to so many blocks of queries are small; more only come with full ones
+FULL_BLOCK_ROWS = 65_536
+PIECE_BYTES = 4 << 20  # a graph travels in rows of this size
 BATCH = 256
+SEEN = 1 << 25  # marks of vectors seen by a batch of queries
 AUDITED = 512
 RECALL = 0.98
 
@@ -157,20 +164,24 @@ class SmallWorld:
         return beam_ids, beam_sims
 
     def links(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector) with a similarity of ``least``; beams full of such pairs are doubled."""
-        pairs, waiting = [], np.arange(len(queries))
+        """All pairs of ``link_batches``."""
+        pairs = list(self.link_batches(queries, least, beam))
+        return tuple(np.concatenate(side) for side in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
+
+    def link_batches(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, vector) with a similarity of ``least``, by batches of queries; beams full of such pairs are doubled."""
+        waiting = np.arange(len(queries))
         while len(waiting):
             full = []
-            batch = max(8, BATCH * 64 // beam)
+            batch = max(8, min(BATCH * 64 // beam, SEEN // len(self.vectors)))
             for i in range(0, len(waiting), batch):
                 part = waiting[i : i + batch]
                 ids, sims = self.search(queries[part], beam)
                 more = (sims[:, -1] >= least) & (beam < len(self.vectors))
                 r, c = np.nonzero((sims >= least) & ~more[:, None])
-                pairs.append((part[r], ids[r, c]))
+                yield part[r], ids[r, c]
                 full.append(part[more])
             waiting, beam = np.concatenate(full), 2 * beam
-        return tuple(np.concatenate(side) for side in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
 
     def audited_beam(self, least: float, recall: float, beam: int = 16) -> int:
         """The first beam, doubling, that finds enough links of a sample of the shard's vectors.
@@ -207,8 +218,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def matrix(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), float).reshape(len(column), -1)
+def matrix(column: pd.Series, kind: type = float) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
 def link_embeddings(
@@ -229,29 +240,35 @@ def link_embeddings(
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
+    given = vectors.schema[vector_column].dataType
+    kind = np.float32 if isinstance(given, T.ArrayType) and isinstance(given.elementType, T.FloatType) else float  # holds them exactly
 
     @F.pandas_udf("binary")
     def packed(v: pd.Series) -> pd.Series:
-        return v.map(lambda x: np.asarray(x, float).tobytes())
+        return v.map(lambda x: np.asarray(x, kind).tobytes())
 
     rows.where(usable).select("id", packed("v").alias("v")).write.parquet(f"{path}/rows")
     known = spark.read.parquet(f"{path}/rows")
     known.groupBy("v").agg(F.min("id").alias("class"), F.count("*").alias("copies")).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes").where(F.col("class").isNotNull())
     n = classes.count()
-    shards, blocks = max(LEAST_SHARDS, -(-n // SHARD_ROWS)), max(1, -(-n // BLOCK_ROWS))
+    shards = max(LEAST_SHARDS, -(-n // SHARD_ROWS))
+    # Each block of queries gets a copy of every graph.
+    blocks = max(1, min(FEW_BLOCKS, -(-n // BLOCK_ROWS)), -(-n // FULL_BLOCK_ROWS))
     dealt = classes.select("class", "copies", "v", F.octet_length("v").alias("length"), F.pmod(F.xxhash64("v"), F.lit(shards)).alias("shard"))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         # In the order of a hash, so that the upper levels are a random sample.
         group = group.iloc[np.argsort(pd.util.hash_array(group["class"].to_numpy()), kind="stable")]
-        exact = matrix(group["v"])
-        graph = SmallWorld.build(unit(exact).astype(np.float32))
+        exact = matrix(group["v"], kind)
+        graph = SmallWorld.build(unit(exact.astype(float)).astype(np.float32))
         held = io.BytesIO()
         np.savez(held, exact=exact, ids=group["class"], copies=group["copies"], beam=graph.audited_beam(least, recall), **{f"level{i}": t for i, t in enumerate(graph.levels)})
-        return pd.DataFrame({"length": group["length"].iloc[:1], "shard": group["shard"].iloc[:1], "graph": [held.getvalue()]})
+        view = held.getbuffer()
+        pieces = [bytes(view[i : i + PIECE_BYTES]) for i in range(0, len(view), PIECE_BYTES)]
+        return pd.DataFrame({"length": group["length"].iloc[0], "shard": group["shard"].iloc[0], "piece": range(len(pieces)), "graph": pieces})
 
-    dealt.groupBy("length", "shard").applyInPandas(build, "length int, shard long, graph binary").write.parquet(f"{path}/graphs")
+    dealt.groupBy("length", "shard").applyInPandas(build, "length int, shard long, piece int, graph binary").write.parquet(f"{path}/graphs")
     graphs = spark.read.parquet(f"{path}/graphs").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = dealt.select(
         "class", "v", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))).alias("shard"),
@@ -261,19 +278,25 @@ def link_embeddings(
     def query(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(graphs) or not len(queries):
             return pd.DataFrame({"class": [], "links": [], "joins": []}, dtype="int64")
-        held = np.load(io.BytesIO(graphs["graph"].iloc[0]))
-        there, ids, copies = unit(held["exact"]), held["ids"], held["copies"]
+        held = np.load(io.BytesIO(b"".join(graphs.sort_values("piece")["graph"])))
+        there, ids, copies = held["exact"], held["ids"], held["copies"]
         levels = [held[f"level{i}"] for i in range(sum(k.startswith("level") for k in held))]
-        asking, own = unit(matrix(queries["v"])), queries["class"].to_numpy()
+        graph = SmallWorld(unit(there.astype(float)).astype(np.float32), levels)
+        asking, own = matrix(queries["v"], kind), queries["class"].to_numpy()
+        nodes, places = np.unique(np.concatenate([own, ids]), return_inverse=True)
+        root, links = np.arange(len(nodes)), np.zeros(len(own), np.int64)
         # Single precision may be off in the seventh digit; the exact test follows.
-        a, b = SmallWorld(there.astype(np.float32), levels).links(asking.astype(np.float32), least - 1e-5, int(held["beam"]))
-        true = (own[a] != ids[b]) & (np.einsum("nd,nd->n", asking[a], there[b]) >= least)
-        a, b = a[true], b[true]
-        nodes, places = np.unique(np.concatenate([own[a], ids[b]]), return_inverse=True)
-        joined = nodes[local_components(len(nodes), places[: len(a)], places[len(a) :])]
-        links = np.bincount(a, weights=copies[b], minlength=len(own)).astype(int)
+        for a, b in graph.link_batches(unit(asking.astype(float)).astype(np.float32), least - 1e-5, int(held["beam"])):
+            a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
+            if not len(a):
+                continue
+            true = np.einsum("nd,nd->n", unit(asking[a].astype(float)), unit(there[b].astype(float))) >= least
+            a, b = a[true], b[true]
+            np.add.at(links, a, copies[b])
+            root = local_components(len(nodes), places[a], places[len(own) + b], root)
         counts = pd.DataFrame({"class": own[links > 0], "links": links[links > 0], "joins": own[links > 0]})
-        return pd.concat([counts, pd.DataFrame({"class": nodes, "links": 0, "joins": joined})])
+        joined = root != np.arange(len(nodes))
+        return pd.concat([counts, pd.DataFrame({"class": nodes[joined], "links": 0, "joins": nodes[root[joined]]})])
 
     keys = ["length", "shard", "block"]
     graphs.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(query, "class long, links long, joins long").write.parquet(f"{path}/links")

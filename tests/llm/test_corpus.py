@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plexus.llm.components import local_components
+from plexus.llm import embedding_links
 from plexus.llm.embedding_links import SmallWorld, link_embeddings, unit
 from plexus.llm.fingerprints import fingerprint, likeness
 from plexus.llm.licenses import scan_licences
@@ -239,3 +240,19 @@ def test_beams_widen_until_links_are_found():
     vectors = unit(np.random.default_rng(3).normal(size=(3000, 32))).astype(np.float32)
     assert Shallow(vectors, []).audited_beam(0.9, 0.98) == 64
     assert SmallWorld.build(vectors[:1]).audited_beam(0.9, 0.98) == 16
+
+
+def test_searches_hold_a_bounded_number_of_marks(monkeypatch):
+    held = []
+
+    class Watched(SmallWorld):
+        def walk(self, table, queries, *rest):
+            held.append(len(table) * len(queries))
+            return super().walk(table, queries, *rest)
+
+    vectors = unit(np.random.default_rng(4).normal(size=(2000, 8))).astype(np.float32)
+    graph = Watched.build(vectors)
+    monkeypatch.setattr(embedding_links, "SEEN", 40_000)
+    held.clear()
+    assert {(i, i) for i in range(2000)} <= {pair for a, b in graph.link_batches(vectors, 0.99, 64) for pair in zip(a.tolist(), b.tolist())}
+    assert max(held) <= 40_000
