@@ -99,3 +99,12 @@ def test_no_friendships(spark):
     assert network.friend_cores(adj).count() == 0 and network.friend_communities(adj).count() == 0
     assert len(network.member_influence(adj).collect()) == 3
     assert network.member_influence(adj.limit(0)).count() == 0
+
+
+def test_cores_when_few_values_fall_at_a_time(spark, monkeypatch):
+    # A ring of 4 with a tail: values fall along the tail, one member a step.
+    pairs = [(0, 1), (1, 2), (2, 3), (3, 0), *((i, i + 1) for i in range(3, 10))]
+    adj = spark.createDataFrame([(a, [b]) for a, b in pairs] + [(b, [a]) for a, b in pairs], "user_id bigint, friends array<bigint>")
+    for few in (0, 100):
+        monkeypatch.setattr(network, "FEW_FALLEN", few)
+        assert {r.user_id: r.core for r in network.friend_cores(adj).collect()} == {i: 2 if i < 4 else 1 for i in range(11)}
