@@ -185,8 +185,8 @@ def join_similar(
     so it links with equal ones only; null, empty and blank texts link with each
     other. Ids must be whole numbers; a row with a null id is left out.
 
-    A prefix shared by more than ``prefix_rows`` texts is grouped in several
-    parts, each of which also holds one common text to connect them.
+    The texts of a prefix shared by more than ``prefix_rows`` are dealt into
+    parts, and every two parts are grouped together, so that no pair is missed.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "shingles")
     ship_package(spark)
@@ -218,14 +218,13 @@ def join_similar(
     length, label = 2 * prefix_length(least, recall), 2 * LABEL
     prefixes = [F.xxhash64(F.lit(tree), F.substring("signature", tree * label + 1, length)) for tree in range(TREES)]
     in_trees = classes.select("text_id", F.posexplode(F.array(*prefixes)).alias("tree", "prefix"))
-    shared = in_trees.groupBy("prefix").agg(
-        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("text_id", "tree"), "text_id"))["text_id"].alias("common")
-    ).where("size > 1")
+    shared = in_trees.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / prefix_rows)
-    own_part = F.pmod(F.xxhash64("text_id", "tree"), parts)
-    met = in_trees.join(shared, "prefix").select(
-        "tree", "prefix", "text_id",
-        F.explode(F.when(F.col("text_id") == F.col("common"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own_part))).alias("part"),
+    met = (
+        in_trees.join(shared, "prefix").withColumn("part", F.pmod(F.xxhash64("text_id", "tree"), parts))
+        # With several parts, each meets every other one, and there its own texts meet too.
+        .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: (parts == 1) | (i != F.col("part")))))
+        .select("tree", "prefix", "text_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     # An estimate from so many values is off by more than 4.5 deviations once in 100,000 pairs.
     close = least - 4.5 * (least * (1 - least) / (TREES * LABEL)) ** 0.5
@@ -257,7 +256,7 @@ def join_similar(
             yield joined(pa.Table.from_batches(held))
 
     met = met.join(classes, "text_id").select(
-        F.xxhash64("prefix", "part").alias("bucket"),
+        F.xxhash64("prefix", "low", "high").alias("bucket"),
         F.substring("signature", F.col("tree") * label + 1, F.lit(label)).alias("label"), "text_id", "signature",
     )
     pairs = met.repartition("bucket").sortWithinPartitions("bucket", "label").mapInArrow(group, "a long, b long")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from plexus.llm import jaccard_join
 from plexus.llm.components import connected_components, local_components
 from plexus.llm.jaccard_join import Shingler, join_similar, prefix_length
 
@@ -81,3 +82,16 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(path, "a long, b long")).collect())
     assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_common_prefixes_lose_no_pair(spark, monkeypatch):
+    # One tree and a short prefix, so that made-up texts with a common opening meet there or nowhere.
+    for name, value in {"TREES": 1, "LABEL": 96, "prefix_length": lambda *_: 1}.items():
+        monkeypatch.setattr(jaccard_join, name, value)
+    opening, texts = " ".join(f"d{i}" for i in range(60)), []
+    for n in range(40):
+        own = " ".join(f"t{n}w{i}" for i in range(60))
+        texts += [f"{opening} {own}", f"{opening} {own} more{n}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, dealt = (sorted(map(tuple, join_similar(df, prefix_rows=rows).collect())) for rows in (1000, 5))
+    assert dealt == whole and sum(row[2] for row in whole) > 40
