@@ -2,15 +2,17 @@
 
 Two members with a common friend are a pair of that friend's friends, and a
 member befriended by a large share of the graph has too many pairs to list. So
-pairs are listed through all members but the ``POPULAR`` most popular ones.
-Friendships with those are kept as a pattern of bits per member, and two
-patterns tell how many of them two members share.
-
-That completes the count of every listed pair. A pair that shares popular
-friends only may also be among a member's best. The best of those depend on the
-member's pattern alone, but for the member and their friends, who are left
-out. So it is enough to find, for each pattern, as many best members as its
-owners have friends and suggestions at most.
+a member's friendships with the few most popular of their friends are kept
+together as the member's circle, and two circles tell how many of those friends
+two members share. All other pairs are listed. Popular members have no circle,
+as there are few of them.
+
+Circles complete the count of every listed pair. A pair that shares friends of
+both circles only may also be among a member's best. The best of those depend on
+the circle alone, but for the member and their friends, who are left out. So it
+is enough to find, for each circle, as many best members as its owners have
+friends and suggestions at most. A member who shares some part of a circle, and
+no more, is among the best only if few members of smaller id have that part.
 """
 
 from __future__ import annotations
@@ -19,88 +21,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plexus.operators import graph, skew
+from plexus.operators import graph
 
-POPULAR = 12  # so there are at most 4096 patterns
-DEALT = 64  # parts in which the first members of one pattern are looked for
+POPULAR = 300  # friends that make a member popular
+CIRCLE = 8  # friends in a circle at most, so it has at most 255 parts
+TASK_PAIRS = 4_000_000  # pairs that a task counts
+FRIENDS = -(1 << 40)  # added for friends: nobody has as many mutual friends
 
 
-def _pairs(df: DataFrame, x: str, y: str, n: int, shared: Column, friends: bool = False) -> DataFrame:
-    return df.select(
-        F.least(x, y).alias("user_a"), F.greatest(x, y).alias("user_b"), F.lit(n).alias("n"), shared.alias("shared"), F.lit(friends).alias("friends")
+def _links(edges: DataFrame, popular: int) -> DataFrame:
+    """``user_id, friend_id, via_popular, asks_popular, near, circle``: friendships both ways.
+
+    ``near``: the friend is in the member's ``circle``.
+    """
+    both = edges.toDF("user_id", "friend_id").unionByName(edges.toDF("friend_id", "user_id"))
+    stars = graph.degrees(edges).where(F.col("degree") > popular)
+    known = both.join(stars.toDF("friend_id", "fame"), "friend_id")
+    order = Window.partitionBy("user_id").orderBy(F.desc("fame"), "friend_id")
+    circles = (
+        known.join(stars, "user_id", "left_anti").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CIRCLE)
+        .groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("circle"))
     )
+    flag = lambda name, column: stars.select(F.col("user_id").alias(name), F.lit(True).alias(column))
+    return (
+        both.join(flag("friend_id", "via_popular"), "friend_id", "left").join(flag("user_id", "asks_popular"), "user_id", "left")
+        .join(circles, "user_id", "left").fillna(False, ["via_popular", "asks_popular"])
+        .withColumn("near", F.coalesce(F.array_contains("circle", F.col("friend_id")), F.lit(False)))
+    )
+
 
+def _shared(x: str, y: str) -> Column:
+    return F.coalesce(F.size(F.array_intersect(x, y)), F.lit(0))
 
-def _common_bits(x: str, y: str) -> Column:
-    return F.bit_count(F.col(x).bitwiseAND(F.col(y)))
 
+def _listed(links: DataFrame) -> DataFrame:
+    """``user_id, asks_popular, others, n, shared``: members met through a friend who isn't in both circles.
 
-def _by_bit(patterns: DataFrame) -> DataFrame:
-    """A row for every ``bit`` of each row's pattern."""
-    bits = F.array(*(F.lit(1 << i) for i in range(POPULAR)))
-    return patterns.withColumn("bit", F.explode(bits)).where(F.col("pattern").bitwiseAND(F.col("bit")) != 0)
+    Each of ``others`` has ``n`` more mutual friends, and ``shared`` in both circles.
+    """
+    # Friends of ordinary members: short lists.
+    asking = F.struct("user_id", "asks_popular", "circle")
+    lists = links.where("NOT via_popular").groupBy("friend_id").agg(
+        F.collect_list("user_id").alias("others"), F.collect_list(F.struct("user_id", "asks_popular")).alias("asking"),
+        F.collect_list(F.when(F.col("circle").isNotNull(), asking)).alias("circles"),
+    )
+    met = lists.select(F.inline("asking"), "others", F.lit(1).alias("n"), F.lit(0).alias("shared"))
+    pairs = lists.where(F.size("circles") > 1).select(F.inline("circles"), "circles").select(
+        "user_id", "asks_popular", "circle", F.inline("circles").alias("other", "_", "its_circle")
+    )
+    alike = pairs.select("user_id", "asks_popular", F.array("other").alias("others"), F.lit(0).alias("n"), _shared("circle", "its_circle").alias("shared"))
+
+    # Friends of popular members, unless they have them in their circles on both sides.
+    via = links.where("via_popular").select("friend_id", F.struct("user_id", "asks_popular", "circle", "near").alias("x"))
+    apart = via.where("NOT x.near").join(via.withColumnRenamed("x", "y"), "friend_id").where("x.user_id != y.user_id")
+    way = lambda x, y: F.struct(
+        F.col(f"{x}.user_id"), F.col(f"{x}.asks_popular"), F.array(f"{y}.user_id").alias("others"), F.lit(1).alias("n"),
+        _shared("x.circle", "y.circle").alias("shared"),
+    )
+    ways = F.when(F.col("y.near"), F.array(way("x", "y"), way("y", "x"))).otherwise(F.array(way("x", "y")))
+    return met.unionByName(alike.where("shared > 0")).unionByName(apart.select(F.inline(ways)))
 
 
-def _first_members(patterns: DataFrame, most: int) -> DataFrame:
-    """The ``most`` members of smallest id with each pattern, with their ``place``."""
-    for within in (["pattern", F.pmod(F.xxhash64("user_id"), F.lit(DEALT))], ["pattern"]):
-        order = Window.partitionBy(*within).orderBy("user_id")
-        patterns = patterns.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    return patterns
+def _parts(circles: DataFrame) -> DataFrame:
+    """A row for every ``part`` of each row's circle: its members in order, but for the empty one."""
+    longer = lambda parts, friend: F.concat(parts, F.transform(parts, lambda part: F.array_append(part, friend)))
+    every = F.aggregate("circle", F.array(F.array().cast("array<bigint>")), longer)
+    return circles.withColumn("part", F.explode(every)).where(F.size("part") > 0)
 
 
-def _best_by_pattern(patterns: DataFrame, needed: DataFrame) -> DataFrame:
-    """``pattern, suggested_id, shared, place``: for each pattern of ``needed`` the members who share most of it.
+def _best_by_circle(circles: DataFrame, k: int) -> DataFrame:
+    """Like ``_listed``, for the members who share most of each member's circle.
 
-    ``needed`` says how many. Patterns meet by the lowest bit that they share.
+    ``circles`` has ``user_id, circle, degree``.
     """
+    needed = circles.groupBy("circle").agg((F.max("degree") + k + 1).alias("needed")).checkpoint()
     most = needed.agg(F.max("needed")).first()[0] or 0
-    first = _by_bit(_first_members(patterns, most)).withColumnsRenamed({"pattern": "other", "user_id": "suggested_id"})
-    both = F.col("pattern").bitwiseAND(F.col("other"))
-    met = _by_bit(needed).join(first, "bit").where((F.col("place") <= F.col("needed")) & (both.bitwiseAND(-both) == F.col("bit")))
-    met = met.withColumn("shared", _common_bits("pattern", "other")).drop("place")
-    order = Window.partitionBy("pattern").orderBy(F.desc("shared"), "suggested_id")
-    return met.withColumn("place", F.row_number().over(order)).where("place <= needed").select("pattern", "suggested_id", "shared", "place")
-
+    by_id = F.row_number().over(Window.partitionBy("part").orderBy("user_id"))
+    first = _parts(circles.select("user_id", "circle")).select("part", "user_id").withColumn("place", by_id).where(F.col("place") <= most)
+    met = _parts(needed).join(first, "part").where("place <= needed").groupBy("circle", "needed", "user_id").agg(F.max(F.size("part")).alias("shared"))
+    place = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("shared"), "user_id"))
+    best = met.withColumn("place", place).where("place <= needed").groupBy("circle", "shared").agg(
+        F.array_sort(F.collect_list("user_id")).alias("best"), (F.min("place") - 1).alias("before")
+    )
+    left = F.greatest(F.col("degree") + k + 1 - F.col("before"), F.lit(0)).cast("int")
+    return circles.join(best, "circle").select(
+        "user_id", F.lit(False).alias("asks_popular"), F.slice("best", F.lit(1), left).alias("others"), F.lit(0).alias("n"), "shared"
+    )
 
-def friend_suggestions(adj: DataFrame, k: int = 10) -> DataFrame:
-    """``user_id, rank, suggested_id, n_mutual``: up to ``k`` members who aren't friends yet, by mutual friends.
 
-    Ties go to the smaller id. Members who share a friend with nobody but their
-    friends give no row.
-    """
-    spark, edges = adj.sparkSession, graph.friendships(adj)
-    degrees = graph.degrees(edges)
-    hot = skew.hot_keys(degrees, "user_id", "degree", POPULAR)
-    hot_bits = spark.createDataFrame([(r.user_id, 1 << i) for i, r in enumerate(hot.collect())], "friend_id bigint, bit int")
-    both = edges.toDF("user_id", "friend_id").unionByName(edges.toDF("friend_id", "user_id"))
-    patterns = both.join(F.broadcast(hot_bits), "friend_id").groupBy("user_id").agg(F.bit_or("bit").alias("pattern")).checkpoint()
-
-    # Pairs of friends of every ordinary member.
-    ordinary = both.join(F.broadcast(hot_bits), "friend_id", "left_anti")
-    ends = skew.split_join(ordinary, patterns, "user_id", hot, "left").fillna(0, ["pattern"])
-    other = ends.withColumnsRenamed({"user_id": "other_id", "pattern": "other"})
-    listed = _pairs(ends.join(other, "friend_id").where("user_id < other_id"), "user_id", "other_id", 1, _common_bits("pattern", "other"))
-
-    # Members who share popular friends: all for the popular members themselves, the best for others.
-    owners = patterns.join(degrees, "user_id").join(F.broadcast(hot), "user_id", "left_anti")
-    needed = owners.groupBy("pattern").agg((F.max("degree") + k + 1).alias("needed")).checkpoint()
-    best = owners.join(_best_by_pattern(patterns, needed), "pattern").where(F.col("place") <= F.col("degree") + k + 1)
-    popular = _by_bit(patterns.join(F.broadcast(hot), "user_id", "left_semi")).toDF("suggested_id", "other", "bit")
-    shares = _by_bit(patterns).join(F.broadcast(popular), "bit")  # once for every bit in common
-
-    pairs = (
-        listed.unionByName(_pairs(edges, "user_a", "user_b", 0, F.lit(0), friends=True))
-        .unionByName(_pairs(best, "user_id", "suggested_id", 0, F.col("shared")))
-        .unionByName(_pairs(shares, "user_id", "suggested_id", 0, _common_bits("pattern", "other")))
-        .where("user_a < user_b")
-        .groupBy("user_a", "user_b").agg((F.sum("n") + F.max("shared")).alias("n_mutual"), F.bool_or("friends").alias("friends"))
-        .where("NOT friends")
-    )
-    side = lambda x, y: F.struct(F.col(x).alias("user_id"), F.col(y).alias("suggested_id"))
+def _ranked(lists: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("user_id").orderBy(F.desc("n_mutual"), "suggested_id")
     return (
-        pairs.select(F.inline(F.array(side("user_a", "user_b"), side("user_b", "user_a"))), "n_mutual")
+        lists.select("user_id", F.explode("others").alias("suggested_id"), "n", "shared").where("user_id != suggested_id")
+        .groupBy("user_id", "suggested_id").agg((F.sum("n") + F.max("shared")).alias("n_mutual")).where("n_mutual > 0")
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("user_id", "rank", "suggested_id", "n_mutual")
     )
+
+
+def friend_suggestions(adj: DataFrame, k: int = 10, popular: int = POPULAR) -> DataFrame:
+    """``user_id, rank, suggested_id, n_mutual``: up to ``k`` members who aren't friends yet, by mutual friends.
+
+    Ties go to the smaller id. Members who share a friend with nobody but their
+    friends give no row. Members with more than ``popular`` friends are popular.
+    """
+    edges = graph.friendships(adj)
+    links, degrees = _links(edges, popular).checkpoint(), graph.degrees(edges)
+    circles = links.where("near").select("user_id", "circle").distinct().join(degrees, "user_id").checkpoint()
+    friends = links.select("user_id", "asks_popular", F.array("friend_id").alias("others"), F.lit(FRIENDS).alias("n"), F.lit(0).alias("shared"))
+    lists = _listed(links).unionByName(_best_by_circle(circles, k)).unionByName(friends)
+
+    # A member's lists meet in one task, and there are few enough pairs in each. Those of popular members are dealt pair by pair.
+    pairs = degrees.where(F.col("degree") <= popular).agg(F.sum(F.col("degree") * F.col("degree"))).first()[0] or 0
+    ordinary = lists.where("NOT asks_popular").repartition(pairs // TASK_PAIRS + 1, "user_id")
+    return _ranked(ordinary, k).unionByName(_ranked(lists.where("asks_popular"), k))

@@ -36,6 +36,17 @@ def test_suggestions_equal_plain_counts(spark, popular, members, share, k):
     assert sorted(got) == sorted(plain_suggestions(lines, k))
 
 
+@pytest.mark.parametrize("popular,members,share", [(3, 80, 0.5), (16, 90, 0.3), (11, 60, 0.9)])
+def test_suggestions_through_many_popular_members(spark, popular, members, share):
+    draw = random.Random(popular)
+    edges = {(u, p) for p in range(popular) for u in range(members) if draw.random() < share}
+    edges |= {(draw.randrange(members), draw.randrange(members)) for _ in range(members)}
+    lines = [(a, [b]) for a, b in edges] + [(b, [a]) for a, b in edges]
+    adj = spark.createDataFrame(lines, "user_id bigint, friends array<bigint>")
+    got = [tuple(r) for r in friend_suggestions(adj, 4, popular=members // 5).collect()]
+    assert sorted(got) == sorted(plain_suggestions(lines, 4))
+
+
 def test_suggestions_without_friends(spark):
     adj = spark.createDataFrame([(1, [2]), (2, None)], "user_id bigint, friends array<bigint>")
     assert friend_suggestions(adj).count() == 0
