@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CATALOGUE_ROWS = 8192
-STRIP = 256
+STRIP, WIDTH = 128, 2048  # rows and entries that are scored at once
+FIRST = 1024  # entries of a catalogue that are ranked for each row; later ones must reach the k-th best so far
+LEAST_BLOCKS = 16  # so that a small table with one block of a catalogue keeps several tasks busy
 
 
 def best_partners(
-    rows: DataFrame, catalogue: DataFrame, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray], block_rows: int = 50_000
+    rows: DataFrame, catalogue: DataFrame, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    block_rows: int = 50_000, catalogue_rows: int = CATALOGUE_ROWS,
 ) -> DataFrame:
     """``id, rank, partner_id, score``: the ``k`` entries of ``catalogue`` with the highest score for each row.
 
@@ -33,8 +36,8 @@ def best_partners(
     matrices to the scores of all pairs of their rows. Ranks count from 1, ties
     go to the smaller id, and rows have fewer partners if no more are left.
     """
-    row_blocks = max(1, -(-rows.count() // block_rows))
-    parts = max(1, -(-catalogue.count() // CATALOGUE_ROWS))
+    parts = max(1, -(-catalogue.count() // catalogue_rows))
+    row_blocks = max(-(-LEAST_BLOCKS // parts), -(-rows.count() // block_rows))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asking = rows.select("id", "vector", "excluded", F.pmod(F.xxhash64("id"), F.lit(row_blocks)).alias("block"), each(parts).alias("part"))
     offered = catalogue.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), each(row_blocks).alias("block"))
@@ -47,19 +50,32 @@ def best_partners(
         ids, vectors = offered["id"].to_numpy(), np.stack(offered["vector"].tolist())
         for at in range(0, len(asking), STRIP):
             part = asking.iloc[at : at + STRIP]
-            scores = score(np.stack(part["vector"].tolist()), vectors)
+            own = np.stack(part["vector"].tolist())
             taken = np.repeat(np.arange(len(part)), part["excluded"].map(len))
             excluded = np.concatenate(part["excluded"].tolist()).astype("int64")
             places = np.minimum(np.searchsorted(ids, excluded), len(ids) - 1)
             here = ids[places] == excluded
-            scores[taken[here], places[here]] = -np.inf
-            last = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-            r, c = np.nonzero((scores >= last[:, None]) & np.isfinite(scores))
-            order = np.lexsort((c, -scores[r, c], r))  # catalogue entries stand in order of id
-            r, c = r[order], c[order]
-            place = np.arange(len(r)) - np.searchsorted(r, r)
-            r, c = r[place < k], c[place < k]
-            found.append(pd.DataFrame({"id": part["id"].to_numpy()[r], "partner_id": ids[c], "score": scores[r, c]}))
+            taken, places = taken[here], places[here]
+            r, c, values, last = np.empty(0, int), np.empty(0, int), np.empty(0), None
+            low, width = 0, max(FIRST, k)
+            while low < len(ids):
+                scores = score(own, vectors[low : low + width])
+                here = (places >= low) & (places < low + width)
+                scores[taken[here], places[here] - low] = -np.inf
+                if not low:
+                    n = min(k, scores.shape[1])
+                    last = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
+                new_r, new_c = np.divmod(np.flatnonzero(scores >= last[:, None]), scores.shape[1])
+                new = scores[new_r, new_c]
+                fit = np.isfinite(new)
+                r, c, values = np.r_[r, new_r[fit]], np.r_[c, new_c[fit] + low], np.r_[values, new[fit]]
+                order = np.lexsort((c, -values, r))  # catalogue entries stand in order of id
+                r, c, values = r[order], c[order], values[order]
+                place = np.arange(len(r)) - np.searchsorted(r, r)
+                last[r[place == k - 1]] = values[place == k - 1]
+                r, c, values = r[place < k], c[place < k], values[place < k]
+                low, width = low + width, WIDTH
+            found.append(pd.DataFrame({"id": part["id"].to_numpy()[r], "partner_id": ids[c], "score": values}))
         return pd.concat(found)
 
     partial = asking.groupBy("block", "part").cogroup(offered.groupBy("block", "part")).applyInPandas(best, "id long, partner_id long, score double")

@@ -25,6 +25,7 @@ def train_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+MOVIE_ROWS = 100_000  # movies that a task holds: their vectors are short, and members are sent once for so many
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -148,7 +149,7 @@ def recommend_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     members, movies = rating_factors(ratings)
     rated = ratings.groupBy(F.col("user_id").alias("id")).agg(F.collect_list("movie_id").alias("excluded"))
-    found = best_partners(members.join(rated, "id"), movies, k, lambda member, movie: member @ movie.T)
+    found = best_partners(members.join(rated, "id"), movies, k, lambda member, movie: member @ movie.T, catalogue_rows=MOVIE_ROWS)
     return found.select(F.col("id").alias("user_id"), "rank", F.col("partner_id").alias("movie_id"), F.col("score").alias("prediction"))
 
 

@@ -10,6 +10,7 @@ import pytest
 from helpers import assert_same_rows, duck_rows
 from plexus.operators import clustering as cl
 from plexus.operators import recommend as rc
+from plexus.operators.nearest import best_partners
 from plexus.plans import learning
 
 
@@ -164,3 +165,20 @@ def test_recommendations_rank_unrated_movies_by_prediction(spark):
             scores = {m: sum(a * b for a, b in zip(members[user], movies[m])) for m in movies if (user, m) not in rated}
             best = sorted(scores, key=lambda m: (-scores[m], m))[:2]
             assert [r.movie_id for r in sorted(got, key=lambda r: r.rank) if r.user_id == user] == best
+
+
+@pytest.mark.parametrize("catalogue_rows", [700, 20_000])
+def test_best_partners_equal_a_full_ranking(spark, catalogue_rows):
+    """More entries than are ranked at first, many ties, and a row that may have its last entries only."""
+    n, k = 10_000, 5
+    offered = np.random.default_rng(3).integers(-9, 10, (n, 2)).astype(float)
+    asking, excluded = offered[:6], [[], [0, 7, n], [1], [], list(range(n - 3)), [5]]
+    rows = spark.createDataFrame([(i, v.tolist(), e) for i, (v, e) in enumerate(zip(asking, excluded))], "id long, vector array<double>, excluded array<long>")
+    catalogue = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(offered)], "id long, vector array<double>")
+    found = best_partners(rows, catalogue, k, lambda a, b: a @ b.T, catalogue_rows=catalogue_rows)
+    expected = []
+    for i, (own, without) in enumerate(zip(asking, map(set, excluded))):
+        scores = offered @ own
+        best = sorted((j for j in range(n) if j not in without), key=lambda j: (-scores[j], j))[:k]
+        expected += [(i, place, j, scores[j]) for place, j in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
