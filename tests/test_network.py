@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plexus.operators import network
+from plexus.operators import network, passing
 
 Friends = dict[int, set[int]]
 
@@ -76,6 +76,25 @@ def test_influence_equals_the_solved_equations(lists):
     assert [got[u] for u in ids] == pytest.approx(want.tolist(), abs=1e-9)
 
 
+def test_influence_moves_one_byte_for_a_member_and_part(lists, monkeypatch):
+    lines, listed, _ = lists
+    alone = {r.user_id: r.influence for r in network.member_influence(lines).collect()}
+    monkeypatch.setattr(passing, "ENTRIES", 500)
+    parts = passing.in_parts(lines)
+    sent = parts.mapValues(lambda part: passing.even_influence(part, len(alone))).flatMap(lambda item: item[1].codes.values())
+    pairs = {(u, int(passing.part_of(np.array([v]), parts.getNumPartitions())[0])) for u, own in listed.items() for v in own}
+    assert parts.getNumPartitions() > 5 and sent.map(lambda codes: codes.nbytes).sum() == len(pairs)
+    got = {r.user_id: r.influence for r in network.member_influence(lines).collect()}
+    assert got == pytest.approx(alone, abs=1e-9)
+
+
+def test_rounded_values_are_close_and_keep_their_sign():
+    values = np.array([0.0, 1.0, -1.0, 0.3, -0.002, 1e-9])
+    top, codes = passing.rounded(values * 7)
+    assert passing.LEVELS[codes] * top == pytest.approx(values * 7, rel=0.045, abs=1e-6)
+    assert passing.rounded(np.zeros(2))[1].tolist() == [0, 0]
+
+
 def test_communities_are_dense_and_do_not_depend_on_partitioning(lists):
     lines, _, friends = lists
     got = {r.user_id: r.community for r in network.friend_communities(lines).collect()}
