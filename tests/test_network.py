@@ -105,6 +105,18 @@ def test_communities_are_dense_and_do_not_depend_on_partitioning(lists):
     assert {r.user_id: r.community for r in again.collect()} == got
 
 
+def test_only_links_of_nodes_that_may_move_are_looked_at(spark):
+    ring = [(i, (i + step) % 20) for i in range(20) for step in (-1, 1)]
+    rows = [(a, 2, b, 1) for a, b in ring] + [(a, 2, a, 0) for a in range(20)]
+    links = spark.createDataFrame(rows, "node bigint, weight bigint, other bigint, links bigint")
+    labels = links.where("node = other").selectExpr("node", "weight", "node AS community")
+    for round_ in range(2):
+        want = sorted(network._moved(links, labels, 40, round_).collect())
+        movers = links.where(f"pmod(xxhash64(node, {round_}), 2) = 0")
+        assert [r.node for r in want] == list(range(20)) and any(r.moved for r in want)
+        assert sorted(network._moved(movers, labels, 40, round_).collect()) == want
+
+
 def test_planted_groups_are_found(spark):
     groups = [range(g * 10, g * 10 + 10) for g in range(4)]
     lines = [(u, [v for v in group if v != u] + [(u + 10) % 40] * (u % 10 == 0) + [(u - 10) % 40] * (u % 10 == 0)) for group in groups for u in group]
